@@ -71,3 +71,38 @@ SELECT {''.join(f'c.{x}, ' for x in keys)}timezone('UTC', c.bucket) AS bucket, {
        coalesce(m.health_mode, 'Unknown') AS health_mode,
        coalesce(s.n_readings, 0) AS n_readings{extra_cols}
 FROM cal c LEFT JOIN stats s ON {on} LEFT JOIN modes m ON {mode_on}"""
+
+# Distinct log rows with non-finite metrics as null, times kept as stored.
+LOG_CTE = """log AS (
+  SELECT reading_id, machine_id, ts,
+         CASE WHEN isfinite(temperature) THEN temperature END AS temperature,
+         CASE WHEN isfinite(humidity) THEN humidity END AS humidity,
+         CASE WHEN isfinite(sound) THEN sound END AS sound,
+         health
+  FROM (SELECT DISTINCT ON (reading_id) * FROM sensor_log)
+)"""
+
+# Distinct log rows with the metrics as stored (NaN and infinity kept).
+RAW_LOG_CTE = """raw AS (SELECT DISTINCT ON (reading_id) * FROM sensor_log)"""
+
+
+def breach_count_sql(t: str = "temperature", h: str = "humidity", s: str = "sound",
+                     limits: tuple[float, float, float] = (40, 60, 20)) -> str:
+    return " + ".join(
+        f"CASE WHEN {c} > {lim} AND NOT isnan({c}) THEN 1 ELSE 0 END" for c, lim in zip((t, h, s), limits))
+
+
+def rule_label_sql(count_sql: str) -> str:
+    return f"CASE {count_sql} WHEN 0 THEN 'Good' WHEN 1 THEN 'Bad' WHEN 2 THEN 'Warning' ELSE 'Critical' END"
+
+
+def round_sql(x: str, digits: int) -> str:
+    """Half-away rounding of the shortest decimal form of a finite double."""
+    return f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,10)), {digits}) AS DOUBLE)"
+
+
+def band_sql(x: str, limit: float, factor: float = 1.5) -> str:
+    return (f"CASE WHEN {x} IS NULL OR isnan({x}) THEN 'ok' WHEN {x} = 'inf'::DOUBLE THEN 'critical' "
+            f"WHEN {x} = '-inf'::DOUBLE THEN 'ok' "
+            f"WHEN {round_sql(x, 1)} > {limit * factor} THEN 'critical' "
+            f"WHEN {round_sql(x, 1)} > {limit} THEN 'warn' ELSE 'ok' END")
