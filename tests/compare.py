@@ -34,6 +34,9 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not hasattr(v, "item")) or \
+            (hasattr(v, "ndim") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if hasattr(v, "item"):
         return v.item()
     return v
@@ -62,7 +65,10 @@ def assert_same(spark_df, duck_pdf: pd.DataFrame, key: list[str], rel: float = 1
     for k, a in left.items():
         b = right[k]
         for c, x, y in zip(columns, a, b):
-            if isinstance(x, float) or isinstance(y, float):
+            if isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y):
+                ok = all((a is None and b is None) or (a is not None and b is not None and
+                         math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)) for a, b in zip(x, y))
+            elif isinstance(x, float) or isinstance(y, float):
                 if x is None or y is None:
                     ok = x is None and y is None
                 else:
