@@ -34,10 +34,11 @@ class ForestParams:
 
     num_trees: int = 100
     seed: int = 42
-    max_depth: int = 16
+    max_depth: int = 12
     max_bins: int = 32
     impurity: str = "gini"
     feature_subset: str = "sqrt"
+    max_memory_mb: int = 1024
 
 
 @dataclass
@@ -70,13 +71,17 @@ def fit(train: DataFrame, label_col: str, features: Sequence[str] = ROLLUP_FEATU
         labels: Sequence[str] | None = None, params: ForestParams = ForestParams()) -> Bundle:
     """Fit a forest on ``train``; labels are coded in sorted order."""
     labels = list(labels) if labels is not None else sorted_labels(train, label_col)
-    coded = encode(train, labels, label_col, "_label_code")
+    # Spread the rows over every core: tree induction runs per partition.
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    coded = encode(train, labels, label_col, "_label_code").repartition(parallelism)
     forest = RandomForestClassifier(
         featuresCol="_features", labelCol="_label_code", predictionCol="_prediction",
         rawPredictionCol="_raw", probabilityCol="_probability",
         numTrees=params.num_trees, maxDepth=params.max_depth, maxBins=params.max_bins,
         impurity=params.impurity, featureSubsetStrategy=params.feature_subset,
-        bootstrap=True, seed=params.seed)
+        bootstrap=True, seed=params.seed,
+        # Larger node batches mean fewer passes over the data per tree level.
+        maxMemoryInMB=params.max_memory_mb, cacheNodeIds=True)
     pipeline = Pipeline(stages=[
         _zero_fill(features),
         VectorAssembler(inputCols=[f"_f_{i}" for i in range(len(features))], outputCol="_features"),

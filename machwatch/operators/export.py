@@ -120,7 +120,9 @@ def sequence_in_order(df: DataFrame, order: list[str], partitions: int | None =
     spark = df.sparkSession
     work_root(spark)  # checkpoints go to the shared work folder
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    staged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).persist()
+    ordered = staged.checkpoint(eager=True)
+    staged.unpersist()
     tagged = ordered.withColumn("_pid", F.spark_partition_id()) \
                     .withColumn("_idx", F.monotonically_increasing_id())
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -21,7 +21,7 @@ from machwatch.plans.ingest import history_rows_for_rollup, store_history_rollup
 from machwatch.plans.oracle_sql import READINGS_CTE, rollup_sql
 from machwatch.plans.rollups import FLEET_HOURLY_ROLLUP_SQL, ROLLUP_WEEKLY_SQL, labelled_readings
 from machwatch.schema import METRICS, STAT_COLUMNS, TIMEFRAMES
-from machwatch.session import new_run_dir
+from machwatch.session import materialize, new_run_dir
 from machwatch.sources import sheets as SH
 from machwatch.sources.log import dedupe_log, scan_log
 from machwatch.sources.store import (path_exists, publish_table, read_published, read_rollup,
@@ -36,7 +36,7 @@ OUTCOME_SCHEMA = "timeframe string, status string, n_rows bigint, n_classes bigi
 
 def fleet_hourly(spark: SparkSession, root: str) -> DataFrame:
     """The per-machine hourly rollup, checkpointed: it feeds several steps."""
-    return rollup(labelled_readings(spark, root), "hourly", keys=("machine_id",)).checkpoint()
+    return materialize(rollup(labelled_readings(spark, root), "hourly", keys=("machine_id",)), "fleet_hourly")
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +82,7 @@ def training_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def _fit_hourly(spark: SparkSession, root: str, store: str) -> tuple[FO.Bundle, DataFrame]:
     rows = training_rows(spark, root)
-    split = split_column(rows, KEYS).checkpoint()
+    split = materialize(split_column(rows, KEYS), "hourly_split")
     train = split.where(F.col("split") == "train")
     bundle = FO.fit(train, "health_mode", FO.ROLLUP_FEATURES)
     FO.save(bundle, f"{store}/hourly")
@@ -146,13 +146,13 @@ def train_timeframe(rollup_df: DataFrame, timeframe: str, model_root: str, id_co
     everything without evaluation.
     """
     tf = normalize_timeframe(timeframe)
-    rows = complete_rows(rollup_df).checkpoint()
+    rows = materialize(complete_rows(rollup_df), f"{tf}_rows")
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("health_mode").alias("k")).first()
     n, k = int(stats["n"]), int(stats["k"])
     if n == 0 or (k == 1 and on_single_class == "skip"):
         return (tf, "skipped", n, k, 0, None)
     n_test = holdout_size(n)
-    split = split_column(rows, id_cols).checkpoint()
+    split = materialize(split_column(rows, id_cols), f"{tf}_split")
     train = split.where(F.col("split") == "train")
     labels = FO.sorted_labels(rows, "health_mode")
     bundle = FO.fit(train, "health_mode", FO.ROLLUP_FEATURES, labels, params)
@@ -160,7 +160,8 @@ def train_timeframe(rollup_df: DataFrame, timeframe: str, model_root: str, id_co
     acc = None
     if n_test:
         scored = FO.predict(bundle, split.where(F.col("split") == "test"), "predicted") \
-                   .select(F.col("health_mode").alias("actual"), "predicted").checkpoint()
+                   .select(F.col("health_mode").alias("actual"), "predicted")
+        scored = materialize(scored, f"{tf}_holdout")
         acc = FO.accuracy(scored)
         if report_root:
             report = EV.class_report(EV.confusion_matrix(scored))
@@ -240,8 +241,8 @@ def _reading_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fit_reading_model(spark: SparkSession, root: str, store: str) -> DataFrame:
-    rows = _reading_rows(spark, root).checkpoint()
-    split = split_column(rows, ["reading_id"]).checkpoint()
+    rows = materialize(_reading_rows(spark, root), "reading_rows")
+    split = materialize(split_column(rows, ["reading_id"]), "reading_split")
     bundle = FO.fit(split.where(F.col("split") == "train"), "health", FO.READING_FEATURES)
     FO.save(bundle, f"{store}/reading")
     return split
@@ -275,7 +276,7 @@ def final_status(spark: SparkSession, root: str, source: str = "model") -> DataF
 
 
 def _fleet_rollups(spark: SparkSession, root: str) -> DataFrame:
-    return rollup_all(labelled_readings(spark, root), keys=("machine_id",)).checkpoint()
+    return materialize(rollup_all(labelled_readings(spark, root), keys=("machine_id",)), "fleet_rollups")
 
 
 def save_models(spark: SparkSession, root: str) -> DataFrame:
@@ -346,7 +347,7 @@ def publish_models(spark: SparkSession, log: DataFrame, model_root: str, label:
     from machwatch.sources.log import labelled, null_non_finite
     readings = null_non_finite(dedupe_log(labelled(log.select(
         "reading_id", "machine_id", "ts", *METRICS, "health"))))
-    rollups = rollup_all(readings, keys=("machine_id",)).checkpoint()
+    rollups = materialize(rollup_all(readings, keys=("machine_id",)), "refresh_rollups")
     out = []
     for tf in TIMEFRAMES:
         version = f"v-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"

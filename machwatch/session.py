@@ -76,3 +76,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the shared work folder and read it back.
+
+    Cuts the lineage in one job (an eager RDD checkpoint computes its input
+    twice) and leaves a columnar copy that survives lost executors.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/machwatch/stage/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
