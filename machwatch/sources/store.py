@@ -15,8 +15,10 @@ CURRENT = "_CURRENT"
 
 def write_partials(partials: DataFrame, path: str) -> None:
     """Store hourly partials partitioned by date. With dynamic partition
-    overwrite only the dates present in ``partials`` are replaced."""
-    (partials.withColumn("date", F.to_date("hour"))
+    overwrite only the dates present in ``partials`` are replaced. Rows are
+    clustered by date first so each date is one file (a date holds at most
+    24 rows per machine, so no date outgrows a task)."""
+    (partials.withColumn("date", F.to_date("hour")).repartition("date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
 
