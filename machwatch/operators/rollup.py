@@ -190,9 +190,11 @@ def merge_partials(partials: DataFrame, timeframe: str, keys: Sequence[str] = ("
 def rollup_all(readings: DataFrame, keys: Sequence[str] = ("machine_id",),
                timeframes: Sequence[str] = TIMEFRAMES) -> DataFrame:
     """All timeframes from one pass over the readings, told apart by a
-    ``timeframe`` column. The readings are reduced once to hourly partials;
-    each timeframe merges those."""
-    partials = hourly_partials(readings, keys)
+    ``timeframe`` column. The readings are reduced once to hourly partials,
+    which are staged as a table (about one row per key and hour, a small
+    fraction of the readings); each timeframe merges those."""
+    from machwatch.session import materialize
+    partials = materialize(hourly_partials(readings, keys), "hourly_partials")
     parts = [merge_partials(partials, tf, keys).select(F.lit(normalize_timeframe(tf)).alias("timeframe"), "*")
              for tf in timeframes]
     out = parts[0]

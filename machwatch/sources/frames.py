@@ -40,34 +40,57 @@ def with_decoded(frames: DataFrame, payload: str = "payload") -> DataFrame:
     payloads of exactly 12 bytes (null otherwise), plus ``length``."""
     p = F.col(payload)
     ok = F.length(p) == FRAME_BYTES
-    return frames.withColumns({
+    # The three 32-bit words first, in their own projection, so that each
+    # byte-order conversion runs once per frame.
+    words = frames.withColumns({
         "length": F.length(p).cast("int"),
-        "temperature": F.when(ok, float32_from_bits(_le_uint32(p, 0))),
-        "humidity": F.when(ok, float32_from_bits(_le_uint32(p, 4))),
-        "sound": F.when(ok, int32_from_bits(_le_uint32(p, 8))),
+        "_w0": F.when(ok, _le_uint32(p, 0)),
+        "_w1": F.when(ok, _le_uint32(p, 4)),
+        "_w2": F.when(ok, _le_uint32(p, 8)),
     })
+    return words.withColumns({
+        "temperature": float32_from_bits(F.col("_w0")),
+        "humidity": float32_from_bits(F.col("_w1")),
+        "sound": int32_from_bits(F.col("_w2")),
+    }).drop("_w0", "_w1", "_w2")
+
 
+def is_nan_bits(bits: Column) -> Column:
+    """True when 32 bits encode a NaN (all exponent bits set, mantissa not
+    zero). Tested on the bits, so filters never re-evaluate the float."""
+    return bits.bitwiseAND(0x7FFFFFFF) > F.lit(0x7F800000)
 
-def valid_read(temperature: Column, humidity: Column) -> Column:
-    """A failed sensor read shows as NaN temperature or humidity."""
-    return ~F.isnan(temperature) & ~F.isnan(humidity)
+
+def _words(frames: DataFrame, payload: str = "payload") -> DataFrame:
+    p = F.col(payload)
+    ok = F.length(p) == FRAME_BYTES
+    return frames.withColumns({
+        "length": F.length(p).cast("int"),
+        "_w0": F.when(ok, _le_uint32(p, 0)),
+        "_w1": F.when(ok, _le_uint32(p, 4)),
+        "_w2": F.when(ok, _le_uint32(p, 8)),
+    })
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Frames of exactly 12 bytes with both floats read, decoded. Sound is
     not checked; infinities, subnormals, zeros and negative sounds stay.
     Retransmissions stay separate rows."""
-    d = with_decoded(frames)
-    return d.where((F.col("length") == FRAME_BYTES) & valid_read(F.col("temperature"), F.col("humidity"))) \
-            .drop("length", "payload")
+    w = _words(frames)
+    good = w.where((F.col("length") == FRAME_BYTES) & ~is_nan_bits(F.col("_w0")) & ~is_nan_bits(F.col("_w1")))
+    return good.withColumns({
+        "temperature": float32_from_bits(F.col("_w0")),
+        "humidity": float32_from_bits(F.col("_w1")),
+        "sound": int32_from_bits(F.col("_w2")),
+    }).drop("_w0", "_w1", "_w2", "length", "payload")
 
 
 def reject_frames(frames: DataFrame) -> DataFrame:
     """Frames ``decode_frames`` drops, with the first reason that applies:
     'null' payload, wrong 'length', or 'failed_read' (a NaN float)."""
-    d = with_decoded(frames)
+    w = _words(frames)
     reason = (F.when(F.col("payload").isNull(), "null")
               .when(F.col("length") != FRAME_BYTES, "length")
-              .when(~valid_read(F.col("temperature"), F.col("humidity")), "failed_read"))
-    return d.withColumn("reason", reason).where(F.col("reason").isNotNull()) \
+              .when(is_nan_bits(F.col("_w0")) | is_nan_bits(F.col("_w1")), "failed_read"))
+    return w.withColumn("reason", reason).where(F.col("reason").isNotNull()) \
             .select("frame_id", "machine_id", "received_at", "length", "reason")
