@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from machwatch.functions.calendar import normalize_timeframe
@@ -18,14 +18,12 @@ from machwatch.ml.split import holdout_size, split_column
 from machwatch.operators.coverage import complete_rows
 from machwatch.operators.rollup import rollup, rollup_all
 from machwatch.plans.ingest import history_rows_for_rollup, store_history_rollups
-from machwatch.plans.oracle_sql import READINGS_CTE, rollup_sql
 from machwatch.plans.rollups import FLEET_HOURLY_ROLLUP_SQL, ROLLUP_WEEKLY_SQL, labelled_readings
 from machwatch.schema import METRICS, STAT_COLUMNS, TIMEFRAMES
 from machwatch.session import materialize, new_run_dir
 from machwatch.sources import sheets as SH
-from machwatch.sources.log import dedupe_log, scan_log
-from machwatch.sources.store import (path_exists, publish_table, read_published, read_rollup,
-                                     read_text_file, write_rollup, write_text_file)
+from machwatch.sources.log import dedupe_log, labelled, null_non_finite, scan_log
+from machwatch.sources.store import read_rollup, read_text_file, write_rollup, write_text_file
 from machwatch.sources.tables import read_table
 
 KEYS = ["machine_id", "bucket"]
@@ -52,7 +50,6 @@ def encode_labels(spark: SparkSession, root: str) -> DataFrame:
 def label_coding(rows: DataFrame, label_col: str = "health_mode") -> DataFrame:
     counts = rows.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("n"))
     # One row per distinct label: a handful of rows, ranked in one task.
-    from pyspark.sql import Window
     return counts.select("label", (F.row_number().over(Window.orderBy("label")) - 1).cast("int").alias("code"), "n")
 
 
@@ -80,7 +77,9 @@ def training_matrix(spark: SparkSession, root: str) -> DataFrame:
                        F.col("health_mode").alias("label"))
 
 
-def _fit_hourly(spark: SparkSession, root: str, store: str) -> tuple[FO.Bundle, DataFrame]:
+def fit_hourly_forest(spark: SparkSession, root: str, store: str) -> tuple[FO.Bundle, DataFrame]:
+    """Fit the hourly forest on the train part of the complete hourly rows and
+    store it under ``store``/hourly; returns the bundle and the split rows."""
     rows = training_rows(spark, root)
     split = materialize(split_column(rows, KEYS), "hourly_split")
     train = split.where(F.col("split") == "train")
@@ -93,7 +92,7 @@ def train_forest_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Fit the hourly forest on the train rows, store it, and return its
     predictions for the held-out hours."""
     store = new_run_dir(spark, "train_forest_hourly")
-    _, split = _fit_hourly(spark, root, store)
+    _, split = fit_hourly_forest(spark, root, store)
     bundle = FO.load(f"{store}/hourly")
     test = split.where(F.col("split") == "test")
     scored = FO.predict(bundle, test, "predicted")
@@ -121,7 +120,7 @@ def score_rollup(spark: SparkSession, root: str, score_empty: bool = True) -> Da
     """Every hour of the per-machine hourly rollup with the stored hourly
     forest's label; with ``score_empty`` false, empty hours stay unscored."""
     store = new_run_dir(spark, "score_rollup")
-    _fit_hourly(spark, root, store)
+    fit_hourly_forest(spark, root, store)
     bundle = FO.load(f"{store}/hourly")
     return score(bundle, fleet_hourly(spark, root), score_empty)
 
@@ -344,7 +343,6 @@ def refresh_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_models(spark: SparkSession, log: DataFrame, model_root: str, label: str) -> list[tuple]:
-    from machwatch.sources.log import labelled, null_non_finite
     readings = null_non_finite(dedupe_log(labelled(log.select(
         "reading_id", "machine_id", "ts", *METRICS, "health"))))
     rollups = materialize(rollup_all(readings, keys=("machine_id",)), "refresh_rollups")

@@ -10,7 +10,7 @@ from machwatch.functions.calendar import normalize_timeframe
 from machwatch.operators import coverage as C
 from machwatch.operators import export as E
 from machwatch.operators.rollup import rollup, rollup_all as _rollup_all
-from machwatch.plans.oracle_sql import LOG_CTE, RAW_LOG_CTE, READINGS_CTE, rollup_sql
+from machwatch.plans.oracle_sql import LOG_CTE, RAW_LOG_CTE, READINGS_CTE
 from machwatch.plans.rollups import ROLLUP_ALL_SQL, ROLLUP_HOURLY_SQL, labelled_readings
 from machwatch.schema import METRICS
 from machwatch.session import new_run_dir

@@ -31,7 +31,7 @@ from machwatch.functions.rules import health_rule, metric_bands
 from machwatch.operators.export import upload_query
 from machwatch.operators.hub import relay
 from machwatch.operators.live import last_per_group, throttle
-from machwatch.operators.rollup import fill_gaps, hourly_partials, merge_partials
+from machwatch.operators.rollup import hourly_partials, merge_partials
 from machwatch.schema import METRICS, TIMEFRAMES
 from machwatch.sources.frames import decode_frames
 from machwatch.sources.requests import ingest_requests
