@@ -36,6 +36,7 @@ from machwatch.schema import METRICS, TIMEFRAMES
 from machwatch.sources.frames import decode_frames
 from machwatch.sources.requests import ingest_requests
 from machwatch.sources.store import publish_table, read_published, read_rollup, write_partials
+from machwatch.session import materialize
 from machwatch.streaming.sources import run
 
 _READING = ["reading_id", "ts", "temperature", "humidity", "sound", "health"]
@@ -214,20 +215,44 @@ def read_live_tail(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- partials and rollups
 
 def _land_and_rebuild(df: DataFrame, batch_id: int, root: str, keys=("machine_id",)) -> list:
-    """Land a batch, then rebuild the hourly partials of the dates it touched.
-    Returns the touched dates (one small row per date)."""
+    """Land a batch, then rebuild the hourly partials of the hours it touched.
+
+    The batch's rows are written under their batch id (sorted by time, so
+    time-range filters skip row groups). For every touched date, only the
+    landed rows inside the span of touched hours are read back (copies of a
+    reading counted once) and their partials replace the stored rows of those
+    hours; the date partitions are then rewritten from a staged copy. Returns
+    the touched dates.
+    """
     spark = df.sparkSession
     landed = f"{root}/landed"
     rows = df.select("reading_id", *keys, "ts", *METRICS, "health").withColumn("date", F.to_date("ts"))
-    _write_batch(rows, landed, batch_id, "date")
-    dates = [r[0] for r in rows.select("date").distinct().collect()]
+    _write_batch(rows.sortWithinPartitions("ts"), landed, batch_id, "date")
+    # One small row per touched date: its first and last touched hour.
+    spans = materialize(rows.groupBy("date").agg(F.min(F.date_trunc("hour", "ts")).alias("_lo"),
+                                                 F.max(F.date_trunc("hour", "ts")).alias("_hi")), "touched")
+    dates = [r["date"] for r in spans.select("date").collect()]
     if not dates:
         return []
-    all_landed = spark.read.parquet(landed).where(F.col("date").isin(dates))
-    readings = (all_landed.where(F.col("health").isNotNull())
+    # The span table has one row per touched date: a bounded broadcast.
+    span_b = F.broadcast(spans)
+    touched = (spark.read.parquet(landed).where(F.col("date").isin(dates)).join(span_b, "date")
+               .where((F.col("ts") >= F.col("_lo")) & (F.col("ts") < F.col("_hi") + F.expr("INTERVAL 1 HOUR"))))
+    readings = (touched.where(F.col("health").isNotNull())
                 .select("reading_id", *keys, "ts", *METRICS, "health").distinct()
                 .withColumns({m: finite_or_null(F.col(m)) for m in METRICS}))
-    write_partials(hourly_partials(readings, keys), f"{root}/partials")
+    fresh = hourly_partials(readings, keys)
+    partials_path = f"{root}/partials"
+    try:
+        stored = spark.read.parquet(partials_path).where(F.col("date").isin(dates)).join(span_b, "date")
+        kept = stored.where((F.col("hour") < F.col("_lo")) | (F.col("hour") > F.col("_hi"))) \
+                     .drop("date", "_lo", "_hi")
+        merged = kept.unionByName(fresh)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        merged = fresh
+    write_partials(materialize(merged, "partials_update"), partials_path)
     return dates
 
 

@@ -3,10 +3,11 @@ stop and restart."""
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from machwatch.operators.live import throttle
-from machwatch.operators.rollup import rollup_all
+from machwatch.operators.rollup import hourly_partials, rollup_all
 from machwatch.plans.rollups import labelled_readings
 from machwatch.schema import SENSOR_LOG_SCHEMA
 from machwatch.session import new_run_dir
@@ -18,8 +19,7 @@ def _split_log(spark, small, folder, parts=4):
     """The log written as ``parts`` files in landing order, so the stream
     sees several micro-batches (late rows land in later files)."""
     log = spark.read.parquet(f"{small}/sensor_log.parquet")
-    tagged = log.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("logged_at", "reading_id")))
+    tagged = log.withColumn("_part", F.ntile(parts).over(Window.orderBy("logged_at", "reading_id")))
     paths = []
     for i in range(1, parts + 1):
         p = f"{folder}/part-{i}"
@@ -48,6 +48,9 @@ def test_streams_resume_and_equal_batch(spark, small):
         stream = read_stream(spark, source, SENSOR_LOG_SCHEMA, max_files=1)
         J.stream_refresh_rollups(stream, f"{local}/roll", f"{local}/cp_roll", processing_time=None)
         _stage(source, paths, 4)
+    # Replaying the whole source into the same partials changes nothing.
+    stream = read_stream(spark, source, SENSOR_LOG_SCHEMA)
+    J.stream_hourly_partials(stream, f"{local}/roll", f"{local}/cp_replay")
     batch = spark.read.parquet(f"{small}/sensor_log.parquet")
     want = throttle(batch).select("machine_id", "window_start", "reading_id")
     got = J.read_throttle(spark, f"{local}/throttle").select("machine_id", "window_start", "reading_id")
@@ -57,3 +60,14 @@ def test_streams_resume_and_equal_batch(spark, small):
     got_r = J.read_rollups(spark, f"{local}/roll").select("timeframe", "machine_id", "bucket", "n_readings",
                                                           "health_mode")
     assert want_r.exceptAll(got_r).count() == 0 and got_r.exceptAll(want_r).count() == 0
+
+    want_p = {(r["machine_id"], r["hour"]): r for r in hourly_partials(labelled_readings(spark, small)).collect()}
+    got_p = {(r["machine_id"], r["hour"]): r for r in J.read_partials_table(spark, f"{local}/roll").collect()}
+    assert want_p.keys() == got_p.keys()
+    for k, w in want_p.items():
+        g = got_p[k]
+        assert g["n_readings"] == w["n_readings"] and g["label_counts"] == w["label_counts"]
+        for m in ("temperature", "humidity", "sound"):
+            assert g[f"{m}_n"] == w[f"{m}_n"]
+            if w[f"{m}_n"]:
+                assert abs(g[f"{m}_mean"] - w[f"{m}_mean"]) <= 1e-9 * max(1.0, abs(w[f"{m}_mean"]))
