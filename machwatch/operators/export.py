@@ -12,6 +12,33 @@ from machwatch.session import work_root
 from machwatch.schema import EXPORT_HEADERS, METRICS, STAT_COLUMNS
 
 
+# Display names of the analysis table's columns, by our column name.
+REPORT_NAMES = {
+    "bucket": "Time Stamp",
+    "temperature_mean": "Temperature Mean (°C)",
+    "temperature_max": "Temperature Max (°C)",
+    "temperature_min": "Temperature Min (°C)",
+    "temperature_std": "Temperature Std (°C)",
+    "humidity_mean": "Humidity Mean (%)",
+    "humidity_max": "Humidity Max (%)",
+    "humidity_min": "Humidity Min(%)",
+    "humidity_std": "Humidity Standard(%)",
+    "sound_mean": "Sound Level Mean (dB)",
+    "sound_max": "SoundLevel Max (dB)",
+    "sound_min": "SoundLevel Min (dB)",
+    "sound_std": "SoundLevel Std (dB)",
+    "health_mode": "Machine Health",
+    "predicted_health": "Predicted Machine Health",
+}
+
+
+def report_table(scored: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
+    """Rename the known columns of a (scored) rollup to their display names;
+    other columns pass through."""
+    names = names or REPORT_NAMES
+    return scored.withColumnsRenamed({k: v for k, v in names.items() if k in scored.columns})
+
+
 def percent_encode(c: Column) -> Column:
     """UTF-8 percent-encoding that leaves letters, digits and -._~ as they
     are and writes a space as %20."""

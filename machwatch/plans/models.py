@@ -224,6 +224,16 @@ def predict_stored_rollup(spark: SparkSession, root: str, timeframe: str = PREDI
     return serve_prediction(spark, f"{run}/rollups", f"{run}/models", tf)
 
 
+def analysis_table(spark: SparkSession, root: str, timeframe: str = PREDICTED_TIMEFRAME) -> DataFrame:
+    """The analysis page's table: the scored stored rollup with display
+    column names and date labels."""
+    from machwatch.functions.calendar import label_format
+    from machwatch.operators.export import report_table
+    tf = normalize_timeframe(timeframe)
+    scored = predict_stored_rollup(spark, root, tf)
+    return report_table(scored.withColumn("bucket", F.date_format("bucket", label_format(tf))))
+
+
 def serve_prediction(spark: SparkSession, rollup_root: str, model_root: str, timeframe: str) -> DataFrame:
     """Score a stored rollup with its timeframe's stored forest. An unknown
     timeframe is a ValueError; a missing rollup or model FileNotFoundError."""

@@ -47,3 +47,11 @@ def readings(spark: SparkSession, root: str, columns: list[str] | None = None,
 def labelled(df: DataFrame) -> DataFrame:
     """Readings that carry a health label. Blank '' is a label; null is not."""
     return df.where(F.col("health").isNotNull())
+
+
+def drop_failed_reads(df: DataFrame) -> DataFrame:
+    """Drop readings whose temperature or humidity is missing or NaN (a
+    failed sensor read); sound is not checked."""
+    ok = F.col("temperature").isNotNull() & ~F.isnan("temperature") \
+        & F.col("humidity").isNotNull() & ~F.isnan("humidity")
+    return df.where(ok)

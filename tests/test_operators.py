@@ -131,3 +131,14 @@ def test_sequence_in_order_is_gapless(spark):
     out = sequence_in_order(df, ["k"], partitions=5).collect()
     assert sorted(r["seq"] for r in out) == list(range(1, 5001))
     assert all(r["seq"] == r["k"] + 1 for r in out)
+
+
+def test_report_table_and_failed_reads(spark):
+    from machwatch.operators.export import report_table
+    from machwatch.sources.log import drop_failed_reads
+    df = spark.createDataFrame([(1.0, NAN, 1.0, "Good"), (2.0, 3.0, NAN, "Bad"), (None, 3.0, 1.0, "Bad")],
+                               "temperature double, humidity double, sound double, health_mode string")
+    assert drop_failed_reads(df).count() == 1
+    assert report_table(df.withColumnRenamed("temperature", "temperature_mean")).columns[:1] == \
+        ["Temperature Mean (°C)"]
+    assert "Machine Health" in report_table(df).columns and "sound" in report_table(df).columns
