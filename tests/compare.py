@@ -57,7 +57,7 @@ def assert_same(spark_df, duck_pdf: pd.DataFrame, key: list[str], rel: float = 1
     left = {tuple(r[columns.index(k)] for k in key): r for r in rows(mine, columns)}
     right = {tuple(r[columns.index(k)] for k in key): r for r in rows(duck_pdf, columns)}
     assert len(left) == len(mine), "duplicate keys in the Spark result"
-    assert len(right) == len(duck_pdf), "duplicate keys in the reference result"
+    assert len(right) == len(duck_pdf), "duplicate keys in the DuckDB result"
     missing = set(right) - set(left)
     extra = set(left) - set(right)
     assert not missing and not extra, (sorted(missing, key=str)[:5], sorted(extra, key=str)[:5])
