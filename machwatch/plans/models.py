@@ -92,8 +92,7 @@ def train_forest_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Fit the hourly forest on the train rows, store it, and return its
     predictions for the held-out hours."""
     store = new_run_dir(spark, "train_forest_hourly")
-    _, split = fit_hourly_forest(spark, root, store)
-    bundle = FO.load(f"{store}/hourly")
+    bundle, split = fit_hourly_forest(spark, root, store)
     test = split.where(F.col("split") == "test")
     scored = FO.predict(bundle, test, "predicted")
     return scored.select(*KEYS, F.col("health_mode").alias("actual"), "predicted")
