@@ -268,21 +268,40 @@ def stream_hourly_partials(log: DataFrame, root: str, checkpoint: str, processin
     return run(log.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
-def publish_rollups(spark: SparkSession, root: str, keys=("machine_id",)) -> None:
+def publish_rollups(spark: SparkSession, root: str, keys=("machine_id",), touched: DataFrame | None = None) -> None:
     """Merge the stored partials into the four rollups and publish each as
-    a new version of its own table."""
+    a new version of its own table.
+
+    Rollups and their gap filling are per key, so with ``touched`` (the keys
+    a batch contained) only those keys are re-merged; the other keys' rows
+    are carried over from the current version.
+    """
     partials = read_partials_table(spark, root)
+    keys = list(keys)
     for tf in TIMEFRAMES:
-        publish_table(merge_partials(partials, tf, list(keys)), f"{root}/rollups", f"rollup_{tf}")
+        name = f"rollup_{tf}"
+        previous = None
+        if touched is not None:
+            try:
+                previous = read_published(spark, f"{root}/rollups", name)
+            except FileNotFoundError:
+                previous = None
+        if previous is None:
+            table = merge_partials(partials, tf, keys)
+        else:
+            fresh = merge_partials(partials.join(touched, keys, "left_semi"), tf, keys)
+            table = previous.join(touched, keys, "left_anti").unionByName(fresh)
+        publish_table(table, f"{root}/rollups", name)
 
 
 def stream_refresh_rollups(log: DataFrame, root: str, checkpoint: str, processing_time: str | None = "10 minutes"):
     """Keep the four per-machine rollups current: every trigger lands the
-    new rows, rebuilds touched dates' partials and republishes the rollups.
-    A failure in a refresh fails the query."""
+    new rows, rebuilds the touched hours' partials and republishes the
+    rollups of the machines it touched. A failure fails the query."""
     def batch(df: DataFrame, batch_id: int) -> None:
         if _land_and_rebuild(df, batch_id, root):
-            publish_rollups(df.sparkSession, root)
+            touched = materialize(df.select("machine_id").distinct(), "touched_machines")
+            publish_rollups(df.sparkSession, root, touched=touched)
     return run(log.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
