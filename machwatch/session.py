@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar arithmetic, adaptive execution
 # (coalesces small shuffles, splits skewed join partitions at run time).
@@ -20,7 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Rows of long texts travel to Python in batches of bounded size.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }
 
 
@@ -78,13 +79,25 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-def materialize(df, name: str):
+def stage(df, name: str) -> tuple[DataFrame, str]:
     """Write ``df`` as Parquet under the shared work folder and read it back.
 
     Cuts the lineage in one job (an eager RDD checkpoint computes its input
-    twice) and leaves a columnar copy that survives lost executors.
+    twice) and leaves a columnar copy that survives lost executors. Returns
+    the copy and its path, for ``discard`` once nothing reads it any more.
     """
     spark = df.sparkSession
     path = f"{work_root(spark)}/machwatch/stage/{name}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def materialize(df, name: str) -> DataFrame:
+    """The staged copy of ``df`` alone, for callers that keep it."""
+    return stage(df, name)[0]
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``stage`` wrote in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
