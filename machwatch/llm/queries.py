@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from machwatch.llm import bpe, packing, simhash
+from machwatch.llm import bpe, packing, secret_scan, simhash
 from machwatch.sources.tables import read_table
 
 
@@ -34,3 +34,16 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2048 tokens."""
     return packing.pack(read_table(spark, root, "documents"), _tokenizer(), length=2048, end_id=1).drop("ids")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    found = secret_scan.scan(read_table(spark, root, "documents").select("doc_id", "text"))
+    base = ["assign", "access", "hex"]
+
+    def of(*kinds: str):
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return found.select("doc_id", *[F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in base],
+                        F.sha2(secret_scan.listed(of(*base)), 256).alias("base_sha256"),
+                        secret_scan.listed(F.col("spans")).alias("spans"))
