@@ -14,6 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from machwatch.session import materialize
+
+#: Small rows (a key and a number) that may go to every task.
+BROADCAST_ROWS = 100_000
+
 
 def split_groups(df: DataFrame, key: str, row_hash: str, block_rows: int) -> DataFrame:
     """Add ``lo``, ``hi`` and ``block`` so that rows sharing ``(key, lo, hi)``
@@ -24,8 +29,10 @@ def split_groups(df: DataFrame, key: str, row_hash: str, block_rows: int) -> Dat
     dealt into n blocks by ``row_hash``; each row then goes to the n block pairs
     that hold its own block.
     """
-    large = (df.groupBy(key).count().where(F.col("count") > block_rows)
-             .select(key, F.ceil(F.col("count") / block_rows).cast("int").alias("_n")))
+    large = materialize(df.groupBy(key).count().where(F.col("count") > block_rows)
+                        .select(key, F.ceil(F.col("count") / block_rows).cast("int").alias("_n")), "large-groups")
+    if large.count() <= BROADCAST_ROWS:
+        large = F.broadcast(large)
     dealt = (df.join(large, key, "left")
              .withColumn("_n", F.coalesce("_n", F.lit(1)))
              .withColumn("block", F.pmod(F.xxhash64(row_hash), F.col("_n")).cast("int")))

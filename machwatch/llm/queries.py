@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from machwatch.llm import bpe, packing, secret_scan, simhash
+from machwatch.llm import (bpe, curve_search, embedding_dedup, html_text, language_id, packing, quality,
+                            secret_scan, simhash)
 from machwatch.sources.tables import read_table
 
 
@@ -47,3 +48,38 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *[F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in base],
                         F.sha2(secret_scan.listed(of(*base)), 256).alias("base_sha256"),
                         secret_scan.listed(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document. A fifth of the documents, by a
+    checksum of their id, is held out from learning."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    documents = read_table(spark, root, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    profiles = language_id.learn_profiles(documents.where("not held_out"))
+    return (documents.select("doc_id", "held_out", language_id.identify("text", profiles).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Posterior quality of every document, from its form and from its source
+    and the source's part in each language; ``kept`` from a half on."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text", "source", "lang")
+    rated = quality.assess(documents, read_table(spark, root, "labels"), ["source", "lang"])
+    return rated.select("doc_id", "source", "lang", "evidence", "site_rate", "quality",
+                        (F.col("quality") >= 0.5).alias("kept"))
+
+
+def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.9 or more."""
+    return embedding_dedup.near_duplicates(read_table(spark, root, "embeddings"), cosine=0.9)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of each hundredth one, among all others."""
+    rows = read_table(spark, root, "embeddings")
+    return curve_search.nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), k=10)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Visible text of every page."""
+    return read_table(spark, root, "pages").select("page_id", "url", html_text.extract_text("html").alias("text"))
