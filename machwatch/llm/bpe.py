@@ -49,9 +49,7 @@ class Codec:
                  if token not in self.special}
         self._fast = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks,
                                        special_tokens=self.special)
-        self._library = Tokenizer.from_str(definition)
-        self._library.no_padding()
-        self._library.no_truncation()
+        self._definition = definition
         self.token_bytes = dict(zip(ranks.values(), ranks))
         #: uncut[a, b]: byte b follows byte a inside some token.
         self.uncut = np.zeros((256, 256), bool)
@@ -59,6 +57,14 @@ class Codec:
             codes = np.frombuffer(token, np.uint8)
             self.uncut[codes[:-1], codes[1:]] = True
 
+    @functools.cached_property
+    def _library(self) -> Tokenizer:
+        """The library's own encoder, built only where a text needs it."""
+        library = Tokenizer.from_str(self._definition)
+        library.no_padding()
+        library.no_truncation()
+        return library
+
     def _certain(self, before: str, after: str) -> bool:
         """Whether a text may be cut between these two characters: no token
         holds the pair, and the word split puts no token or look-ahead across

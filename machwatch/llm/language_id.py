@@ -22,6 +22,8 @@ from pyspark.sql.functions import pandas_udf
 PROFILE_GRAMS = 300
 #: Documents of each language that profiles are learned from, about.
 DOCUMENTS_PER_LANGUAGE = 3000
+#: Characters whose n-grams are counted at once, about.
+COUNTED_CHARS = 200_000
 
 
 @functools.cache
@@ -84,7 +86,9 @@ def learn_profiles(documents: DataFrame, lang_col: str = "lang", text_col: str =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pd.DataFrame({"lang": batch.column(0).to_pandas(), "text": batch.column(1).to_pandas()})
-            for lang, own in texts.groupby("lang").text:
+            # Texts are counted together up to a size that bounds the memory for their n-grams.
+            texts["part"] = texts.groupby("lang").text.transform(lambda t: t.str.len().cumsum() // COUNTED_CHARS)
+            for (lang, _), own in texts.groupby(["lang", "part"]).text:
                 grams, counts = letter_grams("\n".join(own))
                 yield pa.RecordBatch.from_pydict({"lang": [lang] * len(grams), "gram": grams, "n": counts})
 
