@@ -20,6 +20,13 @@ from machwatch.session import materialize
 BROADCAST_ROWS = 100_000
 
 
+def broadcast_if_small(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written down and counted: marked for broadcast up to
+    ``BROADCAST_ROWS`` rows, else left for Spark to join by shuffling."""
+    staged = materialize(df, name)
+    return F.broadcast(staged) if staged.count() <= BROADCAST_ROWS else staged
+
+
 def split_groups(df: DataFrame, key: str, row_hash: str, block_rows: int) -> DataFrame:
     """Add ``lo``, ``hi`` and ``block`` so that rows sharing ``(key, lo, hi)``
     number about ``2 * block_rows`` at most, and any two rows of a ``key`` meet
@@ -29,10 +36,8 @@ def split_groups(df: DataFrame, key: str, row_hash: str, block_rows: int) -> Dat
     dealt into n blocks by ``row_hash``; each row then goes to the n block pairs
     that hold its own block.
     """
-    large = materialize(df.groupBy(key).count().where(F.col("count") > block_rows)
+    large = broadcast_if_small(df.groupBy(key).count().where(F.col("count") > block_rows)
                         .select(key, F.ceil(F.col("count") / block_rows).cast("int").alias("_n")), "large-groups")
-    if large.count() <= BROADCAST_ROWS:
-        large = F.broadcast(large)
     dealt = (df.join(large, key, "left")
              .withColumn("_n", F.coalesce("_n", F.lit(1)))
              .withColumn("block", F.pmod(F.xxhash64(row_hash), F.col("_n")).cast("int")))

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from machwatch.llm.grouping import broadcast_if_small
+
 #: Labelled documents that the classifier is fitted on, at most about.
 FIT_DOCUMENTS = 20_000
 #: Byte classes whose shares the classifier reads.
@@ -99,7 +101,7 @@ def shrunk_rates(scored: DataFrame, levels: list[str]) -> DataFrame:
         own = finest.groupBy(*keys).agg(F.sum("good").alias("_good"), F.sum("n").alias("_n"))
         rates = null_safe_join(rates, own, keys).withColumn("rate", (F.col("_good") + m * parent) / (F.col("_n") + m)).drop("_good", "_n")
         parent = F.col("rate")
-    return rates.select(*levels, "rate", F.lit(prior).alias("prior"))
+    return broadcast_if_small(rates.select(*levels, "rate", F.lit(prior).alias("prior")), "site-rates")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
