@@ -36,8 +36,9 @@ def split_groups(df: DataFrame, key: str, row_hash: str, block_rows: int) -> Dat
     dealt into n blocks by ``row_hash``; each row then goes to the n block pairs
     that hold its own block.
     """
-    large = broadcast_if_small(df.groupBy(key).count().where(F.col("count") > block_rows)
-                        .select(key, F.ceil(F.col("count") / block_rows).cast("int").alias("_n")), "large-groups")
+    blocks = F.ceil(F.col("count") / block_rows).cast("int").alias("_n")
+    large = broadcast_if_small(df.groupBy(key).count().where(F.col("count") > block_rows).select(key, blocks),
+                               "large-groups")
     dealt = (df.join(large, key, "left")
              .withColumn("_n", F.coalesce("_n", F.lit(1)))
              .withColumn("block", F.pmod(F.xxhash64(row_hash), F.col("_n")).cast("int")))

@@ -103,6 +103,8 @@ class Page:
 
     def read(self, html: str) -> str:
         at, last = 0, html.rfind(">") + 1  # no tag ends after that
+        if (comment := html.find("<!--", last)) >= 0:
+            html = html[:comment]
         while m := MARKUP.search(html, at, last):
             if m.start() > at:
                 self.show(html[at:m.start()])
