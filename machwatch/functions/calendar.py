@@ -11,20 +11,13 @@ from pyspark.sql import functions as F
 
 from machwatch.schema import TIMEFRAMES
 
-_ALIASES = {
-    "h": "hourly", "hour": "hourly", "hourly": "hourly",
-    "w": "weekly", "week": "weekly", "weekly": "weekly",
-    "m": "monthly", "me": "monthly", "month": "monthly", "monthly": "monthly",
-    "y": "yearly", "ye": "yearly", "year": "yearly", "yearly": "yearly",
-}
-
 
 def normalize_timeframe(timeframe: str) -> str:
-    """Canonical timeframe name; case-insensitive; unknown names are errors."""
-    key = str(timeframe).strip().lower()
-    if key not in _ALIASES:
+    """The timeframe's name in lower case; any other name is an error."""
+    key = str(timeframe).lower()
+    if key not in TIMEFRAMES:
         raise ValueError(f"invalid timeframe {timeframe!r}; expected one of {', '.join(TIMEFRAMES)}")
-    return _ALIASES[key]
+    return key
 
 
 def bucket(ts: Column | str, timeframe: str) -> Column:

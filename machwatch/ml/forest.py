@@ -63,7 +63,9 @@ def encode(df: DataFrame, labels: Sequence[str], label_col: str, out_col: str =
 
 
 def _zero_fill(features: Sequence[str]) -> SQLTransformer:
-    cols = ", ".join(f"coalesce(CAST(`{f}` AS DOUBLE), 0D) AS `_f_{i}`" for i, f in enumerate(features))
+    # NaN compares greater than infinity, so only finite values pass.
+    cols = ", ".join(f"CASE WHEN abs(CAST(`{f}` AS DOUBLE)) < DOUBLE('Infinity') THEN CAST(`{f}` AS DOUBLE) "
+                     f"ELSE 0D END AS `_f_{i}`" for i, f in enumerate(features))
     return SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__")
 
 
@@ -92,7 +94,7 @@ def fit(train: DataFrame, label_col: str, features: Sequence[str] = ROLLUP_FEATU
 
 
 def predict(bundle: Bundle, df: DataFrame, out_col: str = "predicted_health") -> DataFrame:
-    """Add the predicted label; missing features read as 0."""
+    """Add the predicted label; missing and non-finite features read as 0."""
     scored = bundle.model.transform(df)
     drop = [c for c in scored.columns if c.startswith("_f_")] + ["_features", "_raw", "_probability", "_prediction"]
     return scored.drop(*drop).withColumnRenamed("_predicted_label", out_col)

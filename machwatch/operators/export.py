@@ -12,24 +12,12 @@ from machwatch.session import work_root
 from machwatch.schema import EXPORT_HEADERS, METRICS, STAT_COLUMNS
 
 
-# Display names of the analysis table's columns, by our column name.
+# Display names of the analysis table's columns: the metric, its statistic and unit.
+UNITS = {"temperature": "°C", "humidity": "%", "sound": "count"}
 REPORT_NAMES = {
-    "bucket": "Time Stamp",
-    "temperature_mean": "Temperature Mean (°C)",
-    "temperature_max": "Temperature Max (°C)",
-    "temperature_min": "Temperature Min (°C)",
-    "temperature_std": "Temperature Std (°C)",
-    "humidity_mean": "Humidity Mean (%)",
-    "humidity_max": "Humidity Max (%)",
-    "humidity_min": "Humidity Min(%)",
-    "humidity_std": "Humidity Standard(%)",
-    "sound_mean": "Sound Level Mean (dB)",
-    "sound_max": "SoundLevel Max (dB)",
-    "sound_min": "SoundLevel Min (dB)",
-    "sound_std": "SoundLevel Std (dB)",
-    "health_mode": "Machine Health",
-    "predicted_health": "Predicted Machine Health",
-}
+    "bucket": "Period", "health_mode": "Condition", "predicted_health": "Predicted condition",
+} | {f"{metric}_{stat}": f"{metric.capitalize()} {stat}, {unit}"
+     for metric, unit in UNITS.items() for stat in ("mean", "max", "min", "std")}
 
 
 def report_table(scored: DataFrame, names: dict[str, str] | None = None) -> DataFrame:

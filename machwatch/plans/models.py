@@ -23,7 +23,7 @@ from machwatch.schema import METRICS, STAT_COLUMNS, TIMEFRAMES
 from machwatch.session import materialize, new_run_dir
 from machwatch.sources import sheets as SH
 from machwatch.sources.log import dedupe_log, labelled, null_non_finite, scan_log
-from machwatch.sources.store import read_rollup, read_text_file, write_rollup, write_text_file
+from machwatch.sources.store import read_pointer, read_rollup, set_pointer, write_rollup, write_text_file
 from machwatch.sources.tables import read_table
 
 KEYS = ["machine_id", "bucket"]
@@ -58,11 +58,17 @@ def apply_encoder(spark: SparkSession, root: str) -> DataFrame:
     has not seen fails the job."""
     coding = label_coding(training_rows(spark, root)).select("label", "code")
     weekly = complete_rows(rollup(labelled_readings(spark, root), "weekly", keys=("machine_id",)))
-    joined = weekly.join(coding, weekly.health_mode == coding.label, "left")
-    code = F.when(F.col("code").isNull(),
-                  F.raise_error(F.concat(F.lit("label not in the coding: "), F.col("health_mode"))))\
-            .otherwise(F.col("code"))
-    return joined.select("machine_id", "bucket", "health_mode", code.cast("int").alias("code"))
+    return code_labels(weekly, coding).select("machine_id", "bucket", "health_mode", "code")
+
+
+def code_labels(rows: DataFrame, coding: DataFrame) -> DataFrame:
+    """Add the ``code`` of each row's ``health_mode``. A label that ``coding``
+    lacks is a ``ValueError`` before any row is returned."""
+    rows = materialize(rows, "labels_to_code")
+    unseen = rows.select("health_mode").distinct().join(coding, F.col("health_mode") == coding.label, "left_anti")
+    if missing := [r[0] for r in unseen.limit(10).collect()]:
+        raise ValueError(f"labels not in the coding: {missing}")
+    return rows.join(coding, rows.health_mode == coding.label).drop("label")
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
@@ -189,6 +195,7 @@ def run_training(spark: SparkSession, root: str, run: str) -> DataFrame:
             outcomes.append(train_timeframe(rollups.where(F.col("timeframe") == tf), tf, f"{run}/models",
                                             ["bucket"], report_root=f"{run}/reports"))
         except Exception as err:  # one timeframe's failure is reported, not raised
+            write_text_file(spark, f"{run}/failures/{tf}.txt", str(err))
             outcomes.append((tf, f"failed: {type(err).__name__}", None, None, None, None))
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
@@ -314,7 +321,7 @@ def model_status(spark: SparkSession, root: str) -> DataFrame:
     route), for bundles trained from the log's per-machine rollups."""
     run = new_run_dir(spark, "model_status")
     rollups = _fleet_rollups(spark, root)
-    for tf in ("hourly", "monthly"):
+    for tf in TIMEFRAMES:
         train_timeframe(rollups.where(F.col("timeframe") == tf).drop("timeframe"), tf, f"{run}/models", KEYS)
     return status_of(spark, f"{run}/models")
 
@@ -362,7 +369,7 @@ def publish_models(spark: SparkSession, log: DataFrame, model_root: str, label:
         res = train_timeframe(rollups.where(F.col("timeframe") == tf).drop("timeframe"), tf,
                               f"{tf_root}/{version}", KEYS)
         if res[1] == "trained":
-            write_text_file(spark, f"{tf_root}/_CURRENT", f"{version}/{tf}")
+            set_pointer(spark, tf_root, f"{version}/{tf}")
         out.append((label, tf, version, res[1], res[2], res[5]))
     return out
 
@@ -370,10 +377,10 @@ def publish_models(spark: SparkSession, log: DataFrame, model_root: str, label:
 def current_model(spark: SparkSession, model_root: str, timeframe: str) -> FO.Bundle:
     """Load the current published version of a timeframe's forest."""
     tf = normalize_timeframe(timeframe)
-    pointer = read_text_file(spark, f"{model_root}/{tf}/_CURRENT")
+    pointer = read_pointer(spark, f"{model_root}/{tf}")
     if not pointer:
         raise FileNotFoundError(f"no published {tf} model under {model_root}")
-    return FO.load(f"{model_root}/{tf}/{pointer.strip()}")
+    return FO.load(f"{model_root}/{tf}/{pointer}")
 
 
 # Reference SQL (DuckDB) for the deterministic model-side jobs.

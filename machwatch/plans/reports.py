@@ -12,7 +12,7 @@ from machwatch.operators import export as E
 from machwatch.operators.rollup import rollup, rollup_all as _rollup_all
 from machwatch.plans.oracle_sql import LOG_CTE, RAW_LOG_CTE, READINGS_CTE
 from machwatch.plans.rollups import ROLLUP_ALL_SQL, ROLLUP_HOURLY_SQL, labelled_readings
-from machwatch.schema import METRICS
+from machwatch.schema import METRICS, TIMEFRAMES
 from machwatch.session import new_run_dir
 from machwatch.sources.log import dedupe_log, null_non_finite, scan_log
 from machwatch.sources.store import read_rollup, write_rollup
@@ -68,15 +68,22 @@ def ordered_log_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_rollup_csv(spark: SparkSession, root: str) -> DataFrame:
-    """The hourly fleet rollup as CSV lines with the dashboard's headers,
-    also written as one file, header first."""
-    lines = E.rollup_csv_lines(rollup(labelled_readings(spark, root), "hourly", keys=()), "hourly")
+    """The fleet rollups as CSV files with the dashboard's headers, one per
+    timeframe in a folder of this run; returns the hourly file's lines."""
+    readings = labelled_readings(spark, root)
     path = new_run_dir(spark, "export_rollup_csv")
-    lines.write.mode("overwrite").parquet(f"{path}/lines")
-    stored = spark.read.parquet(f"{path}/lines")
-    # One file per timeframe: the lines in order through a single writer.
-    stored.orderBy("line_no").select("line").coalesce(1).write.mode("overwrite").text(f"{path}/hourly_csv")
-    return stored
+    stored = {tf: write_rollup_csv(rollup(readings, tf, keys=()), tf, f"{path}/{tf}") for tf in TIMEFRAMES}
+    return stored["hourly"]
+
+
+def write_rollup_csv(table: DataFrame, timeframe: str, path: str) -> DataFrame:
+    """Write a fleet rollup as one CSV file, header first, under ``path``/csv,
+    replacing the one there; returns its numbered lines. The file has one row
+    per period, so one task can sort and write it."""
+    E.rollup_csv_lines(table, timeframe).write.mode("overwrite").parquet(f"{path}/lines")
+    lines = table.sparkSession.read.parquet(f"{path}/lines")
+    lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(f"{path}/csv")
+    return lines
 
 
 def serve_rollup_json(spark: SparkSession, root: str, timeframe: str = SERVED_TIMEFRAME) -> DataFrame:

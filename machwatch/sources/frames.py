@@ -35,26 +35,6 @@ def int32_from_bits(bits: Column) -> Column:
     return F.when(bits >= F.lit(1 << 31), bits - F.lit(1 << 32)).otherwise(bits).cast("int")
 
 
-def with_decoded(frames: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``temperature``, ``humidity`` (doubles) and ``sound`` (int) for
-    payloads of exactly 12 bytes (null otherwise), plus ``length``."""
-    p = F.col(payload)
-    ok = F.length(p) == FRAME_BYTES
-    # The three 32-bit words first, in their own projection, so that each
-    # byte-order conversion runs once per frame.
-    words = frames.withColumns({
-        "length": F.length(p).cast("int"),
-        "_w0": F.when(ok, _le_uint32(p, 0)),
-        "_w1": F.when(ok, _le_uint32(p, 4)),
-        "_w2": F.when(ok, _le_uint32(p, 8)),
-    })
-    return words.withColumns({
-        "temperature": float32_from_bits(F.col("_w0")),
-        "humidity": float32_from_bits(F.col("_w1")),
-        "sound": int32_from_bits(F.col("_w2")),
-    }).drop("_w0", "_w1", "_w2")
-
-
 def is_nan_bits(bits: Column) -> Column:
     """True when 32 bits encode a NaN (all exponent bits set, mantissa not
     zero). Tested on the bits, so filters never re-evaluate the float."""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from machwatch.functions.calendar import normalize_timeframe
 
-CURRENT = "_CURRENT"
+# Folder of a published table's or model's pointer files, one per version.
+POINTERS = "_current"
 
 
 def write_partials(partials: DataFrame, path: str) -> None:
@@ -34,16 +35,15 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the Hadoop file system, atomically:
+    """Write a new small text file through the Hadoop file system, atomically:
     written under a temporary name and renamed into place."""
     fs, p, jvm = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex[:8]}")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise FileExistsError(path)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
@@ -61,6 +61,32 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def set_pointer(spark: SparkSession, folder: str, value: str) -> None:
+    """Point ``folder`` at ``value``, a version inside it. Pointers are numbered
+    files; a new one is renamed into place beside the old ones, so a stop at any
+    moment leaves the previous or the new version current."""
+    fs, p, jvm = _fs(spark, f"{folder}/{POINTERS}")
+    fs.mkdirs(p)
+    last = max([int(n) for n in _pointer_names(fs, p)], default=0)
+    fresh = jvm.org.apache.hadoop.fs.Path(p, f".new-{uuid.uuid4().hex[:8]}")
+    out = fs.create(fresh, False)
+    out.write(bytearray(value.encode("utf-8")))
+    out.close()
+    if not fs.rename(fresh, jvm.org.apache.hadoop.fs.Path(p, f"{last + 1:012d}")):
+        raise OSError(f"could not publish {value!r} under {folder}: another writer was first")
+
+
+def read_pointer(spark: SparkSession, folder: str) -> str | None:
+    """The current version that ``folder`` points at, or None before the first."""
+    fs, p, _ = _fs(spark, f"{folder}/{POINTERS}")
+    names = _pointer_names(fs, p) if fs.exists(p) else []
+    return read_text_file(spark, f"{folder}/{POINTERS}/{max(names)}") if names else None
+
+
+def _pointer_names(fs, folder) -> list[str]:
+    return [n for s in fs.listStatus(folder) if (n := s.getPath().getName()).isdigit()]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p))
@@ -68,24 +94,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def publish_table(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as a new version of table ``name`` under ``root`` and
-    point the table at it. The pointer file is replaced only after the
-    version is complete, so readers see the old or the new table, never a
-    half-written one."""
+    point the table at it once it is complete: readers see the old or the new
+    table, never a half-written one or none."""
     spark = df.sparkSession
     version = f"v-{uuid.uuid4().hex[:12]}"
     target = f"{root.rstrip('/')}/{name}/{version}"
     df.write.mode("errorifexists").parquet(target)
-    write_text_file(spark, f"{root.rstrip('/')}/{name}/{CURRENT}", version)
+    set_pointer(spark, f"{root.rstrip('/')}/{name}", version)
     return target
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the current version of a published table; a missing table is a
     ``FileNotFoundError``."""
-    version = read_text_file(spark, f"{root.rstrip('/')}/{name}/{CURRENT}")
+    version = read_pointer(spark, f"{root.rstrip('/')}/{name}")
     if not version:
         raise FileNotFoundError(f"no stored table {name!r} under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}/{version.strip()}")
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}/{version}")
 
 
 def rollup_table_name(timeframe: str) -> str:

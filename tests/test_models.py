@@ -72,3 +72,24 @@ def test_forest_trains_stores_and_scores(spark, medium):
 def test_missing_model_is_reported(spark):
     with pytest.raises(FileNotFoundError):
         FO.load(new_run_dir(spark, "no_model") + "/hourly")
+
+
+def test_final_status_covers_every_reading(spark, small):
+    """Failed and infinite reads get the rule's label; all others the model's."""
+    from machwatch.functions.numeric import is_finite
+    from machwatch.plans import models
+    from machwatch.sources.log import scan_log
+    readings = scan_log(spark, small, ["reading_id", "temperature", "humidity", "sound"]).distinct()
+    finite = is_finite("temperature") & is_finite("humidity") & is_finite("sound")
+    got = models.final_status(spark, small).join(readings.withColumn("finite", F.coalesce(finite, F.lit(False))), "reading_id")
+    wrong = got.where("finite <> (model_health IS NOT NULL) OR final_health <> coalesce(model_health, rule_health)")
+    assert got.count() == readings.count() and wrong.count() == 0
+    assert got.where("isnan(temperature)").count() > 0
+
+
+def test_model_status_reports_all_timeframes(spark, small):
+    from machwatch.plans import models
+    from machwatch.schema import TIMEFRAMES
+    rows = models.model_status(spark, small).collect()
+    assert [r["timeframe"] for r in rows] == list(TIMEFRAMES)
+    assert all(r["loaded"] == r["stored"] for r in rows) and any(r["loaded"] for r in rows)

@@ -140,5 +140,5 @@ def test_report_table_and_failed_reads(spark):
                                "temperature double, humidity double, sound double, health_mode string")
     assert drop_failed_reads(df).count() == 1
     assert report_table(df.withColumnRenamed("temperature", "temperature_mean")).columns[:1] == \
-        ["Temperature Mean (°C)"]
-    assert "Machine Health" in report_table(df).columns and "sound" in report_table(df).columns
+        ["Temperature mean, °C"]
+    assert "Condition" in report_table(df).columns and "sound" in report_table(df).columns

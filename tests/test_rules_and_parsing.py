@@ -70,9 +70,10 @@ def test_calendar_labels(spark):
 
 def test_timeframe_names():
     assert normalize_timeframe("HOURLY") == "hourly"
-    assert normalize_timeframe("ME") == "monthly"
-    with pytest.raises(ValueError):
-        normalize_timeframe("daily")
+    assert normalize_timeframe("Monthly") == "monthly"
+    for name in ("daily", "me", "h", "week", ""):
+        with pytest.raises(ValueError):
+            normalize_timeframe(name)
 
 
 def test_time_parsing(spark):
