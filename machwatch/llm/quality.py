@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from machwatch.llm.grouping import broadcast_if_small
+from machwatch.session import materialize
 
 #: Labelled documents that the classifier is fitted on, at most about.
 FIT_DOCUMENTS = 20_000
@@ -87,7 +88,7 @@ def shrunk_rates(scored: DataFrame, levels: list[str]) -> DataFrame:
     shrunk towards its parent's as if ``m`` more documents had that one. m comes
     from the spread between hosts beyond that of chance (method of moments).
     """
-    finest = scored.groupBy(*levels).agg(F.sum("p").alias("good"), F.count("p").alias("n"))
+    finest = materialize(scored.groupBy(*levels).agg(F.sum("p").alias("good"), F.count("p").alias("n")), "site-counts")
     hosts = finest.groupBy(levels[0]).agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     total = hosts.agg(F.sum("good"), F.sum("n"), F.sum(F.col("good") ** 2 / F.col("n")), F.count("*")).first()
     good, n, squares, groups = [float(v or 0) for v in total]
