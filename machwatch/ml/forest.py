@@ -73,8 +73,9 @@ def fit(train: DataFrame, label_col: str, features: Sequence[str] = ROLLUP_FEATU
         labels: Sequence[str] | None = None, params: ForestParams = ForestParams()) -> Bundle:
     """Fit a forest on ``train``; labels are coded in sorted order."""
     labels = list(labels) if labels is not None else sorted_labels(train, label_col)
-    # Spread the rows over every core: tree induction runs per partition.
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    # Tree induction runs per partition: one for every core at least, more for large inputs.
+    spark = train.sparkSession
+    parallelism = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     coded = encode(train, labels, label_col, "_label_code").repartition(parallelism)
     forest = RandomForestClassifier(
         featuresCol="_features", labelCol="_label_code", predictionCol="_prediction",

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from machwatch.functions.numeric import round_half_away
 from machwatch.functions.rules import DEFAULT_LIMITS, Limits, band, health_rule
 from machwatch.operators.export import upload_query
-from machwatch.operators.live import epoch_window_start, last_per_group
+from machwatch.operators.live import at_latest_time, epoch_window_start, last_per_group
+from machwatch.session import broadcast_if_small
 
 _FRAME = ["frame_id", "received_at", "temperature", "humidity", "sound"]
 
@@ -29,7 +30,8 @@ def relay(frames: DataFrame, seconds: int = 5, limits: Limits = DEFAULT_LIMITS)
 
 def snapshot(frames: DataFrame, digits: int = 1) -> DataFrame:
     """Each machine's latest decoded frame, rounded for display."""
-    last = last_per_group(frames, ["machine_id"], _FRAME, ts="received_at", tie="frame_id")
+    latest = at_latest_time(frames, ["machine_id"], ts="received_at")
+    last = last_per_group(latest, ["machine_id"], _FRAME, ts="received_at", tie="frame_id")
     return last.select("machine_id", "received_at", "frame_id",
                        round_half_away(F.col("temperature"), digits).alias("temperature"),
                        round_half_away(F.col("humidity"), digits).alias("humidity"),
@@ -43,24 +45,27 @@ def live_page(frames: DataFrame, ticks: int = 31, every_seconds: int = 2,
     ``received_at`` ≤ tick, ties to the larger frame_id), rounded for display
     and banded.
 
-    Each machine's tick range is a small bounds row (one per machine). Only
-    frames inside the range, plus the one in force at its start (a per-machine
-    ``max_by``), are ordered per machine, so a busy machine's history is
-    never sorted.
+    Two aggregates over machine and time alone find each machine's tick range
+    and the time of the frame in force at its start. Only frames from there on
+    are read in full and ordered, so a busy machine's history is neither
+    shuffled nor sorted.
     """
     step = every_seconds * 1_000_000
     span = (ticks - 1) * step
-    bounds = frames.groupBy("machine_id").agg(F.max("received_at").alias("_last"))
-    last_us = F.unix_micros("_last")
-    bounds = bounds.select("machine_id", (last_us - F.pmod(last_us, F.lit(step))).alias("_t_hi"))
-    bounds = bounds.withColumn("_t_lo", F.col("_t_hi") - F.lit(span))
-    joined = frames.join(bounds, "machine_id")
-    us = F.unix_micros("received_at")
-    carried = last_per_group(joined.where(us <= F.col("_t_lo")), ["machine_id", "_t_lo", "_t_hi"], _FRAME,
-                             ts="received_at", tie="frame_id")
-    inside = joined.where((us > F.col("_t_lo")) & (us <= F.col("_t_hi"))) \
-                   .select("machine_id", "_t_lo", "_t_hi", *_FRAME)
-    held = carried.unionByName(inside)
+    last_us = F.unix_micros(F.max("received_at"))
+    ranges = broadcast_if_small(
+        frames.groupBy("machine_id").agg((last_us - F.pmod(last_us, F.lit(step))).alias("_t_hi"))
+        .withColumn("_t_lo", F.col("_t_hi") - F.lit(span)), "tick-ranges")
+    t_lo = F.timestamp_micros("_t_lo")
+    held_from = F.max(F.when(F.col("received_at") <= t_lo, F.col("received_at")))
+    ranges = broadcast_if_small(
+        frames.select("machine_id", "received_at").join(ranges, "machine_id")
+        .groupBy("machine_id", "_t_lo", "_t_hi").agg(held_from.alias("_from"))
+        .withColumn("_from", F.coalesce("_from", t_lo)), "held-ranges")
+    needed = ranges.select(F.col("machine_id").alias("_machine"), "_from", F.timestamp_micros("_t_hi").alias("_to"))
+    held = (frames.join(needed, (F.col("machine_id") == F.col("_machine"))
+                        & F.col("received_at").between(F.col("_from"), F.col("_to")), "left_semi")
+            .join(ranges, "machine_id"))
     w = Window.partitionBy("machine_id").orderBy("received_at", "frame_id")
     nxt = F.unix_micros(F.lead("received_at").over(w))
     rel = F.greatest(F.unix_micros("received_at"), F.col("_t_lo")) - F.col("_t_lo")

@@ -24,6 +24,9 @@ from machwatch.functions.calendar import bucket, normalize_timeframe, period_seq
 from machwatch.schema import EMPTY_LABEL, METRICS, STAT_COLUMNS, TIMEFRAMES
 
 ROLLUP_TAIL = ["health_mode", "n_readings"]
+# Columns of hourly partials besides their keys.
+PARTIAL_COLUMNS = ["hour", "n_readings", *[f"{m}_{s}" for m in METRICS for s in ("n", "mean", "m2", "min", "max")],
+                   "label_counts"]
 
 
 def rollup_columns(keys: Sequence[str] = ()) -> list[str]:
@@ -137,7 +140,7 @@ def _merge(parts: DataFrame, keys: list[str], period: str, labels: str) -> DataF
                  F.sum(dev).alias(f"{m}_m2"), F.min(f"{m}_min").alias(f"{m}_min"),
                  F.max(f"{m}_max").alias(f"{m}_max")]
     if labels in parts.columns and dict(parts.dtypes)[labels].startswith("map"):
-        aggs.append(_sum_maps(F.collect_list(labels)).alias("label_counts"))
+        aggs.append(_sum_counts(F.flatten(F.collect_list(F.map_entries(labels)))).alias("label_counts"))
     else:
         aggs.append(F.map_from_entries(F.collect_list(F.struct(F.col(labels), F.col("n_readings"))))
                     .alias("label_counts"))
@@ -147,13 +150,14 @@ def _merge(parts: DataFrame, keys: list[str], period: str, labels: str) -> DataF
                          "label_counts")
 
 
-def _sum_maps(maps: Column) -> Column:
-    """Sum a list of label→count maps key by key."""
-    empty = F.create_map().cast("map<string,bigint>")
-    return F.aggregate(
-        maps, empty,
-        lambda acc, m: F.map_zip_with(acc, m, lambda k, a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
-    )
+def _sum_counts(entries: Column) -> Column:
+    """Map each label of a list of (key, value) entries to the sum of its values."""
+    def total(label: Column) -> Column:
+        return F.aggregate(entries, F.lit(0).cast("bigint"),
+                           lambda acc, e: acc + F.when(e["key"] == label, e["value"]).otherwise(F.lit(0)))
+
+    labels = F.array_distinct(F.transform(entries, lambda e: e["key"]))
+    return F.map_from_entries(F.transform(labels, lambda label: F.struct(label, total(label))))
 
 
 def modal_label(label_counts: Column) -> Column:
@@ -170,11 +174,13 @@ def modal_label(label_counts: Column) -> Column:
 def merge_partials(partials: DataFrame, timeframe: str, keys: Sequence[str] = ("machine_id",),
                    fill: bool = True) -> DataFrame:
     """Rollup of one timeframe from hourly partials (hours nest in every
-    timeframe, weeks included)."""
+    timeframe, weeks included). Partials that have just these ``keys`` are
+    whole hours already."""
     keys = list(keys)
     tf = normalize_timeframe(timeframe)
-    parts = partials.withColumn("bucket", bucket("hour", tf)).drop("hour")
-    merged = _merge(parts, keys, "bucket", labels="label_counts")
+    merged = partials.withColumn("bucket", bucket("hour", tf)).drop("hour")
+    if tf != "hourly" or set(partials.columns) != {*keys, *PARTIAL_COLUMNS}:
+        merged = _merge(merged, keys, "bucket", labels="label_counts")
     stats = [*keys, "bucket"]
     cols = []
     for m in METRICS:

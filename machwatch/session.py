@@ -7,11 +7,11 @@ a real cluster), so that lost executors and restarted drivers find them again.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC calendar arithmetic, adaptive execution
 # (coalesces small shuffles, splits skewed join partitions at run time).
@@ -72,10 +72,8 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared work root."""
     path = f"{work_root(spark)}/machwatch/{job}/run-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
     return path
 
 
@@ -97,6 +95,17 @@ def materialize(df, name: str) -> DataFrame:
     return stage(df, name)[0]
 
 
+#: Small rows (a key and a few numbers) that may go to every task.
+BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written down and counted: marked for broadcast up to
+    ``BROADCAST_ROWS`` rows, else left for Spark to join by shuffling."""
+    staged = materialize(df, name)
+    return F.broadcast(staged) if staged.count() <= BROADCAST_ROWS else staged
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Remove a folder that ``stage`` wrote in this run."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

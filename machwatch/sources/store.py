@@ -4,11 +4,13 @@ versions so that readers never see a half-written table."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from machwatch.functions.calendar import normalize_timeframe
+from machwatch.session import discard
 
 # Folder of a published table's or model's pointer files, one per version.
 POINTERS = "_current"
@@ -17,9 +19,9 @@ POINTERS = "_current"
 def write_partials(partials: DataFrame, path: str) -> None:
     """Store hourly partials partitioned by date. With dynamic partition
     overwrite only the dates present in ``partials`` are replaced. Rows are
-    clustered by date first so each date is one file (a date holds at most
-    24 rows per machine, so no date outgrows a task)."""
-    (partials.withColumn("date", F.to_date("hour")).repartition("date")
+    brought together by date first, for few files; a date of a large fleet is
+    split over several tasks."""
+    (partials.withColumn("date", F.to_date("hour")).hint("rebalance", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
 
@@ -104,13 +106,60 @@ def publish_table(df: DataFrame, root: str, name: str) -> str:
     return target
 
 
+def publish_dates(df: DataFrame, root: str, name: str, date: str, replaced: Collection[str]) -> None:
+    """Write ``df`` by its column ``date`` and publish it together with the
+    current version's other dates, whose files stay where they are. Dates in
+    ``replaced`` (as yyyy-MM-dd) give way, whether ``df`` has rows of them or not."""
+    spark = df.sparkSession
+    folder, version = f"{root.rstrip('/')}/{name}", f"v-{uuid.uuid4().hex[:12]}"
+    (df.withColumn("date", F.col(date).cast("date")).hint("rebalance", "date")
+     .write.mode("errorifexists").partitionBy("date").parquet(f"{folder}/{version}"))
+    fs, p, _ = _fs(spark, f"{folder}/{version}")
+    fresh = [f"{version}/{n}" for s in fs.listStatus(p) if (n := s.getPath().getName()).startswith("date=")]
+    stay = [v for v in (read_pointer(spark, folder) or "").split("\n") if v and v.rpartition("date=")[2] not in replaced]
+    if not fresh and not stay:  # a table without rows still has its columns
+        df.limit(0).write.parquet(f"{folder}/{version}/none")
+        fresh = [f"{version}/none"]
+    set_pointer(spark, folder, "\n".join([*stay, *fresh]))
+
+
+def published_paths(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The folders that make up a table's current version; none before the first."""
+    folder = f"{root.rstrip('/')}/{name}"
+    return [f"{folder}/{v}" for v in (read_pointer(spark, folder) or "").split("\n") if v]
+
+
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the current version of a published table; a missing table is a
     ``FileNotFoundError``."""
-    version = read_pointer(spark, f"{root.rstrip('/')}/{name}")
-    if not version:
+    paths = published_paths(spark, root, name)
+    if not paths:
         raise FileNotFoundError(f"no stored table {name!r} under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}/{version}")
+    return spark.read.parquet(*paths)
+
+
+class Publisher:
+    """Publishes tables under ``root`` again and again, as a stream does, and
+    removes the files that it published itself once they are two versions old:
+    readers may still be on the version before."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self._own: set[str] = set()
+        self._replaced: dict[str, set[str]] = {}
+
+    def publish(self, df: DataFrame, name: str, date: str | None = None, replaced: Collection[str] = ()) -> None:
+        """Publish a whole table, or with ``date`` only its ``replaced`` dates."""
+        before = set(published_paths(self.spark, self.root, name))
+        if date:
+            publish_dates(df, self.root, name, date, replaced)
+        else:
+            publish_table(df, self.root, name)
+        now = set(published_paths(self.spark, self.root, name))
+        for path in self._replaced.get(name, ()):
+            discard(self.spark, path)
+        self._replaced[name] = (before - now) & self._own
+        self._own |= now - before
 
 
 def rollup_table_name(timeframe: str) -> str:

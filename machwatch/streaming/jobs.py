@@ -10,49 +10,48 @@ Patterns used:
   answer is the last row per key over all batches — ``max_by`` is
   idempotent and order-free, so late rows still win their window and the
   last open windows are present when the stream ends, with no state kept.
-* **Land, then rebuild touched dates** (hourly partials, rollups, scores):
+* **Small current tables** (latest status, live tail): each batch is merged
+  with the published table, which holds a bounded number of rows per machine,
+  and the result is published as its next version.
+* **Land, then rebuild what was touched** (hourly partials, rollups, scores):
   each batch lands its rows under its batch id, then recomputes the hourly
-  partials of the dates it touched from all landed rows (copies of a
-  reading counted once) and replaces only those date partitions. Rollups are
-  merged from the partials and published as new versions.
-* **Bounded state** (live tail): ``applyInPandasWithState`` keeps at most
-  ``n`` rows per machine.
+  partials of the hours it touched from all landed rows (copies of a
+  reading counted once). Rollups are merged again only for the periods that
+  hold a touched date, and published beside the others, which stay in place.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from machwatch.functions.calendar import bucket
 from machwatch.functions.numeric import finite_or_null, round_half_away
 from machwatch.functions.rules import health_rule, metric_bands
 from machwatch.operators.export import upload_query
 from machwatch.operators.hub import relay
-from machwatch.operators.live import last_per_group, throttle
-from machwatch.operators.rollup import hourly_partials, merge_partials
-from machwatch.schema import METRICS, TIMEFRAMES
+from machwatch.operators.live import last_per_group, recent_tail, throttle
+from machwatch.operators.rollup import fill_gaps, hourly_partials, merge_partials, rollup_columns
+from machwatch.schema import METRICS, STAT_COLUMNS, TIMEFRAMES
 from machwatch.sources.frames import decode_frames
 from machwatch.sources.requests import ingest_requests
-from machwatch.sources.store import publish_table, read_published, read_rollup, write_partials
-from machwatch.session import materialize
+from machwatch.sources.store import Publisher, read_published, read_rollup, rollup_table_name, write_partials
+from machwatch.session import discard, stage
 from machwatch.streaming.sources import run
 
 _READING = ["reading_id", "ts", "temperature", "humidity", "sound", "health"]
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition: str | None = None) -> None:
-    """Write one batch's rows under ``batch=<id>``; a replay replaces them."""
-    out = df.withColumn("batch", F.lit(batch_id).cast("long"))
-    cols = [partition, "batch"] if partition else ["batch"]
-    if partition:
-        # Contiguous ranges of the partition column per task: few files per
-        # task, and a busy date still spreads over several tasks.
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(n, partition, *[c for c in ("machine_id",) if c in df.columns])
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cols).parquet(path))
+def _write_batch(df: DataFrame, path: str, batch_id: int, order: str) -> None:
+    """Write one batch's rows under their ``date`` and ``batch=<id>``, in the
+    order of ``order``; a replay replaces them. A busy date is split over
+    several tasks."""
+    (df.withColumn("batch", F.lit(batch_id).cast("long")).hint("rebalance", "date")
+     .sortWithinPartitions("date", "batch", order)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date", "batch").parquet(path))
 
 
 # ---------------------------------------------------------------- append jobs
@@ -95,7 +94,7 @@ def stream_throttle(log: DataFrame, out: str, checkpoint: str, seconds: int = 5,
     """Continuously thin readings to the last per machine and window."""
     def batch(df: DataFrame, batch_id: int) -> None:
         winners = throttle(df, seconds=seconds).withColumn("date", F.to_date("window_start"))
-        _write_batch(winners, out, batch_id, "date")
+        _write_batch(winners, out, batch_id, "window_start")
     return run(log.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
@@ -116,7 +115,7 @@ def stream_hub_relay(frames: DataFrame, out: str, checkpoint: str, seconds: int
         d = decode_frames(df).withColumn("window_start", F.timestamp_micros(
             F.unix_micros("received_at") - F.pmod(F.unix_micros("received_at"), F.lit(seconds * 1_000_000))))
         winners = last_per_group(d, ["machine_id", "window_start"], cols, ts="received_at", tie="frame_id")
-        _write_batch(winners.withColumn("date", F.to_date("window_start")), out, batch_id, "date")
+        _write_batch(winners.withColumn("date", F.to_date("window_start")), out, batch_id, "window_start")
     return run(frames.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
@@ -135,20 +134,23 @@ def read_hub_relay(spark: SparkSession, out: str, requests_path: str | None = No
     return result
 
 
+def _with_published(fresh: DataFrame, root: str, name: str) -> DataFrame:
+    """The rows of the published table, if there is one, and ``fresh``."""
+    try:
+        return read_published(fresh.sparkSession, root, name).select(*fresh.columns).unionByName(fresh)
+    except FileNotFoundError:
+        return fresh
+
+
 def stream_latest_status(log: DataFrame, table_root: str, checkpoint: str, processing_time: str | None = None):
     """Continuously maintain each machine's current reading and bands in a
     small updatable table (one row per machine, republished per batch)."""
-    spark = log.sparkSession
-    name = "latest_status"
+    tables = Publisher(log.sparkSession, table_root)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         fresh = last_per_group(df, ["machine_id"], _READING)
-        try:
-            current = read_published(spark, table_root, name).select("machine_id", *_READING)
-            merged = last_per_group(current.unionByName(fresh), ["machine_id"], _READING)
-        except FileNotFoundError:
-            merged = fresh
-        publish_table(merged, table_root, name)
+        rows = _with_published(fresh, table_root, "latest_status")
+        tables.publish(last_per_group(rows, ["machine_id"], _READING), "latest_status")
     return run(log.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
@@ -158,63 +160,28 @@ def read_latest_status(spark: SparkSession, table_root: str) -> DataFrame:
               .select("*", *metric_bands())
 
 
-# ---------------------------------------------------------------- bounded state
-
-_TAIL_SCHEMA = "machine_id long, pos int, reading_id long, ts timestamp, temperature double, " \
-               "humidity double, sound double, health string"
-_TAIL_FIELDS = ["reading_id", "ts", "temperature", "humidity", "sound", "health"]
-# State per machine: the held readings as parallel arrays (at most n each).
-_TAIL_STATE = "reading_id array<long>, ts array<timestamp>, temperature array<double>, " \
-              "humidity array<double>, sound array<double>, health array<string>"
-
-
-def _tail_update(n: int):
-    """Merge a machine's new rows into its held tail and keep the last n by
-    (ts, reading_id); copies of a reading are held once."""
-    def update(key, batches, state):
-        frames = [b[_TAIL_FIELDS] for b in batches]
-        if state.exists:
-            held = pd.DataFrame(dict(zip(_TAIL_FIELDS, state.get)))
-            frames.append(held)
-        rows = pd.concat(frames, ignore_index=True)
-        rows["ts"] = pd.to_datetime(rows["ts"], utc=True)
-        rows = rows.drop_duplicates(subset=["reading_id"])
-        rows = rows.sort_values(["ts", "reading_id"], ascending=False).head(n).reset_index(drop=True)
-        state.update(tuple(
-            [None if pd.isna(v) else v for v in rows[c].tolist()] if c == "health" else rows[c].tolist()
-            for c in _TAIL_FIELDS))
-        out = rows.copy()
-        out.insert(0, "pos", range(1, len(out) + 1))
-        out.insert(0, "machine_id", key[0])
-        yield out[["machine_id", "pos", *_TAIL_FIELDS]]
-    return update
-
-
-def stream_live_tail(log: DataFrame, out: str, checkpoint: str, n: int = 31, processing_time: str | None = None):
-    """Continuously maintain each machine's last ``n`` readings. State per
-    machine holds at most ``n`` rows; each batch writes the new tail of the
-    machines it touched."""
-    rows = log.select("machine_id", *_READING)
-    tails = rows.groupBy("machine_id").applyInPandasWithState(
-        _tail_update(n), _TAIL_SCHEMA, _TAIL_STATE, "update", GroupStateTimeout.NoTimeout)
+def stream_live_tail(log: DataFrame, table_root: str, checkpoint: str, n: int = 31,
+                     processing_time: str | None = None):
+    """Continuously maintain each machine's last ``n`` readings, the only state.
+    A batch's rows are cut to ``n`` per machine in every task before they are
+    shuffled, so a busy machine's history never meets in one place."""
+    tables = Publisher(log.sparkSession, table_root)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        _write_batch(df, out, batch_id)
-    return run(tails.writeStream.outputMode("update").foreachBatch(batch), checkpoint, processing_time)
+        rows = _with_published(df.select("machine_id", *_READING), table_root, "live_tail")
+        tables.publish(recent_tail(rows, n=n), "live_tail")
+    return run(log.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
-def read_live_tail(spark: SparkSession, out: str) -> DataFrame:
-    """Each machine's tail as written by the last batch that touched it."""
-    t = spark.read.parquet(out)
-    last = t.groupBy("machine_id").agg(F.max("batch").alias("batch"))
-    cur = t.join(last, ["machine_id", "batch"])
-    return cur.select("machine_id", "pos", "reading_id", "ts",
-                      *[finite_or_null(F.col(m)).alias(m) for m in METRICS], "health")
+def read_live_tail(spark: SparkSession, table_root: str) -> DataFrame:
+    """Each machine's current tail, ``pos`` 1 for the latest reading."""
+    return read_published(spark, table_root, "live_tail").select(
+        "machine_id", "pos", "reading_id", "ts", *[finite_or_null(F.col(m)).alias(m) for m in METRICS], "health")
 
 
 # ---------------------------------------------------------------- partials and rollups
 
-def _land_and_rebuild(df: DataFrame, batch_id: int, root: str, keys=("machine_id",)) -> list:
+def _land_and_rebuild(df: DataFrame, batch_id: int, root: str, keys=("machine_id",)) -> list[dt.date]:
     """Land a batch, then rebuild the hourly partials of the hours it touched.
 
     The batch's rows are written under their batch id (sorted by time, so
@@ -227,10 +194,10 @@ def _land_and_rebuild(df: DataFrame, batch_id: int, root: str, keys=("machine_id
     spark = df.sparkSession
     landed = f"{root}/landed"
     rows = df.select("reading_id", *keys, "ts", *METRICS, "health").withColumn("date", F.to_date("ts"))
-    _write_batch(rows.sortWithinPartitions("ts"), landed, batch_id, "date")
+    _write_batch(rows, landed, batch_id, "ts")
     # One small row per touched date: its first and last touched hour.
-    spans = materialize(rows.groupBy("date").agg(F.min(F.date_trunc("hour", "ts")).alias("_lo"),
-                                                 F.max(F.date_trunc("hour", "ts")).alias("_hi")), "touched")
+    spans, spans_path = stage(rows.where("ts IS NOT NULL").groupBy("date").agg(
+        F.min(F.date_trunc("hour", "ts")).alias("_lo"), F.max(F.date_trunc("hour", "ts")).alias("_hi")), "touched")
     dates = [r["date"] for r in spans.select("date").collect()]
     if not dates:
         return []
@@ -252,7 +219,10 @@ def _land_and_rebuild(df: DataFrame, batch_id: int, root: str, keys=("machine_id
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         merged = fresh
-    write_partials(materialize(merged, "partials_update"), partials_path)
+    update, update_path = stage(merged, "partials_update")
+    write_partials(update, partials_path)
+    discard(spark, spans_path)
+    discard(spark, update_path)
     return dates
 
 
@@ -268,46 +238,49 @@ def stream_hourly_partials(log: DataFrame, root: str, checkpoint: str, processin
     return run(log.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
-def publish_rollups(spark: SparkSession, root: str, keys=("machine_id",), touched: DataFrame | None = None) -> None:
-    """Merge the stored partials into the four rollups and publish each as
-    a new version of its own table.
+def _period_label(date: dt.date, timeframe: str) -> str:
+    """Date of the period label that a date's readings fall under."""
+    if timeframe == "weekly":
+        date += dt.timedelta(days=6 - date.weekday())
+    elif timeframe == "monthly":
+        date = (date.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
+    elif timeframe == "yearly":
+        date = date.replace(month=12, day=31)
+    return date.isoformat()
 
-    Rollups and their gap filling are per key, so with ``touched`` (the keys
-    a batch contained) only those keys are re-merged; the other keys' rows
-    are carried over from the current version.
-    """
-    partials = read_partials_table(spark, root)
-    keys = list(keys)
-    for tf in TIMEFRAMES:
-        name = f"rollup_{tf}"
-        previous = None
-        if touched is not None:
-            try:
-                previous = read_published(spark, f"{root}/rollups", name)
-            except FileNotFoundError:
-                previous = None
-        if previous is None:
-            table = merge_partials(partials, tf, keys)
-        else:
-            fresh = merge_partials(partials.join(touched, keys, "left_semi"), tf, keys)
-            table = previous.join(touched, keys, "left_anti").unionByName(fresh)
-        publish_table(table, f"{root}/rollups", name)
+
+def _touched_periods(spark: SparkSession, root: str, timeframe: str, dates: list[dt.date]) -> tuple[DataFrame, set[str]]:
+    """Statistics of the periods that hold one of ``dates``, merged from the
+    stored partials of those periods alone, and the periods' label dates."""
+    labels = {_period_label(d, timeframe) for d in dates}
+    # Every hour of a date has the same label date, so whole dates are pruned.
+    label = F.to_date(bucket(F.col("date").cast("timestamp"), timeframe))
+    partials = spark.read.parquet(f"{root}/partials").where(label.cast("string").isin(sorted(labels))).drop("date")
+    return merge_partials(partials, timeframe, ["machine_id"], fill=False), labels
 
 
 def stream_refresh_rollups(log: DataFrame, root: str, checkpoint: str, processing_time: str | None = "10 minutes"):
     """Keep the four per-machine rollups current: every trigger lands the
-    new rows, rebuilds the touched hours' partials and republishes the
-    rollups of the machines it touched. A failure fails the query."""
+    new rows, rebuilds the touched hours' partials, and merges and publishes
+    again only the periods that hold a touched date. Stored rollups have the
+    periods with readings; ``read_rollups`` adds the empty ones. A failure fails
+    the query."""
+    tables = Publisher(log.sparkSession, f"{root}/rollups")
+
     def batch(df: DataFrame, batch_id: int) -> None:
-        if _land_and_rebuild(df, batch_id, root):
-            touched = materialize(df.select("machine_id").distinct(), "touched_machines")
-            publish_rollups(df.sparkSession, root, touched=touched)
+        if dates := _land_and_rebuild(df, batch_id, root):
+            for tf in TIMEFRAMES:
+                stats, labels = _touched_periods(df.sparkSession, root, tf, dates)
+                tables.publish(stats, rollup_table_name(tf), "bucket", labels)
     return run(log.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
 def read_rollups(spark: SparkSession, root: str) -> DataFrame:
-    parts = [read_rollup(spark, f"{root}/rollups", tf).select(F.lit(tf).alias("timeframe"), "*")
-             for tf in TIMEFRAMES]
+    """The four stored rollups, told apart by ``timeframe``, with every period
+    from each machine's first to its last."""
+    keys = ["machine_id"]
+    parts = [fill_gaps(read_rollup(spark, f"{root}/rollups", tf), tf, keys)
+             .select(F.lit(tf).alias("timeframe"), *rollup_columns(keys)) for tf in TIMEFRAMES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -316,33 +289,41 @@ def read_rollups(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_score_hourly(log: DataFrame, root: str, checkpoint: str, bundle,
                         processing_time: str | None = "10 minutes"):
-    """Every trigger: update partials, rebuild the gap-filled hourly rollup
-    and re-score only the hours whose row changed (new, changed, or newly
-    empty); unchanged hours keep their stored label."""
+    """Every trigger: update the partials, then score the hours of the touched
+    dates whose statistics changed; all others keep their stored label."""
     from machwatch.ml.forest import predict
+    columns = rollup_columns(["machine_id"])
+    tables = Publisher(log.sparkSession, root)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        if not _land_and_rebuild(df, batch_id, root):
+        dates = _land_and_rebuild(df, batch_id, root)
+        if not dates:
             return
-        hourly = merge_partials(read_partials_table(spark, root), "hourly", ["machine_id"])
+        hours, labels = _touched_periods(spark, root, "hourly", dates)
+        staged: list[str] = []
         try:
-            previous = read_published(spark, root, "scored_hourly")
+            stored = (read_published(spark, root, "scored_hourly")
+                      .where(F.to_date("bucket").cast("string").isin(sorted(labels))))
         except FileNotFoundError:
-            previous = None
-        stats = hourly.columns
-        if previous is None:
-            scored = predict(bundle, hourly)
+            scored = predict(bundle, hours)
         else:
-            prev_rows = previous.select(*stats)
-            changed = hourly.exceptAll(prev_rows)
-            kept = previous.join(changed.select("machine_id", "bucket"), ["machine_id", "bucket"], "left_anti") \
-                           .join(hourly.select("machine_id", "bucket"), ["machine_id", "bucket"], "left_semi")
-            scored = kept.select(*stats, "predicted_health").unionByName(
-                predict(bundle, changed).select(*stats, "predicted_health"))
-        publish_table(scored.select(*stats, "predicted_health"), root, "scored_hourly")
+            changed, changed_path = stage(hours.exceptAll(stored.select(*columns)), "changed_hours")
+            staged.append(changed_path)
+            kept = stored.join(changed.select("machine_id", "bucket"), ["machine_id", "bucket"], "left_anti")
+            scored = kept.unionByName(predict(bundle, changed).select(*columns, "predicted_health"))
+        tables.publish(scored.select(*columns, "predicted_health"), "scored_hourly", "bucket", labels)
+        for path in staged:
+            discard(spark, path)
     return run(log.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
-def read_scored_hourly(spark: SparkSession, root: str) -> DataFrame:
-    return read_published(spark, root, "scored_hourly")
+def read_scored_hourly(spark: SparkSession, root: str, bundle) -> DataFrame:
+    """The scored hours with the empty ones in between. Empty hours look all the
+    same to the model, so they share one label."""
+    from machwatch.ml.forest import predict
+    empty = spark.range(1).select(*[F.lit(None).cast("double").alias(c) for c in STAT_COLUMNS])
+    label = predict(bundle, empty).first()["predicted_health"]
+    filled = fill_gaps(read_published(spark, root, "scored_hourly"), "hourly", ["machine_id"])
+    return filled.select(*rollup_columns(["machine_id"]),
+                         F.coalesce("predicted_health", F.lit(label)).alias("predicted_health"))
