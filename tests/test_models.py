@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from machwatch.ml import evaluate as EV
 from machwatch.ml import forest as FO
+from machwatch.ml import split
 from machwatch.ml.split import holdout_size, split_column
 from machwatch.operators.coverage import complete_rows
 from machwatch.operators.rollup import rollup
@@ -27,6 +28,14 @@ def test_split_exact_and_partition_free(spark, n):
     assert len(test_a) == holdout_size(n) and test_a == test_b
 
 
+def test_split_is_refined_inside_a_full_bucket(spark, monkeypatch):
+    """With few rows allowed in one ordered bucket, finer histograms find the same cut."""
+    df = spark.range(500).withColumnRenamed("id", "k")
+    want = {r["k"] for r in split_column(df, ["k"]).where("split = 'test'").collect()}
+    monkeypatch.setattr(split, "_ORDERED_ROWS", 0)
+    assert {r["k"] for r in split_column(df, ["k"]).where("split = 'test'").collect()} == want
+
+
 def test_label_codes_follow_code_points(spark):
     df = spark.createDataFrame([("Warning",), ("Bad",), ("Good",), ("Critical",)], "l string")
     coded = FO.encode(df, FO.sorted_labels(df, "l"), "l", "c").collect()

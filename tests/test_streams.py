@@ -6,13 +6,17 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from machwatch.operators.live import throttle
-from machwatch.operators.rollup import hourly_partials, rollup_all
-from machwatch.plans.rollups import labelled_readings
+from machwatch.ml import forest as FO
+from machwatch.operators.coverage import complete_rows
+from machwatch.operators.live import latest_reading, recent_tail, throttle
+from machwatch.operators.rollup import hourly_partials, rollup, rollup_all
+from machwatch.plans.rollups import FLEET_HOURLY_ROLLUP_SQL, labelled_readings
 from machwatch.schema import SENSOR_LOG_SCHEMA
 from machwatch.session import new_run_dir
+from machwatch.sources.store import Publisher, read_published
 from machwatch.streaming import jobs as J
 from machwatch.streaming.sources import read_stream
+from tests.compare import assert_same, duck
 
 
 def _split_log(spark, small, folder, parts=4):
@@ -71,3 +75,57 @@ def test_streams_resume_and_equal_batch(spark, small):
             assert g[f"{m}_n"] == w[f"{m}_n"]
             if w[f"{m}_n"]:
                 assert abs(g[f"{m}_mean"] - w[f"{m}_mean"]) <= 1e-9 * max(1.0, abs(w[f"{m}_mean"]))
+
+
+def test_current_tables_resume_and_equal_batch(spark, small):
+    """The latest status and the live tail, over four batches and a restart, with
+    one superseded version at most left by each run."""
+    local = new_run_dir(spark, "test_current_tables").removeprefix("file:")
+    paths = _split_log(spark, small, f"{local}/parts")
+    source = f"{local}/landing"
+    _stage(source, paths, 2)
+    for _ in range(2):
+        J.stream_latest_status(read_stream(spark, source, SENSOR_LOG_SCHEMA, max_files=1), f"{local}/t", f"{local}/cp_l")
+        J.stream_live_tail(read_stream(spark, source, SENSOR_LOG_SCHEMA, max_files=1), f"{local}/t", f"{local}/cp_t")
+        _stage(source, paths, 4)
+    log = spark.read.parquet(f"{small}/sensor_log.parquet")
+    for got, want, columns in [
+            (J.read_latest_status(spark, f"{local}/t"), latest_reading(log), ["machine_id", "reading_id", "ts"]),
+            (J.read_live_tail(spark, f"{local}/t"), recent_tail(log), ["machine_id", "pos", "reading_id", "ts"])]:
+        got, want = got.select(columns), want.select(columns)
+        assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
+    for table in ("latest_status", "live_tail"):
+        assert len([v for v in os.listdir(f"{local}/t/{table}") if v.startswith("v-")]) <= 4
+
+
+def test_scored_hours_equal_the_rollup(spark, small):
+    """Hours scored as rows land, late ones included, have the statistics of the
+    whole log's rollup and the label that the model gives those."""
+    local = new_run_dir(spark, "test_scored_hours").removeprefix("file:")
+    hourly = rollup(labelled_readings(spark, small), "hourly")
+    bundle = FO.fit(complete_rows(hourly), "health_mode", params=FO.ForestParams(num_trees=5, max_depth=4))
+    paths = _split_log(spark, small, f"{local}/parts", parts=2)
+    source = f"{local}/landing"
+    for upto in (1, 2):
+        _stage(source, paths, upto)
+        stream = read_stream(spark, source, SENSOR_LOG_SCHEMA)
+        J.stream_score_hourly(stream, f"{local}/s", f"{local}/cp", bundle, processing_time=None)
+    scored = J.read_scored_hourly(spark, f"{local}/s", bundle)
+    assert_same(scored.drop("predicted_health"), duck(small, FLEET_HOURLY_ROLLUP_SQL), ["machine_id", "bucket"])
+    again = FO.predict(bundle, scored.drop("predicted_health"), "again").select("machine_id", "bucket", "again")
+    assert scored.join(again, ["machine_id", "bucket"]).where("NOT (predicted_health <=> again)").count() == 0
+
+
+def test_published_dates_stay_or_give_way(spark):
+    """Only replaced dates change; a version without rows still has columns."""
+    root = new_run_dir(spark, "dates")
+    tables = Publisher(spark, root)
+
+    def row(date: int, value: int):
+        return spark.range(1).selectExpr(f"timestamp'2024-03-0{date} 10:00:00' AS bucket", f"{value} AS v")
+
+    tables.publish(row(1, 1).limit(0), "t", "bucket", ["2024-03-01"])
+    assert read_published(spark, root, "t").columns == ["bucket", "v"] and read_published(spark, root, "t").count() == 0
+    for date, value in ((1, 1), (2, 2), (1, 3)):
+        tables.publish(row(date, value), "t", "bucket", [f"2024-03-0{date}"])
+    assert sorted(r["v"] for r in read_published(spark, root, "t").collect()) == [2, 3]
