@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from machwatch.llm.grouping import broadcast_if_small
-from machwatch.session import materialize
+from machwatch.session import broadcast_if_small, materialize
 
 #: Labelled documents that the classifier is fitted on, at most about.
 FIT_DOCUMENTS = 20_000
