@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from machwatch.schema import METRICS, STAT_COLUMNS
@@ -26,32 +26,66 @@ def log_health_check(log: DataFrame) -> DataFrame:
     )
 
 
+def _hour_spans(hours: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, from one row per key and ``hour`` with its reading count ``n``:
+    first and last hour, hours with data, reading count and the longest run of
+    hours without data. The window holds one row per key and hour."""
+    w = Window.partitionBy(*keys).orderBy("hour")
+    gap = ((F.unix_seconds("hour") - F.unix_seconds(F.lag("hour").over(w))) / 3600 - 1).cast("bigint")
+    return hours.withColumn("_gap", gap).groupBy(*keys).agg(
+        F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"),
+        F.count(F.lit(1)).alias("hours_with_data"), F.sum("n").alias("n_readings"),
+        F.coalesce(F.max("_gap"), F.lit(0)).cast("bigint").alias("longest_gap_hours"))
+
+
+def _machine_hours(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("machine_id", F.date_trunc("hour", "ts").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _or_zero(c: Column | str) -> Column:
+    return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0).cast("bigint"))
+
+
+def _span_hours() -> Column:
+    return ((F.unix_seconds("last_hour") - F.unix_seconds("first_hour")) / 3600 + 1).cast("bigint")
+
+
 def machine_coverage(readings: DataFrame, machines: DataFrame) -> DataFrame:
     """Per registered machine: first and last hour with readings, span in
     hours, hours with data, empty hours, longest run of empty hours and the
     reading count. Machines without readings get nulls and zeros."""
-    hours = (readings.withColumn("hour", F.date_trunc("hour", "ts"))
-             .groupBy("machine_id", "hour").agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("machine_id").orderBy("hour")
-    gaps = hours.withColumn(
-        "_gap", ((F.unix_seconds("hour") - F.unix_seconds(F.lag("hour").over(w))) / 3600 - 1).cast("bigint"))
-    per = gaps.groupBy("machine_id").agg(
-        F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"),
-        F.count(F.lit(1)).alias("hours_with_data"), F.sum("n").alias("n_readings"),
-        F.coalesce(F.max("_gap"), F.lit(0)).alias("longest_gap_hours"))
-    span = ((F.unix_seconds("last_hour") - F.unix_seconds("first_hour")) / 3600 + 1).cast("bigint")
-    joined = machines.select("machine_id", "site").join(per, "machine_id", "left")
-    zero = F.lit(0).cast("bigint")
-    return joined.select(
+    per = _hour_spans(_machine_hours(readings), ["machine_id"])
+    return machines.select("machine_id", "site").join(per, "machine_id", "left").select(
         "machine_id", "site", "first_hour", "last_hour",
-        F.coalesce(span, zero).alias("hours"),
-        F.coalesce(F.col("hours_with_data"), zero).alias("hours_with_data"),
-        F.coalesce(span - F.col("hours_with_data"), zero).alias("empty_hours"),
-        F.coalesce(F.col("longest_gap_hours"), zero).cast("bigint").alias("longest_gap_hours"),
-        F.coalesce(F.col("n_readings"), zero).alias("n_readings"),
+        _or_zero(_span_hours()).alias("hours"),
+        _or_zero("hours_with_data").alias("hours_with_data"),
+        _or_zero(_span_hours() - F.col("hours_with_data")).alias("empty_hours"),
+        _or_zero("longest_gap_hours").alias("longest_gap_hours"),
+        _or_zero("n_readings").alias("n_readings"),
     )
 
 
+def site_coverage(readings: DataFrame, machines: DataFrame) -> DataFrame:
+    """Per site (its exact text; null is a site): its machines, the span and hours
+    in which any of them has readings, the longest silence of them all together
+    and of any single one. Readings of unregistered machines do not count; a site
+    without readings has null first and last hours and zeros.
+
+    The log is reduced to one row per machine and hour before sites are joined.
+    """
+    sites = machines.select("machine_id", "site")
+    hours = _machine_hours(readings)
+    gaps = _hour_spans(hours, ["machine_id"]).select("machine_id", F.col("longest_gap_hours").alias("_gap"))
+    fleet = sites.join(gaps, "machine_id", "left").groupBy("site").agg(
+        F.count("machine_id").alias("n_machines"), _or_zero(F.max("_gap")).alias("longest_machine_gap_hours"))
+    together = hours.join(sites, "machine_id").groupBy("site", "hour").agg(F.sum("n").alias("n"))
+    spans = _hour_spans(together, ["site"]).withColumnRenamed("site", "_site")
+    return fleet.join(spans, F.col("site").eqNullSafe(F.col("_site")), "left").select(
+        "site", "n_machines", "first_hour", "last_hour", _or_zero(_span_hours()).alias("hours"),
+        _or_zero("hours_with_data").alias("hours_with_data"), _or_zero("longest_gap_hours").alias("longest_gap_hours"),
+        "longest_machine_gap_hours", _or_zero("n_readings").alias("n_readings"))
+
+
 def complete_rows(rollup: DataFrame) -> DataFrame:
     """Rows with all 12 statistics present (the training rows)."""
     cond = F.lit(True)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from machwatch.functions.numeric import round_half_away
+from machwatch.functions.numeric import finite_or_null, round_half_away
 from machwatch.functions.rules import DEFAULT_LIMITS, Limits, band, health_rule
 from machwatch.operators.export import upload_query
 from machwatch.operators.live import at_latest_time, epoch_window_start, last_per_group
@@ -15,19 +15,32 @@ from machwatch.session import broadcast_if_small
 _FRAME = ["frame_id", "received_at", "temperature", "humidity", "sound"]
 
 
-def relay(frames: DataFrame, seconds: int = 5, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def relayed_frames(frames: DataFrame, seconds: int = 5, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Per machine and epoch-aligned window of ``received_at``, the last
-    decoded frame (ties to the larger frame_id), its threshold label on the
-    unrounded values, and its upload query string."""
+    decoded frame (ties to the larger frame_id) with its threshold label on the
+    unrounded values."""
     w = frames.withColumn("window_start", epoch_window_start("received_at", seconds))
     last = last_per_group(w, ["machine_id", "window_start"], _FRAME, ts="received_at", tie="frame_id")
-    labelled = last.withColumn("health", health_rule(limits=limits))
-    return labelled.select(
+    return last.withColumn("health", health_rule(limits=limits))
+
+
+def relay(frames: DataFrame, seconds: int = 5, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The relayed frames, each with its upload query string."""
+    return relayed_frames(frames, seconds, limits).select(
         "machine_id", "window_start", "frame_id", "temperature", "humidity", "sound", "health",
         upload_query(F.col("temperature"), F.col("humidity"), F.col("sound").cast("string"),
                      F.col("health")).alias("query"))
 
 
+def uploaded_readings(frames: DataFrame, seconds: int = 5) -> DataFrame:
+    """The relayed frames as the log receives them: two decimals, infinities
+    missing, at the time when the hub received the frame."""
+    metrics = [finite_or_null(round_half_away(F.col(m), 2)).alias(m) for m in ("temperature", "humidity")]
+    return relayed_frames(frames, seconds).select(
+        F.col("frame_id").alias("reading_id"), "machine_id", F.col("received_at").alias("ts"), *metrics,
+        F.col("sound").cast("double").alias("sound"), "health")
+
+
 def snapshot(frames: DataFrame, digits: int = 1) -> DataFrame:
     """Each machine's latest decoded frame, rounded for display."""
     latest = at_latest_time(frames, ["machine_id"], ts="received_at")

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from machwatch.functions.numeric import finite_or_null
 from machwatch.operators import labels as L
+from machwatch.operators.alerts import status_changes
 from machwatch.operators import live as V
 from machwatch.plans.oracle_sql import (LOG_CTE, RAW_LOG_CTE, band_sql, breach_count_sql,
                                         rule_label_sql)
 from machwatch.schema import METRICS
 from machwatch.sources.log import dedupe_log as _dedupe
 from machwatch.sources.log import scan_log
+from machwatch.sources.tables import read_table
 
 _VIEW = ["reading_id", "machine_id", "ts", "temperature", "humidity", "sound", "health"]
 _OUT = ["reading_id", "ts", "temperature", "humidity", "sound", "health"]
@@ -79,6 +81,15 @@ def label_audit(spark: SparkSession, root: str) -> DataFrame:
     return L.label_audit(r)
 
 
+def status_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a machine's logged health label, with the run of readings
+    that it ends and the machine's name and site. Null and blank labels carry no
+    status."""
+    log = scan_log(spark, root, ["reading_id", "machine_id", "ts", "health"]).where("health <> ''")
+    machines = read_table(spark, root, "machines").select("machine_id", "name", "site")
+    return status_changes(_dedupe(log)).join(machines, "machine_id", "left")
+
+
 def dedupe_log(spark: SparkSession, root: str) -> DataFrame:
     """The log with one row per reading_id."""
     return _dedupe(scan_log(spark, root, ["reading_id", "machine_id", "ts", "logged_at", *METRICS, "health"]))
@@ -105,6 +116,15 @@ ticks AS (SELECT unnest(generate_series(TIMESTAMPTZ '{HOLD_START}+00', TIMESTAMP
 SELECT h.machine_id, t.tick, h.reading_id, h.ts, h.temperature, h.humidity, h.sound, h.health
 FROM ticks t JOIN held h ON h.ts <= t.tick AND (h.nxt IS NULL OR h.nxt > t.tick)"""
 
+STATUS_ALERTS_SQL = f"""WITH {RAW_LOG_CTE},
+m AS (SELECT *, lag(health) OVER w AS before, row_number() OVER w AS pos FROM raw WHERE health <> ''
+      WINDOW w AS (PARTITION BY machine_id ORDER BY ts, reading_id)),
+runs AS (SELECT *, lag(health) OVER w AS previous_health, lag(ts) OVER w AS previous_since,
+                pos - lag(pos) OVER w AS previous_readings
+         FROM m WHERE pos = 1 OR health <> before WINDOW w AS (PARTITION BY machine_id ORDER BY pos))
+SELECT machine_id, reading_id, ts, health, previous_health, previous_since, previous_readings, name, site
+FROM runs LEFT JOIN machines USING (machine_id) WHERE previous_health IS NOT NULL"""
+
 METRIC_BANDS_SQL = f"""WITH {RAW_LOG_CTE}
 SELECT reading_id, {band_sql('temperature', 40)} AS temperature_band,
        {band_sql('humidity', 60)} AS humidity_band, {band_sql('sound', 20)} AS sound_band

@@ -5,30 +5,36 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from machwatch.functions.calendar import normalize_timeframe
+from machwatch.functions.calendar import bucket, normalize_timeframe
 from machwatch.functions.numeric import is_finite
 from machwatch.functions.rules import health_rule
 from machwatch.ml import evaluate as EV
 from machwatch.ml import forest as FO
 from machwatch.ml.split import holdout_size, split_column
 from machwatch.operators.coverage import complete_rows
+from machwatch.operators.hub import uploaded_readings
 from machwatch.operators.rollup import rollup, rollup_all
 from machwatch.plans.ingest import history_rows_for_rollup, store_history_rollups
 from machwatch.plans.rollups import FLEET_HOURLY_ROLLUP_SQL, ROLLUP_WEEKLY_SQL, labelled_readings
 from machwatch.schema import METRICS, STAT_COLUMNS, TIMEFRAMES
 from machwatch.session import materialize, new_run_dir
 from machwatch.sources import sheets as SH
+from machwatch.sources.frames import decode_frames
 from machwatch.sources.log import dedupe_log, labelled, null_non_finite, scan_log
+from machwatch.sources.requests import append_log
 from machwatch.sources.store import read_pointer, read_rollup, set_pointer, write_rollup, write_text_file
 from machwatch.sources.tables import read_table
 
 KEYS = ["machine_id", "bucket"]
 # Timeframe served by the stored-rollup prediction job (the dashboard's default view).
 PREDICTED_TIMEFRAME = "monthly"
+UPLOADED_SCHEMA = ("reading_id bigint, machine_id bigint, ts timestamp, temperature double, humidity double, "
+                   "sound double, health string")
 OUTCOME_SCHEMA = "timeframe string, status string, n_rows bigint, n_classes bigint, n_test bigint, accuracy double"
 
 
@@ -130,8 +136,58 @@ def score_rollup(spark: SparkSession, root: str, score_empty: bool = True) -> Da
     return score(bundle, fleet_hourly(spark, root), score_empty)
 
 
-def score(bundle: FO.Bundle, rollup_df: DataFrame, score_empty: bool = True) -> DataFrame:
+def fit_complete_rows(rollup_df: DataFrame, path: str) -> FO.Bundle | None:
+    """A forest fitted on all complete rows of a rollup, stored under ``path``;
+    None if there are no complete rows."""
+    rows = materialize(complete_rows(rollup_df), "complete_rows")
+    if rows.isEmpty():
+        return None
+    FO.save(FO.fit(rows, "health_mode", FO.ROLLUP_FEATURES), path)
+    return FO.load(path)
+
+
+def frames_to_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """From sensor frames to predicted health: the hub's uploads are appended to a
+    reading log, rolled up by machine and hour, and every hour is labelled by a
+    forest trained on the complete hours. Without any, the label is null."""
+    run = new_run_dir(spark, "frames_to_prediction")
+    append_log(uploaded_readings(decode_frames(read_table(spark, root, "sensor_frames"))), f"{run}/log")
+    log = spark.read.schema(UPLOADED_SCHEMA).parquet(f"{run}/log")
+    hourly = materialize(rollup(log, "hourly", keys=("machine_id",)), "hourly_uploads")
+    return score(fit_complete_rows(hourly, f"{run}/models/hourly"), hourly)
+
+
+def retrain_backtest(spark: SparkSession, root: str, params: FO.ForestParams = FO.ForestParams()) -> DataFrame:
+    """How monthly retraining would have done: for every month with complete hours
+    after the first such month, a forest fitted on all earlier ones predicts its
+    hours. ``accuracy`` stands beside ``baseline``, the share that the most
+    frequent earlier label gets right."""
+    rows = materialize(training_rows(spark, root).withColumn("month", bucket("bucket", "monthly")), "backtest_rows")
+    # One small row per month and label.
+    counts = rows.groupBy("month", "health_mode").count().collect()
+    by_month: dict[_dt.datetime, Counter] = {}
+    for r in counts:
+        by_month.setdefault(r["month"], Counter())[r["health_mode"]] = r["count"]
+    seen, results = Counter(), []
+    for month, labels in sorted(by_month.items()):
+        if seen:
+            before, own = (rows.where(F.col("month") < F.lit(month)), rows.where(F.col("month") == F.lit(month)))
+            bundle = FO.fit(before, "health_mode", FO.ROLLUP_FEATURES, sorted(seen), params)
+            usual = min(seen, key=lambda label: (-seen[label], label))
+            n = labels.total()
+            unseen = sum(c for label, c in labels.items() if label not in seen)
+            accuracy = FO.accuracy(FO.predict(bundle, own, "predicted"), "health_mode")
+            results.append((month, seen.total(), n, unseen, accuracy, labels[usual] / n))
+        seen = seen + labels
+    return spark.createDataFrame(results, "month timestamp, n_train bigint, n_test bigint, n_unseen bigint, "
+                                          "accuracy double, baseline double")
+
+
+def score(bundle: FO.Bundle | None, rollup_df: DataFrame, score_empty: bool = True) -> DataFrame:
+    """Label every period of a rollup; without a model the labels are null."""
     cols = [c for c in rollup_df.columns]
+    if bundle is None:
+        return rollup_df.withColumn("predicted_health", F.lit(None).cast("string"))
     scored = FO.predict(bundle, rollup_df)
     if not score_empty:
         scored = scored.withColumn("predicted_health",
@@ -255,22 +311,37 @@ def _reading_rows(spark: SparkSession, root: str) -> DataFrame:
     return r.where(ok)
 
 
-def _fit_reading_model(spark: SparkSession, root: str, store: str) -> DataFrame:
+def _fit_reading_model(spark: SparkSession, root: str, store: str) -> tuple[DataFrame, FO.Bundle | None]:
+    """The usable readings with their split, and the forest fitted on the train
+    part and stored; None if there are no usable readings."""
     rows = materialize(_reading_rows(spark, root), "reading_rows")
     split = materialize(split_column(rows, ["reading_id"]), "reading_split")
-    bundle = FO.fit(split.where(F.col("split") == "train"), "health", FO.READING_FEATURES)
-    FO.save(bundle, f"{store}/reading")
-    return split
+    train = split.where(F.col("split") == "train")
+    if train.isEmpty():
+        return split, None
+    FO.save(FO.fit(train, "health", FO.READING_FEATURES), f"{store}/reading")
+    return split, FO.load(f"{store}/reading")
+
+
+def _label_readings(bundle: FO.Bundle | None, readings: DataFrame, out_col: str) -> DataFrame:
+    return readings.withColumn(out_col, F.lit(None).cast("string")) if bundle is None \
+        else FO.predict(bundle, readings, out_col)
 
 
 def train_reading_model(spark: SparkSession, root: str) -> DataFrame:
     """A forest labelling single readings from their three raw metrics,
     stored; returns its predictions for the held-out readings."""
     store = new_run_dir(spark, "train_reading_model")
-    split = _fit_reading_model(spark, root, store)
-    bundle = FO.load(f"{store}/reading")
+    split, bundle = _fit_reading_model(spark, root, store)
     test = split.where(F.col("split") == "test")
-    return FO.predict(bundle, test, "predicted").select("reading_id", F.col("health").alias("actual"), "predicted")
+    return _label_readings(bundle, test, "predicted").select("reading_id", F.col("health").alias("actual"), "predicted")
+
+
+def reading_model_report(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall and F1 per label of the single-reading forest on its
+    held-out readings; no rows if none are held out."""
+    held_out = materialize(train_reading_model(spark, root), "reading_holdout")
+    return EV.class_report(EV.confusion_matrix(held_out)).where(F.col("support").isNotNull())
 
 
 def final_status(spark: SparkSession, root: str, source: str = "model") -> DataFrame:
@@ -279,11 +350,10 @@ def final_status(spark: SparkSession, root: str, source: str = "model") -> DataF
     if source not in ("model", "rule"):
         raise ValueError("source must be 'model' or 'rule'")
     store = new_run_dir(spark, "final_status")
-    _fit_reading_model(spark, root, store)
-    bundle = FO.load(f"{store}/reading")
+    _, bundle = _fit_reading_model(spark, root, store)
     r = dedupe_log(scan_log(spark, root, ["reading_id", *METRICS]))
     finite = is_finite("temperature") & is_finite("humidity") & is_finite("sound")
-    scored = FO.predict(bundle, r, "_model")
+    scored = _label_readings(bundle, r, "_model")
     out = scored.select("reading_id", health_rule().alias("rule_health"),
                         F.when(finite, F.col("_model")).alias("model_health"))
     final = F.coalesce("model_health", "rule_health") if source == "model" else F.col("rule_health")

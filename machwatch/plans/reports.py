@@ -3,19 +3,21 @@ files and JSON answers."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from machwatch.functions.calendar import normalize_timeframe
+from machwatch.functions.calendar import label_format, normalize_timeframe
 from machwatch.operators import coverage as C
 from machwatch.operators import export as E
 from machwatch.operators.rollup import rollup, rollup_all as _rollup_all
 from machwatch.plans.oracle_sql import LOG_CTE, RAW_LOG_CTE, READINGS_CTE
-from machwatch.plans.rollups import ROLLUP_ALL_SQL, ROLLUP_HOURLY_SQL, labelled_readings
-from machwatch.schema import METRICS, TIMEFRAMES
-from machwatch.session import new_run_dir
+from machwatch.plans.rollups import FLEET_ROLLUPS_SQL, ROLLUP_ALL_SQL, ROLLUP_HOURLY_SQL, labelled_readings
+from machwatch.schema import METRICS, STAT_COLUMNS, TIMEFRAMES
+from machwatch.session import materialize, new_run_dir, work_root
 from machwatch.sources.log import dedupe_log, null_non_finite, scan_log
-from machwatch.sources.store import read_rollup, write_rollup
+from machwatch.sources.store import part_files, path_exists, put_file, read_rollup, write_rollup
 from machwatch.sources.tables import read_table
 
 # Timeframe answered by the stored-rollup JSON job (the dashboard's default view).
@@ -33,6 +35,12 @@ def machine_coverage(spark: SparkSession, root: str) -> DataFrame:
     return C.machine_coverage(labelled_readings(spark, root), machines)
 
 
+def site_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per site: span with data and the longest silences, of all machines
+    together and of a single one."""
+    return C.site_coverage(labelled_readings(spark, root), read_table(spark, root, "machines"))
+
+
 def class_count(spark: SparkSession, root: str) -> DataFrame:
     """Per timeframe of the fleet rollups: labels present and complete rows."""
     return C.class_count(_rollup_all(labelled_readings(spark, root), keys=("machine_id",)))
@@ -67,25 +75,55 @@ def ordered_log_export(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{path}/log")
 
 
-def export_rollup_csv(spark: SparkSession, root: str) -> DataFrame:
+def _csv_folder(spark: SparkSession) -> str:
+    """Where the dashboard and the trainer find the rollup CSV files."""
+    return f"{work_root(spark)}/machwatch/rollup_csv"
+
+
+def export_rollup_csv(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The fleet rollups as CSV files with the dashboard's headers, one per
-    timeframe in a folder of this run; returns the hourly file's lines."""
+    timeframe in ``folder``; returns the hourly file's lines."""
     readings = labelled_readings(spark, root)
-    path = new_run_dir(spark, "export_rollup_csv")
-    stored = {tf: write_rollup_csv(rollup(readings, tf, keys=()), tf, f"{path}/{tf}") for tf in TIMEFRAMES}
-    return stored["hourly"]
-
-
-def write_rollup_csv(table: DataFrame, timeframe: str, path: str) -> DataFrame:
-    """Write a fleet rollup as one CSV file, header first, under ``path``/csv,
-    replacing the one there; returns its numbered lines. The file has one row
-    per period, so one task can sort and write it."""
-    E.rollup_csv_lines(table, timeframe).write.mode("overwrite").parquet(f"{path}/lines")
-    lines = table.sparkSession.read.parquet(f"{path}/lines")
-    lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(f"{path}/csv")
+    folder = folder or _csv_folder(spark)
+    return {tf: write_rollup_csv(rollup(readings, tf, keys=()), tf, folder) for tf in TIMEFRAMES}["hourly"]
+
+
+def rollup_csv_files(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Rebuild the fleet's four rollups from one read of the log, replace their
+    CSV files in ``folder`` and return what the files hold."""
+    folder = folder or _csv_folder(spark)
+    tables = materialize(_rollup_all(labelled_readings(spark, root), keys=()), "fleet-rollups")
+    for tf in TIMEFRAMES:
+        write_rollup_csv(tables.where(F.col("timeframe") == tf), tf, folder)
+    parts = [read_rollup_csv(spark, folder, tf).select(F.lit(tf).alias("timeframe"), "*") for tf in TIMEFRAMES]
+    # A copy, since the next run may replace the files before the rows are used.
+    return materialize(reduce(DataFrame.unionByName, parts), "rollup-csv-rows")
+
+
+def write_rollup_csv(table: DataFrame, timeframe: str, folder: str) -> DataFrame:
+    """Write a fleet rollup as ``folder``/<timeframe>.csv, header first, in place
+    of the file there; returns its numbered lines. The file has one row per
+    period, so one task can sort and write it."""
+    spark = table.sparkSession
+    lines = materialize(E.rollup_csv_lines(table, timeframe), f"csv-{timeframe}")
+    written = f"{new_run_dir(spark, 'rollup_csv_write')}/{timeframe}"
+    lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.text(written)
+    put_file(spark, part_files(spark, written)[0], f"{folder}/{timeframe}.csv")
     return lines
 
 
+def read_rollup_csv(spark: SparkSession, folder: str, timeframe: str) -> DataFrame:
+    """The rollup that ``write_rollup_csv`` stored; a missing file is a
+    ``FileNotFoundError``. Empty fields are null."""
+    tf = normalize_timeframe(timeframe)
+    path = f"{folder}/{tf}.csv"
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no {tf} rollup file at {path}")
+    schema = ", ".join(["stamp string", *[f"{c} double" for c in STAT_COLUMNS], "health_mode string"])
+    rows = spark.read.csv(path, schema, header=True, multiLine=True, lineSep="\n", escape='"', maxCharsPerColumn=-1)
+    return rows.select(F.to_timestamp("stamp", label_format(tf)).alias("bucket"), *STAT_COLUMNS, "health_mode")
+
+
 def serve_rollup_json(spark: SparkSession, root: str, timeframe: str = SERVED_TIMEFRAME) -> DataFrame:
     """Answer a stored-rollup request as JSON records."""
     tf = normalize_timeframe(timeframe)
@@ -113,6 +151,22 @@ SELECT m.machine_id, m.site, timezone('UTC', p.first_hour) AS first_hour, timezo
        CAST(coalesce(p.n_readings, 0) AS BIGINT) AS n_readings
 FROM machines m LEFT JOIN per p USING (machine_id)"""
 
+SITE_COVERAGE_SQL = f"""WITH {READINGS_CTE},
+h AS (SELECT site, machine_id, date_trunc('hour', ts) AS hour, count(*) AS n
+      FROM readings JOIN machines USING (machine_id) WHERE health IS NOT NULL GROUP BY ALL),
+one AS (SELECT site, epoch(hour - lag(hour) OVER (PARTITION BY machine_id ORDER BY hour)) / 3600 - 1 AS gap FROM h),
+s AS (SELECT site, hour, sum(n) AS n FROM h GROUP BY ALL),
+g AS (SELECT *, epoch(hour - lag(hour) OVER (PARTITION BY site ORDER BY hour)) / 3600 - 1 AS gap FROM s),
+per AS (SELECT site, min(hour) AS lo, max(hour) AS hi, count(*) AS k, sum(n) AS n, max(gap) AS gap FROM g GROUP BY ALL),
+longest AS (SELECT site, max(gap) AS gap FROM one GROUP BY ALL),
+fleet AS (SELECT site, count(*) AS n_machines FROM machines GROUP BY ALL)
+SELECT f.site, n_machines, timezone('UTC', lo) AS first_hour, timezone('UTC', hi) AS last_hour,
+       coalesce(CAST(epoch(hi - lo) / 3600 + 1 AS BIGINT), 0) AS hours, coalesce(k, 0) AS hours_with_data,
+       CAST(coalesce(p.gap, 0) AS BIGINT) AS longest_gap_hours,
+       CAST(coalesce(l.gap, 0) AS BIGINT) AS longest_machine_gap_hours, CAST(coalesce(n, 0) AS BIGINT) AS n_readings
+FROM fleet f LEFT JOIN per p ON f.site IS NOT DISTINCT FROM p.site
+LEFT JOIN longest l ON f.site IS NOT DISTINCT FROM l.site"""
+
 CLASS_COUNT_SQL = f"""WITH a AS ({ROLLUP_ALL_SQL})
 SELECT timeframe, count(*) AS n_rows,
        count(*) FILTER (WHERE temperature_mean IS NOT NULL AND temperature_max IS NOT NULL AND temperature_min IS NOT NULL
@@ -123,6 +177,10 @@ SELECT timeframe, count(*) AS n_rows,
        CASE WHEN count(DISTINCT health_mode) = 1 THEN min(health_mode) END AS only_label
 FROM a GROUP BY timeframe"""
 
+# A blank label is an empty CSV field, which reads back as null.
+ROLLUP_CSV_FILES_SQL = f"""SELECT * EXCLUDE (health_mode, n_readings), nullif(health_mode, '') AS health_mode
+FROM ({FLEET_ROLLUPS_SQL})"""
+
 MEAN_SERIES_SQL = f"""WITH h AS ({ROLLUP_HOURLY_SQL})
 SELECT bucket, 'temperature' AS metric, temperature_mean AS value FROM h
 UNION ALL SELECT bucket, 'humidity', humidity_mean FROM h

@@ -90,9 +90,9 @@ FLEET_HOURLY_ROLLUP_SQL = rollup_sql(READINGS_CTE, "readings", "hourly", ["machi
 ROLLUP_WEEKLY_SQL = rollup_sql(READINGS_CTE, "readings", "weekly", ["machine_id"])
 ROLLUP_MONTHLY_SQL = rollup_sql(READINGS_CTE, "readings", "monthly", ["machine_id"])
 ROLLUP_YEARLY_SQL = rollup_sql(READINGS_CTE, "readings", "yearly", ["machine_id"])
-ROLLUP_ALL_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{tf}' AS timeframe, * FROM ({rollup_sql(READINGS_CTE, 'readings', tf, ['machine_id'])})"
-    for tf in ("hourly", "weekly", "monthly", "yearly"))
+ROLLUP_ALL_SQL, FLEET_ROLLUPS_SQL = ("\nUNION ALL\n".join(
+    f"SELECT '{tf}' AS timeframe, * FROM ({rollup_sql(READINGS_CTE, 'readings', tf, keys)})"
+    for tf in ("hourly", "weekly", "monthly", "yearly")) for keys in (["machine_id"], []))
 SITE_HOURLY_ROLLUP_SQL = rollup_sql(
     READINGS_CTE + ",\nsited AS (SELECT r.*, m.site FROM readings r LEFT JOIN machines m USING (machine_id))",
     "sited", "hourly", ["site"],

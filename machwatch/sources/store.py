@@ -3,6 +3,7 @@ versions so that readers never see a half-written table."""
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Collection
 
@@ -89,6 +90,25 @@ def _pointer_names(fs, folder) -> list[str]:
     return [n for s in fs.listStatus(folder) if (n := s.getPath().getName()).isdigit()]
 
 
+def put_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished file to ``target``. The file there before, if any, is kept
+    beside it under the time at which it was replaced."""
+    fs, p, jvm = _fs(spark, target)
+    fs.mkdirs(p.getParent())
+    if fs.exists(p):
+        replaced = f"{target}.replaced-{time.time_ns()}"
+        if not fs.rename(p, jvm.org.apache.hadoop.fs.Path(replaced)):
+            raise OSError(f"could not move {target} aside")
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(source), p):
+        raise OSError(f"could not write {target}")
+
+
+def part_files(spark: SparkSession, folder: str) -> list[str]:
+    """The data files that Spark wrote to ``folder``, in the order of their parts."""
+    fs, p, _ = _fs(spark, folder)
+    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-"))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p))

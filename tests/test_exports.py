@@ -4,10 +4,14 @@ import csv
 import io
 import json
 import math
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from machwatch.plans import ingest, reports, rollups
+from machwatch.schema import STAT_COLUMNS
+from machwatch.session import new_run_dir
 from tests.compare import assert_same, duck
 
 
@@ -71,3 +75,22 @@ def test_hourly_partials_against_readings(spark, small):
             assert math.isclose(r["temperature_m2"], w.t2, rel_tol=1e-6, abs_tol=1e-6)
         else:
             assert r["temperature_mean"] is None and r["temperature_m2"] is None
+
+
+def test_rollup_csv_files_are_replaced_and_read_back(spark):
+    """Labels with quotes, commas, spaces and line breaks survive (made up for the
+    test); a second run replaces the file and keeps the one before."""
+    folder = new_run_dir(spark, "test_csv").removeprefix("file:")
+    with pytest.raises(FileNotFoundError):
+        reports.read_rollup_csv(spark, folder, "hourly")
+    labels = [' Bad, "very"', "two\nlines", "carriage\rreturn", "", "Unknown", "back\\slash"]
+    rows = spark.createDataFrame(list(enumerate(labels)), "n int, health_mode string").selectExpr(
+        "timestamp'2024-05-01 00:00:00' + make_interval(0, 0, 0, 0, n) AS bucket", *[f"if(n = 1, NULL, n / 3D) AS {c}" for c in STAT_COLUMNS], "health_mode")
+    for table in (rows.where("health_mode = 'Unknown'"), rows):
+        reports.write_rollup_csv(table, "hourly", folder)
+    got = sorted(reports.read_rollup_csv(spark, folder, "HOURLY").collect())
+    want = sorted(rows.withColumn("health_mode", F.nullif("health_mode", F.lit(""))).collect())
+    assert got == want
+    assert sum(n.startswith("hourly.csv.replaced-") for n in os.listdir(folder)) == 1
+    reports.write_rollup_csv(rows.limit(0), "weekly", folder)
+    assert reports.read_rollup_csv(spark, folder, "weekly").count() == 0

@@ -5,6 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from machwatch.operators.alerts import status_changes
 from machwatch.operators.export import json_records, sequence_in_order
 from machwatch.operators.live import recent_tail, sample_and_hold, throttle
 from machwatch.operators.rollup import hourly_partials, merge_partials, rollup
@@ -142,3 +143,13 @@ def test_report_table_and_failed_reads(spark):
     assert report_table(df.withColumnRenamed("temperature", "temperature_mean")).columns[:1] == \
         ["Temperature mean, °C"]
     assert "Condition" in report_table(df).columns and "sound" in report_table(df).columns
+
+
+def test_status_changes_across_hours(spark):
+    """A run that spans hours, silent ones included, is one run; ties in time go by id."""
+    at = ["10:00", "10:30", "11:10", "14:00", "14:00", "14:20", "16:00"]
+    log = spark.createDataFrame([(1, i, f"2024-01-01 {t}:00", h) for i, (t, h) in enumerate(zip(at, "GBBBGGB"))]
+                                + [(2, 9, "2024-01-01 10:00:00", "B")], "machine_id long, reading_id long, t string, health string")
+    got = status_changes(log.withColumn("ts", F.to_timestamp("t"))).orderBy("reading_id").collect()
+    assert [(r["reading_id"], r["health"], r["previous_health"], f"{r['previous_since']:%H:%M}", r["previous_readings"])
+            for r in got] == [(1, "B", "G", "10:00", 1), (4, "G", "B", "10:30", 3), (6, "B", "G", "14:00", 2)]
