@@ -101,6 +101,11 @@ def predict(bundle: Bundle, df: DataFrame, out_col: str = "predicted_health") ->
     return scored.drop(*drop).withColumnRenamed("_predicted_label", out_col)
 
 
+def with_label(bundle: Bundle | None, df: DataFrame, out_col: str = "predicted_health") -> DataFrame:
+    """As ``predict``; without a model the label is null."""
+    return df.withColumn(out_col, F.lit(None).cast("string")) if bundle is None else predict(bundle, df, out_col)
+
+
 def save(bundle: Bundle, path: str) -> str:
     """Store the fitted pipeline and its label coding under ``path``."""
     bundle.model.write().overwrite().save(f"{path}/forest")

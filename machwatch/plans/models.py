@@ -186,9 +186,7 @@ def retrain_backtest(spark: SparkSession, root: str, params: FO.ForestParams = F
 def score(bundle: FO.Bundle | None, rollup_df: DataFrame, score_empty: bool = True) -> DataFrame:
     """Label every period of a rollup; without a model the labels are null."""
     cols = [c for c in rollup_df.columns]
-    if bundle is None:
-        return rollup_df.withColumn("predicted_health", F.lit(None).cast("string"))
-    scored = FO.predict(bundle, rollup_df)
+    scored = FO.with_label(bundle, rollup_df)
     if not score_empty:
         scored = scored.withColumn("predicted_health",
                                    F.when(F.col("n_readings") > 0, F.col("predicted_health")))
@@ -323,18 +321,13 @@ def _fit_reading_model(spark: SparkSession, root: str, store: str) -> tuple[Data
     return split, FO.load(f"{store}/reading")
 
 
-def _label_readings(bundle: FO.Bundle | None, readings: DataFrame, out_col: str) -> DataFrame:
-    return readings.withColumn(out_col, F.lit(None).cast("string")) if bundle is None \
-        else FO.predict(bundle, readings, out_col)
-
-
 def train_reading_model(spark: SparkSession, root: str) -> DataFrame:
     """A forest labelling single readings from their three raw metrics,
     stored; returns its predictions for the held-out readings."""
     store = new_run_dir(spark, "train_reading_model")
     split, bundle = _fit_reading_model(spark, root, store)
     test = split.where(F.col("split") == "test")
-    return _label_readings(bundle, test, "predicted").select("reading_id", F.col("health").alias("actual"), "predicted")
+    return FO.with_label(bundle, test, "predicted").select("reading_id", F.col("health").alias("actual"), "predicted")
 
 
 def reading_model_report(spark: SparkSession, root: str) -> DataFrame:
@@ -353,7 +346,7 @@ def final_status(spark: SparkSession, root: str, source: str = "model") -> DataF
     _, bundle = _fit_reading_model(spark, root, store)
     r = dedupe_log(scan_log(spark, root, ["reading_id", *METRICS]))
     finite = is_finite("temperature") & is_finite("humidity") & is_finite("sound")
-    scored = _label_readings(bundle, r, "_model")
+    scored = FO.with_label(bundle, r, "_model")
     out = scored.select("reading_id", health_rule().alias("rule_health"),
                         F.when(finite, F.col("_model")).alias("model_health"))
     final = F.coalesce("model_health", "rule_health") if source == "model" else F.col("rule_health")

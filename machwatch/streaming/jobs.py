@@ -23,6 +23,7 @@ Patterns used:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from machwatch.functions.calendar import bucket
 from machwatch.functions.numeric import finite_or_null, round_half_away
 from machwatch.functions.rules import health_rule, metric_bands
+from machwatch.ml.forest import Bundle, with_label
 from machwatch.operators.export import upload_query
 from machwatch.operators.hub import relay
 from machwatch.operators.live import last_per_group, recent_tail, throttle
@@ -287,43 +289,46 @@ def read_rollups(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def stream_score_hourly(log: DataFrame, root: str, checkpoint: str, bundle,
-                        processing_time: str | None = "10 minutes"):
-    """Every trigger: update the partials, then score the hours of the touched
-    dates whose statistics changed; all others keep their stored label."""
-    from machwatch.ml.forest import predict
-    columns = rollup_columns(["machine_id"])
+def stream_scored_rollups(log: DataFrame, root: str, checkpoint: str, bundles: Mapping[str, Bundle | None],
+                          processing_time: str | None = "10 minutes"):
+    """Keep the per-machine rollups of the timeframes in ``bundles`` current and
+    labelled by their forest. Every trigger updates the partials, then scores the
+    touched periods whose statistics changed; all others keep their stored label.
+    Each timeframe is a published table of its own. A timeframe without a forest
+    has null labels. A failure fails the query."""
     tables = Publisher(log.sparkSession, root)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        dates = _land_and_rebuild(df, batch_id, root)
-        if not dates:
-            return
-        hours, labels = _touched_periods(spark, root, "hourly", dates)
-        staged: list[str] = []
-        try:
-            stored = (read_published(spark, root, "scored_hourly")
-                      .where(F.to_date("bucket").cast("string").isin(sorted(labels))))
-        except FileNotFoundError:
-            scored = predict(bundle, hours)
-        else:
-            changed, changed_path = stage(hours.exceptAll(stored.select(*columns)), "changed_hours")
-            staged.append(changed_path)
-            kept = stored.join(changed.select("machine_id", "bucket"), ["machine_id", "bucket"], "left_anti")
-            scored = kept.unionByName(predict(bundle, changed).select(*columns, "predicted_health"))
-        tables.publish(scored.select(*columns, "predicted_health"), "scored_hourly", "bucket", labels)
-        for path in staged:
-            discard(spark, path)
+        if dates := _land_and_rebuild(df, batch_id, root):
+            for timeframe, bundle in bundles.items():
+                _publish_scored(tables, timeframe, bundle, dates)
     return run(log.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
-def read_scored_hourly(spark: SparkSession, root: str, bundle) -> DataFrame:
-    """The scored hours with the empty ones in between. Empty hours look all the
-    same to the model, so they share one label."""
-    from machwatch.ml.forest import predict
+def _publish_scored(tables: Publisher, timeframe: str, bundle: Bundle | None, dates: list[dt.date]) -> None:
+    spark, root, name = tables.spark, tables.root, f"scored_{timeframe}"
+    columns = rollup_columns(["machine_id"])
+    periods, labels = _touched_periods(spark, root, timeframe, dates)
+    staged: list[str] = []
+    try:
+        stored = read_published(spark, root, name).where(F.to_date("bucket").cast("string").isin(sorted(labels)))
+    except FileNotFoundError:
+        scored = with_label(bundle, periods)
+    else:
+        changed, changed_path = stage(periods.exceptAll(stored.select(*columns)), f"changed_{timeframe}")
+        staged.append(changed_path)
+        kept = stored.join(changed.select("machine_id", "bucket"), ["machine_id", "bucket"], "left_anti")
+        scored = kept.unionByName(with_label(bundle, changed).select(*columns, "predicted_health"))
+    tables.publish(scored.select(*columns, "predicted_health"), name, "bucket", labels)
+    for path in staged:
+        discard(spark, path)
+
+
+def read_scored(spark: SparkSession, root: str, timeframe: str, bundle: Bundle | None) -> DataFrame:
+    """A scored rollup with the empty periods in between. Those look all the same
+    to the model, so they share one label."""
     empty = spark.range(1).select(*[F.lit(None).cast("double").alias(c) for c in STAT_COLUMNS])
-    label = predict(bundle, empty).first()["predicted_health"]
-    filled = fill_gaps(read_published(spark, root, "scored_hourly"), "hourly", ["machine_id"])
+    label = with_label(bundle, empty).first()["predicted_health"]
+    filled = fill_gaps(read_published(spark, root, f"scored_{timeframe}"), timeframe, ["machine_id"])
     return filled.select(*rollup_columns(["machine_id"]),
-                         F.coalesce("predicted_health", F.lit(label)).alias("predicted_health"))
+                         F.coalesce("predicted_health", F.lit(label).cast("string")).alias("predicted_health"))

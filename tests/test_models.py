@@ -102,3 +102,58 @@ def test_model_status_reports_all_timeframes(spark, small):
     rows = models.model_status(spark, small).collect()
     assert [r["timeframe"] for r in rows] == list(TIMEFRAMES)
     assert all(r["loaded"] == r["stored"] for r in rows) and any(r["loaded"] for r in rows)
+
+
+def _beats_the_usual_label(scored):
+    """Over complete periods, labels are right as often as the most frequent one, or more."""
+    rows = complete_rows(scored)
+    usual = rows.groupBy("health_mode").count().agg(F.max("count")).first()[0]
+    assert rows.count() >= 50 and rows.where("predicted_health = health_mode").count() >= usual
+    assert scored.where("predicted_health IS NULL").count() == 0
+    assert scored.where("n_readings = 0").select("predicted_health").distinct().count() <= 1
+
+
+def test_frames_to_prediction(spark, medium):
+    from machwatch.plans import ingest, models
+    scored = models.frames_to_prediction(spark, medium)
+    assert scored.agg(F.sum("n_readings")).first()[0] == ingest.hub_frame_relay(spark, medium).count()
+    _beats_the_usual_label(scored)
+
+
+@pytest.mark.parametrize("job", ["score_rollup", "predict_stored_rollup"])
+def test_scored_rollups(spark, medium, job):
+    from machwatch.plans import models
+    _beats_the_usual_label(getattr(models, job)(spark, medium))
+
+
+def test_reading_model_report(spark, small):
+    from machwatch.plans import models
+    usable = models._reading_rows(spark, small).count()
+    report = {r["label"]: r for r in models.reading_model_report(spark, small).collect()}
+    last = [report.pop(name) for name in ("accuracy", "macro avg", "weighted avg")]
+    assert {r["support"] for r in last} == {sum(r["support"] for r in report.values())} == {holdout_size(usable)}
+    assert last[0]["f1"] == pytest.approx(last[2]["recall"])
+    assert last[0]["f1"] >= max(r["support"] for r in report.values()) / holdout_size(usable)
+
+
+def test_retrain_backtest(spark, medium):
+    """Each month is judged by forests that saw only earlier ones."""
+    from machwatch.plans import models
+    months = models.retrain_backtest(spark, medium, FO.ForestParams(num_trees=10, max_depth=6)).orderBy("month").collect()
+    assert len(months) > 6
+    for before, after in zip(months, months[1:]):
+        assert after["n_train"] == before["n_train"] + before["n_test"]
+    full = [r for r in months if r["n_train"] >= 50 and r["n_test"] >= 50]
+    assert sum(r["accuracy"] * r["n_test"] for r in full) >= sum(r["baseline"] * r["n_test"] for r in full)
+    assert all(r["accuracy"] <= 1 - r["n_unseen"] / r["n_test"] for r in months)
+
+
+def test_no_usable_rows(spark):
+    """An empty log gives reports without rows and null labels instead of a failure."""
+    from machwatch.plans import models
+    from machwatch.schema import SENSOR_FRAMES_SCHEMA, SENSOR_LOG_SCHEMA
+    root = new_run_dir(spark, "no_rows")
+    for name, schema in (("sensor_log", SENSOR_LOG_SCHEMA), ("sensor_frames", SENSOR_FRAMES_SCHEMA)):
+        spark.createDataFrame([], schema).write.parquet(f"{root}/{name}.parquet")
+    for job in (models.reading_model_report, models.final_status, models.frames_to_prediction, models.retrain_backtest):
+        assert job(spark, root).count() == 0

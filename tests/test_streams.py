@@ -10,7 +10,7 @@ from machwatch.ml import forest as FO
 from machwatch.operators.coverage import complete_rows
 from machwatch.operators.live import latest_reading, recent_tail, throttle
 from machwatch.operators.rollup import hourly_partials, rollup, rollup_all
-from machwatch.plans.rollups import FLEET_HOURLY_ROLLUP_SQL, labelled_readings
+from machwatch.plans.rollups import FLEET_HOURLY_ROLLUP_SQL, ROLLUP_MONTHLY_SQL, labelled_readings
 from machwatch.schema import SENSOR_LOG_SCHEMA
 from machwatch.session import new_run_dir
 from machwatch.sources.store import Publisher, read_published
@@ -98,22 +98,25 @@ def test_current_tables_resume_and_equal_batch(spark, small):
         assert len([v for v in os.listdir(f"{local}/t/{table}") if v.startswith("v-")]) <= 4
 
 
-def test_scored_hours_equal_the_rollup(spark, small):
-    """Hours scored as rows land, late ones included, have the statistics of the
-    whole log's rollup and the label that the model gives those."""
-    local = new_run_dir(spark, "test_scored_hours").removeprefix("file:")
+def test_scored_rollups_equal_the_batch(spark, small):
+    """Periods scored as rows land, late ones included and across a restart, have
+    the statistics of the whole log's rollup and the label that the model gives
+    those. A timeframe without a model has no labels."""
+    local = new_run_dir(spark, "test_scored_rollups").removeprefix("file:")
     hourly = rollup(labelled_readings(spark, small), "hourly")
     bundle = FO.fit(complete_rows(hourly), "health_mode", params=FO.ForestParams(num_trees=5, max_depth=4))
+    bundles = {"hourly": bundle, "monthly": None}
     paths = _split_log(spark, small, f"{local}/parts", parts=2)
     source = f"{local}/landing"
     for upto in (1, 2):
         _stage(source, paths, upto)
         stream = read_stream(spark, source, SENSOR_LOG_SCHEMA)
-        J.stream_score_hourly(stream, f"{local}/s", f"{local}/cp", bundle, processing_time=None)
-    scored = J.read_scored_hourly(spark, f"{local}/s", bundle)
-    assert_same(scored.drop("predicted_health"), duck(small, FLEET_HOURLY_ROLLUP_SQL), ["machine_id", "bucket"])
-    again = FO.predict(bundle, scored.drop("predicted_health"), "again").select("machine_id", "bucket", "again")
-    assert scored.join(again, ["machine_id", "bucket"]).where("NOT (predicted_health <=> again)").count() == 0
+        J.stream_scored_rollups(stream, f"{local}/s", f"{local}/cp", bundles, processing_time=None)
+    for timeframe, sql in (("hourly", FLEET_HOURLY_ROLLUP_SQL), ("monthly", ROLLUP_MONTHLY_SQL)):
+        scored = J.read_scored(spark, f"{local}/s", timeframe, bundles[timeframe])
+        assert_same(scored.drop("predicted_health"), duck(small, sql), ["machine_id", "bucket"])
+        again = FO.with_label(bundles[timeframe], scored.drop("predicted_health"), "again").select("machine_id", "bucket", "again")
+        assert scored.join(again, ["machine_id", "bucket"]).where("NOT (predicted_health <=> again)").count() == 0
 
 
 def test_published_dates_stay_or_give_way(spark):
