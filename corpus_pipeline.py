@@ -21,11 +21,22 @@ from machwatch.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.2
 
 
+def _set_aside(docs: DataFrame, *added: str) -> DataFrame:
+    """Rename the documents' own columns that an operator's results would replace."""
+    return docs.withColumnsRenamed({c: f"_own_{c}" for c in docs.columns if c.lower() in added})
+
+
+def _restore(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, those set aside under their own names again."""
+    return rows.select(*[F.col(f"_own_{c}").alias(c) if f"_own_{c}" in rows.columns else c for c in docs.columns])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more probably bad than good, by their form and
     by their source's record. Labels come from the folder's ``labels`` table."""
-    rated = quality.assess(docs, read_table(spark, sf_dir, "labels"), ["source", "lang"])
-    return rated.where("quality >= 0.5").select(*docs.columns)
+    rated = quality.assess(_set_aside(docs, "evidence", "site_rate", "quality", "prior"),
+                           read_table(spark, sf_dir, "labels"), ["source", "lang"])
+    return _restore(rated.where("quality >= 0.5"), docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,10 +58,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by their kind; every document stays."""
-    found = secret_scan.scan(docs)
+    found = secret_scan.scan(_set_aside(docs, "spans"))
     clean = found.withColumn("text", secret_scan.redact(F.col("text"), F.col("spans")))
-    return clean.withColumn("n_chars", F.when(F.size("spans") > 0, F.char_length("text").cast(docs.schema["n_chars"].dataType))
-                            .otherwise(F.col("n_chars"))).select(*docs.columns)
+    length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return _restore(clean.withColumn("n_chars", F.when(F.size("spans") > 0, length).otherwise(F.col("n_chars"))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
