@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -236,7 +237,7 @@ def train_condition_models(spark: SparkSession, root: str) -> DataFrame:
     return run_training(spark, root, run)
 
 
-def run_training(spark: SparkSession, root: str, run: str) -> DataFrame:
+def run_training(spark: SparkSession, root: str, run: str, timeframes: Sequence[str] = TIMEFRAMES) -> DataFrame:
     sheet = read_table(spark, root, "sheet_rows")
     set_aside = SH.invalid_history_times(sheet)
     set_aside.write.mode("overwrite").parquet(f"{run}/set_aside")
@@ -244,7 +245,7 @@ def run_training(spark: SparkSession, root: str, run: str) -> DataFrame:
     write_text_file(spark, f"{run}/set_aside_count.txt", str(n_aside))
     rollups = store_history_rollups(history_rows_for_rollup(spark, root), f"{run}/rollups")
     outcomes = []
-    for tf in TIMEFRAMES:
+    for tf in timeframes:
         try:
             outcomes.append(train_timeframe(rollups.where(F.col("timeframe") == tf), tf, f"{run}/models",
                                             ["bucket"], report_root=f"{run}/reports"))
@@ -258,7 +259,7 @@ def live_log_scoring(spark: SparkSession, root: str) -> DataFrame:
     """The live sheet's rows rolled up by hour and labelled by the hourly
     forest that offline training stored."""
     run = new_run_dir(spark, "live_log_scoring")
-    run_training(spark, root, run)
+    run_training(spark, root, run, ["hourly"])
     return score_live_sheet(spark, root, f"{run}/models")
 
 

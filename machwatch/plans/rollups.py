@@ -63,8 +63,8 @@ def site_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
     """
     sites = read_table(spark, root, "machines").select("machine_id", "site")
     r = labelled_readings(spark, root).join(sites, "machine_id", "left")
-    # Distinct machines per site and hour: a set bounded by the site's fleet.
-    n_machines = F.size(F.collect_set("machine_id")).cast("bigint").alias("n_machines")
+    # Counted in two steps, by machine first, so no task holds a site's fleet.
+    n_machines = F.count_distinct("machine_id").alias("n_machines")
     stats = period_stats(r, "hourly", keys=("site",), extra=[n_machines])
     return fill_gaps(stats, "hourly", keys=("site",)).select(
         "site", "bucket", *STAT_COLUMNS, "health_mode", "n_readings", "n_machines")
