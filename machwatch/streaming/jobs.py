@@ -33,7 +33,6 @@ from machwatch.functions.numeric import finite_or_null, round_half_away
 from machwatch.functions.rules import health_rule, metric_bands
 from machwatch.ml.forest import Bundle, with_label
 from machwatch.operators.export import upload_query
-from machwatch.operators.hub import relay
 from machwatch.operators.live import last_per_group, recent_tail, throttle
 from machwatch.operators.rollup import fill_gaps, hourly_partials, merge_partials, rollup_columns
 from machwatch.schema import METRICS, STAT_COLUMNS, TIMEFRAMES
