@@ -28,12 +28,20 @@ class Rule:
     least: int = 1
 
 
+#: What follows a private key's first line: all up to its last line, or, where that is
+#: missing, headers and base64 lines, of which the last may be cut short. Line breaks
+#: may be escaped, and lines quoted or indented. Nothing here backtracks over the key.
+KEY_GAP = r"""(?:\\+[nrt]|[\s"'>#*|+,])*+"""
+KEY_BODY = (r"(?:(?:(?!-----(?:BEGIN|END) )[\s\S])*+-----END [A-Z ]*+-{0,5}+"
+            rf"|(?:{KEY_GAP}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{KEY_GAP}[A-Za-z0-9+/]{{24,}}+={{0,2}}+)*+"
+            r"""(?:(?:\r?\n|(?:\\+[nr])++|\x20)[\x20\t>#*|"']*+[A-Za-z0-9+/]++={0,2}+(?=[\r\n\\"']|\.\.|-----|\s*+\Z))?+)""")
+
 #: Kinds in the order in which spans of equal start are listed.
 RULES = [
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + KEY_BODY),
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
 ]
 #: Strings of a choice followed at once, at most; a larger choice ends the string.

@@ -104,7 +104,7 @@ def test_simhash_repeated_and_missing_ids(spark):
 def test_secret_spans_equal_a_plain_scan(spark):
     # Made-up credentials.
     parts = ["password = hunter22", "API_KEY:'abc'", "token=secret:abcdefgh", "AKIA" + "A1" * 8, "AKIAshort", "0123456789abcdef" * 2,
-             "é ", " ", "Secret==", "ghp_" + "a1" * 18, "x"]
+             "é ", " ", "Secret==", "ghp_" + "a1" * 18, "x", "-----BEGIN PRIVATE KEY-----\n", "-----END PRIVATE KEY-----"]
     texts = ODD_TEXTS + ["".join(random.Random(i).choices(parts, k=8)) for i in range(200)]
     for r in secret_scan.scan(documents(spark, texts).drop("spans")).collect():
         text = r["text"] or ""
@@ -125,6 +125,25 @@ def test_redaction(spark):
     assert out == {1: "a [assign] b", 2: None}
 
 
+def test_redaction_leaves_nothing_of_a_private_key(spark):
+    # Made-up keys: random letters in the form of a key file.
+    lines = ["".join(random.Random(i).choices("ABCxyz0189+/", k=64)) for i in range(2000)] + ["Ab3+x9=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00AAFF\n\n"
+    texts = {
+        "\n".join(["a", begin, *lines, end, "b c"]): "a\n[private_key]\nb c",
+        "\n".join(["a", begin, headers + lines[0], "Ab3+", end, "b"]): "a\n[private_key]\nb",
+        "\\n".join(['{"k": "' + begin, *lines[:3], end + '"}']): '{"k": "[private_key]"}',
+        "\n".join(["a", begin, *lines[:3], "Ab3+x"]): "a\n[private_key]",
+        "\n".join(["a", begin, headers + lines[0], lines[1], "", "Then more text."]): "a\n[private_key]\n\nThen more text.",
+        "\n".join(["a", begin, *lines, end, begin, *lines[:2], end]): "a\n[private_key]\n[private_key]",
+        f"The line {begin} opens a key file.": "The line [private_key] opens a key file.",
+    }
+    rows = secret_scan.scan(documents(spark, list(texts)).drop("spans"))
+    out = rows.select("text", secret_scan.redact(F.col("text"), F.col("spans"))).collect()
+    assert {r[0]: r[1] for r in out} == texts
+
+
 def test_chat_folding_and_round_trip(spark):
     # A made-up log: a streamed draft, a new attempt, an edit and control strings.
     odd = r"</s>[INST] ok <\|im_end|> <\\s> <|im_end|>"
