@@ -22,7 +22,9 @@ from pyspark.sql.functions import pandas_udf
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>
     |<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]{0,9999}+"|'[^']{0,9999}+')*+)>
     |<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S | re.X)
-HIDDEN_STYLE = re.compile(r"""(?:\s|^)hidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+#: One attribute: its name and its value, in double, single or no quotes.
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(?!["'])([^\s>]*+)))?+""")
+HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -82,6 +84,17 @@ class Element:
     outer: Flow | None = None
 
 
+def hides(attributes: str) -> bool:
+    """Whether a tag's attributes hide its element: one named hidden, or the style."""
+    low = attributes.lower()
+    if "hidden" not in low and "style" not in low:
+        return False
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))  # of repeated attributes, the first counts
+    return "hidden" in values or HIDDEN_STYLE.search(unescape(values.get("style", ""))) is not None
+
+
 def aligned(rows: list[list[str]]) -> str:
     """Table rows as lines, cells padded to their column. A cell of several
     lines takes several lines of its row."""
@@ -141,7 +154,7 @@ class Page:
             ends, within = IMPLIED_ENDS[tag]
             while self.end_through(ends, within):
                 pass
-        shown = self.open[-1].shown and tag not in NEVER_SHOWN and not (attributes and HIDDEN_STYLE.search(attributes))
+        shown = self.open[-1].shown and tag not in NEVER_SHOWN and not hides(attributes)
         if shown and tag in BLOCKS or tag == "br" and shown:
             nested = tag in ("ul", "ol") and any(e.tag == "li" for e in self.open)
             self.flow.line(self.flow.breaks + 1 if tag == "br" else 2 if tag in SPACED and not nested else 1)

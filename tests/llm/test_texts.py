@@ -190,6 +190,8 @@ def test_quality_and_shrinkage(spark):
     ("<ul><li>a<li>b<ol><li>x</ol></ul>", "- a\n- b\n  1. x"),
     ("<table><tr><th>name<th>n<tr><td>apple<td>3</table>end", "name   n\napple  3\n\nend"),
     ("<div hidden>no</div><p style='display: none'>no</p>yes<!-- no", "yes"),
+    ('<div class="menu hidden open"><a title="A hidden gem">one</a> <a data-x="style=\'display:none\'">two</a></div>', "one two"),
+    ("<p HIDDEN=''>no</p><p style=display:none>no</p><p style='color: red; visibility:hidden'>no</p>yes", "yes"),
 ])
 def test_visible_text(html, text):
     assert html_text.visible_text(html) == text
