@@ -18,12 +18,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-#: Comments, declarations and tags. A quoted attribute may hold ">".
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>
-    |<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]{0,9999}+"|'[^']{0,9999}+')*+)>
-    |<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S | re.X)
-#: One attribute: its name and its value, in double, single or no quotes.
+#: One attribute: its name and its value, in double, single or no quotes. A quote that
+#: is never closed counts as part of a name, so reading goes on and never turns back.
 ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(?!["'])([^\s>]*+)))?+""")
+#: Comments, declarations and tags. A quoted value may hold ">".
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|"
+                    + re.sub(r"\((?!\?)", "(?:", ATTRIBUTE.pattern) + ")*+)>", re.S)
 HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
@@ -122,13 +122,13 @@ class Page:
             if m.start() > at:
                 self.show(html[at:m.start()])
             at = len(html) if m[0].startswith("<!--") and not m[0].endswith("-->") else m.end()
-            tag = (m[2] or m[5] or "").lower()
+            tag = (m[2] or "").lower()
             if not tag:
                 continue
-            if m[1] or m[4]:
+            if m[1]:
                 self.end(tag)
                 continue
-            self.start(tag, m[3] or m[6] or "")
+            self.start(tag, m[3])
             if tag in RAW:
                 stop = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(html, at)
                 if self.open[-1].shown:

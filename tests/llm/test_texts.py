@@ -192,11 +192,13 @@ def test_quality_and_shrinkage(spark):
     ("<div hidden>no</div><p style='display: none'>no</p>yes<!-- no", "yes"),
     ('<div class="menu hidden open"><a title="A hidden gem">one</a> <a data-x="style=\'display:none\'">two</a></div>', "one two"),
     ("<p HIDDEN=''>no</p><p style=display:none>no</p><p style='color: red; visibility:hidden'>no</p>yes", "yes"),
+    ("<div data-state='" + "<script>a > b " * 5000 + "'>one</div><p don't>it's</p><a href=\"x>two</a>", "one\n\nit's\n\ntwo"),
 ])
 def test_visible_text(html, text):
     assert html_text.visible_text(html) == text
 
 
 def test_deep_and_broken_pages_end():
-    for html in ("<div>" * 50_000 + "x", "<a href=\"" * 20_000, "<table><td>" * 2000 + "x", "<!--" * 10_000):
+    for html in ("<div>" * 50_000 + "x", "<a href=\"" * 20_000, "<table><td>" * 2000 + "x", "<!--" * 10_000,
+                 "<a x=\"><a y='\" " * 50_000 + ">", "<a x=\"" * 50_001 + ">", "<a x='>" * 50_001):
         html_text.visible_text(html)
