@@ -9,7 +9,8 @@ are padded to aligned columns.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -43,7 +44,8 @@ IMPLIED_ENDS = {
     "option": ({"option"}, {"select", "datalist"}), "tr": ({"tr", "td", "th", "caption"}, {"table"}),
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
 } | {group: ({"tr", "td", "th", "thead", "tbody", "tfoot", "caption"}, {"table"}) for group in ("thead", "tbody", "tfoot")}
-#: Elements nested deeper are laid out in the one around them, as browsers do.
+#: Tables and cells nested deeper are laid out as plain blocks of the one around them,
+#: and lists nested deeper are indented no further.
 DEEPEST = 512
 #: A column is padded up to this width; longer cells run over.
 COLUMN_WIDTH = 40
@@ -113,6 +115,9 @@ class Page:
     def __init__(self):
         self.flow = Flow()
         self.open = [Element("", True)]
+        #: By tag, the places in ``open`` of its elements, and how many have a flow of their own.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.flows = 0
 
     def read(self, html: str) -> str:
         at, last = 0, html.rfind(">") + 1  # no tag ends after that
@@ -156,29 +161,39 @@ class Page:
                 pass
         shown = self.open[-1].shown and tag not in NEVER_SHOWN and not hides(attributes)
         if shown and tag in BLOCKS or tag == "br" and shown:
-            nested = tag in ("ul", "ol") and any(e.tag == "li" for e in self.open)
+            nested = tag in ("ul", "ol") and self.places["li"]
             self.flow.line(self.flow.breaks + 1 if tag == "br" else 2 if tag in SPACED and not nested else 1)
-        if tag in VOID or len(self.open) > DEEPEST:
+        if tag in VOID:
             return
         element = Element(tag, shown)
         if shown and tag == "li":
             self.mark_item()
         elif shown and tag == "tr" and (table := self.table()):
             table.rows.append([])
-        elif shown and tag in ("td", "th", "table", "caption"):
+        elif shown and tag in ("td", "th", "table", "caption") and self.flows < DEEPEST:
             element.outer, self.flow = self.flow, Flow()
+            self.flows += 1
+        self.places[tag].append(len(self.open))
         self.open.append(element)
 
     def mark_item(self) -> None:
-        lists = [e for e in self.open if e.tag in ("ul", "ol", "menu", "dir")]
+        lists = ("ul", "ol", "menu", "dir")
         number = ""
-        if lists:
-            lists[-1].items += 1
-            number = f"{lists[-1].items}." if lists[-1].tag == "ol" else ""
-        self.flow.add("  " * max(0, len(lists) - 1) + (number or "-") + " ", keep_spaces=True)
+        if nearest := self.nearest(lists):
+            around = self.open[nearest]
+            around.items += 1
+            number = f"{around.items}." if around.tag == "ol" else ""
+        depth = min(sum(len(self.places[t]) for t in lists), DEEPEST)
+        self.flow.add("  " * max(0, depth - 1) + (number or "-") + " ", keep_spaces=True)
 
     def table(self) -> Element | None:
-        return next((e for e in reversed(self.open) if e.tag == "table" and e.outer), None)
+        """The innermost open table, if it is laid out as one."""
+        table = self.open[self.nearest(("table",))]
+        return table if table.outer else None
+
+    def nearest(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element of ``tags``; 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
 
     def end(self, tag: str) -> None:
         if tag == "br":
@@ -189,18 +204,18 @@ class Page:
     def end_through(self, tags: set[str], within: set[str]) -> bool:
         """Close the innermost open element of ``tags`` and all inside it, unless
         one of ``within`` lies between."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                while len(self.open) > depth:
-                    self.close()
-                return True
-            if self.open[depth].tag in within:
-                return False
-        return False
+        place = self.nearest(tags)
+        if not place or place < self.nearest(within):
+            return False
+        while len(self.open) > place:
+            self.close()
+        return True
 
     def close(self) -> None:
         element = self.open.pop()
+        self.places[element.tag].pop()
         if element.outer:
+            self.flows -= 1
             own, self.flow = self.flow.text(), element.outer
             if element.tag in ("td", "th") and (table := self.table()):
                 if not table.rows:
@@ -213,7 +228,7 @@ class Page:
                     self.flow.add(part, keep_spaces=True)
                     self.flow.line(1)
         if element.shown and element.tag in BLOCKS:
-            self.flow.line(2 if element.tag in SPACED and not any(e.tag == "li" for e in self.open) else 1)
+            self.flow.line(2 if element.tag in SPACED and not self.places["li"] else 1)
 
 
 def visible_text(html: str | None) -> str | None:

@@ -198,7 +198,14 @@ def test_visible_text(html, text):
     assert html_text.visible_text(html) == text
 
 
+def test_deep_elements_keep_their_visibility_and_layout():
+    deep = "<div>" + "<b>" * 2000
+    assert html_text.visible_text(deep + "<script>no</script><i style='display:none'>no <u>no</u></i>yes") == "yes"
+    assert html_text.visible_text("<div hidden>" + "<div>" * 2000 + "no" + "</div>" * 2000 + "no</div>yes") == "yes"
+    assert html_text.visible_text(deep + "<table><tr><td>a<td>b</table>") == "a  b"
+
+
 def test_deep_and_broken_pages_end():
-    for html in ("<div>" * 50_000 + "x", "<a href=\"" * 20_000, "<table><td>" * 2000 + "x", "<!--" * 10_000,
+    for html in ("<div>" * 50_000 + "x", "<p><button>" + "<div>" * 50_000, "<ul><li>" * 10_000 + "x", "<a href=\"" * 20_000, "<table><td>" * 2000 + "x", "<!--" * 10_000,
                  "<a x=\"><a y='\" " * 50_000 + ">", "<a x=\"" * 50_001 + ">", "<a x='>" * 50_001):
         html_text.visible_text(html)
