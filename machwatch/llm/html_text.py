@@ -81,6 +81,7 @@ class Flow:
 class Element:
     tag: str
     shown: bool
+    keeps_spaces: bool = False
     items: int = 0
     rows: list[list[str]] = field(default_factory=list)
     outer: Flow | None = None
@@ -148,7 +149,7 @@ class Page:
         if self.open[-1].tag == "head" and text.strip():
             self.close()
         if self.open[-1].shown:
-            self.flow.add(unescape(text) if "&" in text else text, any(e.tag in ("pre", "textarea") for e in self.open[-4:]))
+            self.flow.add(unescape(text) if "&" in text else text, self.open[-1].keeps_spaces)
 
     def start(self, tag: str, attributes: str) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
@@ -165,7 +166,7 @@ class Page:
             self.flow.line(self.flow.breaks + 1 if tag == "br" else 2 if tag in SPACED and not nested else 1)
         if tag in VOID:
             return
-        element = Element(tag, shown)
+        element = Element(tag, shown, self.open[-1].keeps_spaces or tag in ("pre", "textarea"))
         if shown and tag == "li":
             self.mark_item()
         elif shown and tag == "tr" and (table := self.table()):
