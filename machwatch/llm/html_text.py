@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -47,7 +48,7 @@ IMPLIED_ENDS = {
 #: Tables and cells nested deeper are laid out as plain blocks of the one around them,
 #: and lists nested deeper are indented no further.
 DEEPEST = 512
-#: A column is padded up to this width; longer cells run over.
+#: A column is at most this wide; after a longer cell, its row goes on in the next line.
 COLUMN_WIDTH = 40
 
 
@@ -99,15 +100,29 @@ def hides(attributes: str) -> bool:
 
 
 def aligned(rows: list[list[str]]) -> str:
-    """Table rows as lines, cells padded to their column. A cell of several
-    lines takes several lines of its row."""
+    """Table rows as lines, each cell at the start of its column. A cell of several
+    lines takes several lines of its row. The cells after one that is wider than its
+    column stand below it, so that no text is broken and padding stays small."""
     cells = [[c.split("\n") for c in row] for row in rows]
     widths: dict[int, int] = {}
     for row in cells:
         for i, lines in enumerate(row):
             widths[i] = max(widths.get(i, 0), min(COLUMN_WIDTH, max(map(len, lines))))
-    return "\n".join("  ".join((lines[n] if n < len(lines) else "").ljust(widths[i]) for i, lines in enumerate(row)).rstrip()
-                     for row in cells for n in range(max(map(len, row), default=0)))
+    starts = list(accumulate((widths[i] + 2 for i in range(len(widths))), initial=0))
+    out: list[str] = []
+    for row in cells:
+        for n in range(max(map(len, row), default=0)):
+            line, length = [], 0
+            for start, lines in zip(starts, row):
+                if n >= len(lines) or not lines[n]:
+                    continue
+                if length > max(0, start - 2):
+                    out.append("".join(line).rstrip())
+                    line, length = [], 0
+                line += " " * (start - length), lines[n]
+                length = start + len(lines[n])
+            out.append("".join(line).rstrip())
+    return "\n".join(out)
 
 
 class Page:

@@ -193,6 +193,8 @@ def test_quality_and_shrinkage(spark):
     ('<div class="menu hidden open"><a title="A hidden gem">one</a> <a data-x="style=\'display:none\'">two</a></div>', "one two"),
     ("<p HIDDEN=''>no</p><p style=display:none>no</p><p style='color: red; visibility:hidden'>no</p>yes", "yes"),
     ("<div data-state='" + "<script>a > b " * 5000 + "'>one</div><p don't>it's</p><a href=\"x>two</a>", "one\n\nit's\n\ntwo"),
+    (f"<table><tr><td>a<td>1<td>x<tr><td>{'long ' * 20}<td>2<td>y</table>",
+     f"a{' ' * 41}1  x\n{('long ' * 20).strip()}\n{' ' * 42}2  y"),
     ("<pre><code><span><span><span>if  a:\n    b</span></span></span></code></pre>c  d", "if  a:\n    b\n\nc d"),
 ])
 def test_visible_text(html, text):
