@@ -3,7 +3,7 @@
 A byte pair that occurs inside no vocabulary token can never be merged across.
 Where such a pair is also a place that the tokenizer's own word split respects,
 a text may be cut for certain: the fragments are encoded independently and their
-ids concatenated. Long texts so cost bounded memory and linear time.
+ids concatenated. Texts of any length so cost bounded memory and linear time.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from pyspark.sql.functions import pandas_udf
 from tokenizers import Tokenizer
 
 #: Characters in a fragment, at most, where the text has a certain cut.
-FRAGMENT_CHARS = 8192
+FRAGMENT_CHARS = 128
+#: Fragments longer than this, for want of a certain cut, go to the tokenizers library.
+UNBROKEN_CHARS = 8192
 #: How byte-level tokenizers of this family split a text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -74,11 +76,11 @@ class Codec:
         return split and not self.uncut[before.encode("utf-8", "replace")[-1], after.encode()[0]]
 
     def fragments(self, text: str) -> Iterator[str]:
-        """Cut a text at certain places into pieces of ``FRAGMENT_CHARS`` or as
-        few more as its next certain place allows."""
-        start = 0
-        while len(text) - start > FRAGMENT_CHARS:
-            end = start + FRAGMENT_CHARS
+        """Cut a text at certain places into pieces of ``FRAGMENT_CHARS``, or half
+        of a shorter text, or as few more as its next certain place allows."""
+        start, size = 0, max(1, min(FRAGMENT_CHARS, len(text) // 2))
+        while len(text) - start > size:
+            end = start + size
             near = next((p for p in range(end, start + 1, -1) if self._certain(text[p - 1], text[p])), None)
             cut = near or next((p for p in range(end + 1, len(text)) if self._certain(text[p - 1], text[p])), None)
             if cut is None:
@@ -93,7 +95,7 @@ class Codec:
         return parts[0] if len(parts) == 1 else np.concatenate(parts) if parts else np.zeros(0, np.uint32)
 
     def _encode_fragment(self, fragment: str) -> np.ndarray:
-        if len(fragment) > FRAGMENT_CHARS:  # one unbroken run: the library's merge queue stays near linear
+        if len(fragment) > UNBROKEN_CHARS:  # one unbroken run: the library's merge queue stays near linear
             return np.array(self._library.encode(fragment, add_special_tokens=False).ids, np.uint32)
         return self._fast.encode_to_numpy(fragment, allowed_special="all")
 

@@ -44,6 +44,14 @@ def test_cuts_are_certain(monkeypatch):
         assert codec.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_of_every_length_are_cut():
+    codec = bpe.Codec(bpe.read_definition(TOKENIZER))
+    for text in ("two words", "a short text of a few words", "word " * 100, "word " * 5000):
+        pieces = list(codec.fragments(text))
+        assert len(pieces) > 1 and "".join(pieces) == text and max(map(len, pieces)) <= bpe.FRAGMENT_CHARS
+    assert list(codec.fragments("word")) == ["word"] and list(codec.fragments("")) == [""]
+
+
 def test_packing_places_every_token_once(spark):
     texts = ODD_TEXTS + random_texts(300, ["one", "two.", "three!", "four\n", "five"])
     out = packing.pack(documents(spark, texts).coalesce(1), TOKENIZER, length=256).toPandas()
