@@ -17,7 +17,8 @@ from machwatch.plans.rollups import FLEET_ROLLUPS_SQL, ROLLUP_ALL_SQL, ROLLUP_HO
 from machwatch.schema import METRICS, STAT_COLUMNS, TIMEFRAMES
 from machwatch.session import materialize, new_run_dir, work_root
 from machwatch.sources.log import dedupe_log, null_non_finite, scan_log
-from machwatch.sources.store import part_files, path_exists, put_file, read_rollup, write_rollup
+from machwatch.sources.store import (part_files, path_exists, put_file, read_in_order, read_rollup, write_in_order,
+                                     write_rollup)
 from machwatch.sources.tables import read_table
 
 # Timeframe answered by the stored-rollup JSON job (the dashboard's default view).
@@ -68,11 +69,9 @@ def ordered_log_export(spark: SparkSession, root: str) -> DataFrame:
     written as files whose concatenation is in order."""
     r = null_non_finite(dedupe_log(scan_log(spark, root, [
         "reading_id", "machine_id", "ts", *METRICS, "health"])))
-    out = E.sequence_in_order(r, ["ts", "reading_id"]).select(
-        "seq", "reading_id", "machine_id", "ts", *METRICS, "health")
-    path = new_run_dir(spark, "ordered_log_export")
-    out.write.mode("overwrite").parquet(f"{path}/log")
-    return spark.read.parquet(f"{path}/log")
+    path = f"{new_run_dir(spark, 'ordered_log_export')}/log"
+    write_in_order(r, path, "ts", "reading_id")
+    return read_in_order(spark, path, "seq")
 
 
 def _csv_folder(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ import time
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from machwatch.functions.calendar import normalize_timeframe
@@ -109,6 +109,27 @@ def part_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-"))
 
 
+def write_in_order(df: DataFrame, path: str, *order: str | Column) -> None:
+    """Write ``df`` once, as files whose concatenation is in ``order``: rows are
+    range-partitioned and sorted, so no task holds them all."""
+    df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
+
+
+def read_in_order(spark: SparkSession, path: str, position: str) -> DataFrame:
+    """The rows that ``write_in_order`` wrote, with their gapless position, from 1:
+    a row's place in its file after the row counts of the files before. Both are
+    fixed once written, so a lost executor changes no position."""
+    stored = spark.read.parquet(path)
+    counts = stored.groupBy(F.col("_metadata.file_name").alias("_file")).agg(F.count(F.lit(1)).alias("_rows"))
+    # One small row per file: safe to order in one task and to broadcast.
+    part = F.regexp_extract("_file", r"^part-(\d+)", 1).cast("bigint")
+    before = Window.orderBy(part, "_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    rows = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return (rows.join(F.broadcast(offsets), "_file")
+            .select((F.col("_before") + F.col("_row") + 1).alias(position), *stored.columns))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p))

@@ -6,11 +6,13 @@ import json
 from pyspark.sql import functions as F
 
 from machwatch.operators.alerts import status_changes
-from machwatch.operators.export import json_records, sequence_in_order
+from machwatch.operators.export import json_records
 from machwatch.operators.live import recent_tail, sample_and_hold, throttle
 from machwatch.operators.rollup import hourly_partials, merge_partials, rollup
 from machwatch.plans.rollups import labelled_readings
+from machwatch.session import new_run_dir
 from machwatch.sources.log import labelled, null_non_finite
+from machwatch.sources.store import read_in_order, write_in_order
 
 NAN = float("nan")
 SCHEMA = "reading_id long, machine_id long, ts timestamp, temperature double, humidity double, " \
@@ -127,9 +129,19 @@ def test_json_records_write_explicit_nulls(spark):
     assert "sound_std" in rec and rec["n_readings"] == 3
 
 
-def test_sequence_in_order_is_gapless(spark):
+def test_ordered_files_have_gapless_positions(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), F.col("id").alias("v"))
-    out = sequence_in_order(df, ["k"], partitions=5).collect()
+    path = f"{new_run_dir(spark, 'test_order')}/t"
+    # Files of at most 300 rows: a task writes several.
+    write_in_order(df.repartition(5), path, "k")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "300")
+    try:
+        write_in_order(df, path + "2", "k")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    again = read_in_order(spark, path + "2", "seq").collect()
+    out = read_in_order(spark, path, "seq").collect()
+    assert sorted(out) == sorted(again)
     assert sorted(r["seq"] for r in out) == list(range(1, 5001))
     assert all(r["seq"] == r["k"] + 1 for r in out)
 
