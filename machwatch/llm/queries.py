@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from machwatch.llm import (bpe, curve_search, embedding_dedup, html_text, language_id, packing, quality,
-                            secret_scan, simhash)
+                            rank_bpe, secret_scan, simhash)
 from machwatch.sources.tables import read_table
 
 
@@ -83,3 +83,12 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Visible text of every page."""
     return read_table(spark, root, "pages").select("page_id", "url", html_text.extract_text("html").alias("text"))
+
+
+def rank_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's ids by a many-language rank file, and of the bytes
+    decoded from them."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    both = rank_bpe.round_trip(read_table(spark, root, "documents"), ranks)
+    return both.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
