@@ -56,6 +56,8 @@ def manifest(rows: DataFrame, group: str, order: str, leaf: str = "leaf") -> Dat
 
     No rows give an empty manifest.
     """
+    # Sorting by range reads its input twice; digests are cheap to read, rows may not be.
+    rows = materialize(rows, "merkle-digests")
     leaves = _numbered(rows.select(F.col(group).alias("g"), F.col(order).alias("o"), F.col(leaf).alias("digest"),
                                    F.struct(*rows.columns).alias("row")),
                        F.asc_nulls_first("g"), F.asc_nulls_first("o"), "digest")
