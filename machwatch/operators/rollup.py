@@ -171,11 +171,19 @@ def modal_label(label_counts: Column) -> Column:
     return best["key"]
 
 
+def coarser_partials(partials: DataFrame, unit: str, keys: Sequence[str] = ("machine_id",)) -> DataFrame:
+    """Partials of whole days or months (``unit``) from finer ones, with the same
+    columns: ``hour`` is then the period's first hour. Days nest in every coarser
+    timeframe, months in years."""
+    merged = _merge(partials.withColumn("hour", F.date_trunc(unit, "hour")), list(keys), "hour", labels="label_counts")
+    return merged.select(*keys, *PARTIAL_COLUMNS)
+
+
 def merge_partials(partials: DataFrame, timeframe: str, keys: Sequence[str] = ("machine_id",),
                    fill: bool = True) -> DataFrame:
     """Rollup of one timeframe from hourly partials (hours nest in every
-    timeframe, weeks included). Partials that have just these ``keys`` are
-    whole hours already."""
+    timeframe, weeks included), or from coarser ones that nest in it. Partials that
+    have just these ``keys`` are whole hours already."""
     keys = list(keys)
     tf = normalize_timeframe(timeframe)
     merged = partials.withColumn("bucket", bucket("hour", tf)).drop("hour")

@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Small results keep a task per core: writing by date costs files, not bytes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Rows of long texts travel to Python in batches of bounded size.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -147,58 +147,100 @@ def publish_table(df: DataFrame, root: str, name: str) -> str:
     return target
 
 
-def publish_dates(df: DataFrame, root: str, name: str, date: str, replaced: Collection[str]) -> None:
-    """Write ``df`` by its column ``date`` and publish it together with the
-    current version's other dates, whose files stay where they are. Dates in
-    ``replaced`` (as yyyy-MM-dd) give way, whether ``df`` has rows of them or not."""
-    spark = df.sparkSession
-    folder, version = f"{root.rstrip('/')}/{name}", f"v-{uuid.uuid4().hex[:12]}"
-    (df.withColumn("date", F.col(date).cast("date")).hint("rebalance", "date")
-     .write.mode("errorifexists").partitionBy("date").parquet(f"{folder}/{version}"))
-    fs, p, _ = _fs(spark, f"{folder}/{version}")
-    fresh = [f"{version}/{n}" for s in fs.listStatus(p) if (n := s.getPath().getName()).startswith("date=")]
-    stay = [v for v in (read_pointer(spark, folder) or "").split("\n") if v and v.rpartition("date=")[2] not in replaced]
-    if not fresh and not stay:  # a table without rows still has its columns
-        df.limit(0).write.parquet(f"{folder}/{version}/none")
-        fresh = [f"{version}/none"]
-    set_pointer(spark, folder, "\n".join([*stay, *fresh]))
-
-
-def published_paths(spark: SparkSession, root: str, name: str) -> list[str]:
-    """The folders that make up a table's current version; none before the first."""
+def published_paths(spark: SparkSession, root: str, name: str, parts: Collection[str] | None = None) -> list[str]:
+    """The folders that make up a table's current version, or only those of some
+    ``parts``; none before the first."""
     folder = f"{root.rstrip('/')}/{name}"
-    return [f"{folder}/{v}" for v in (read_pointer(spark, folder) or "").split("\n") if v]
-
-
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the current version of a published table; a missing table is a
-    ``FileNotFoundError``."""
-    paths = published_paths(spark, root, name)
-    if not paths:
+    return [f"{folder}/{v}" for v in (read_pointer(spark, folder) or "").split("\n")
+            if v and (parts is None or v.rpartition("part=")[2] in parts)]
+
+
+def read_published(spark: SparkSession, root: str, name: str, parts: Collection[str] | None = None) -> DataFrame:
+    """Read the current version of a published table, or only some ``parts`` of one
+    that is published by part; a missing table is a ``FileNotFoundError``."""
+    paths = published_paths(spark, root, name, parts)
+    if paths:
+        return spark.read.parquet(*paths)
+    others = published_paths(spark, root, name)
+    if not others:
         raise FileNotFoundError(f"no stored table {name!r} under {root}")
-    return spark.read.parquet(*paths)
+    return spark.read.parquet(others[0]).limit(0)
 
 
 class Publisher:
-    """Publishes tables under ``root`` again and again, as a stream does, and
-    removes the files that it published itself once they are two versions old:
-    readers may still be on the version before."""
+    """Publishes tables under ``root`` again and again, as a stream does: readers see
+    a table before or after a change, never half of it. Files that it published itself
+    are removed once they are two versions old: readers may still be on the version
+    before. A table has one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+        self.spark, self.root = spark, root.rstrip("/")
         self._own: set[str] = set()
         self._replaced: dict[str, set[str]] = {}
 
-    def publish(self, df: DataFrame, name: str, date: str | None = None, replaced: Collection[str] = ()) -> None:
-        """Publish a whole table, or with ``date`` only its ``replaced`` dates."""
-        before = set(published_paths(self.spark, self.root, name))
-        if date:
-            publish_dates(df, self.root, name, date, replaced)
-        else:
-            publish_table(df, self.root, name)
-        now = set(published_paths(self.spark, self.root, name))
-        for path in self._replaced.get(name, ()):
-            discard(self.spark, path)
+    def publish(self, df: DataFrame, name: str, part: Column | None = None, replaced: Collection[str] = ()) -> None:
+        """Publish a whole table. With ``part``, a text column, only the parts in
+        ``replaced`` give way, whether ``df`` has rows of them or not; the files of
+        all others stay where they are."""
+        version, folder = f"v-{uuid.uuid4().hex[:12]}", f"{self.root}/{name}"
+        if part is None:
+            df.write.mode("errorifexists").parquet(f"{folder}/{version}")
+            return self._point(name, [version])
+        (df.withColumn("part", part).hint("rebalance", "part")
+         .write.mode("errorifexists").partitionBy("part").parquet(f"{folder}/{version}"))
+        fs, p, _ = _fs(self.spark, f"{folder}/{version}")
+        fresh = [f"{version}/{n}" for s in fs.listStatus(p) if (n := s.getPath().getName()).startswith("part=")]
+        stay = [v for v in self._current(name) if v.rpartition("part=")[2] not in replaced]
+        if not fresh and not stay:  # a table without rows still has its columns
+            df.limit(0).write.parquet(f"{folder}/{version}/none")
+            fresh = [f"{version}/none"]
+        self._point(name, [*stay, *fresh])
+
+    def update(self, df: DataFrame, name: str, part: Column, parts: Collection[str], replaced: Column) -> None:
+        """Publish ``df`` in place of the stored rows of ``parts`` that are ``replaced``;
+        ``parts`` must name every part that ``df`` has rows of."""
+        if self._current(name):
+            kept = read_published(self.spark, self.root, name, parts).where(~F.coalesce(replaced, F.lit(False)))
+            df = kept.select(*df.columns).unionByName(df)
+        self.publish(df, name, part, parts)
+
+    def add(self, df: DataFrame, name: str, fold: Callable[[DataFrame], DataFrame], fan: int = 8) -> None:
+        """Add a batch's rows to a table whose rows ``fold`` sums up. Every ``fan``
+        batches are folded into one of the next level, ``fan`` of those into one of the
+        level above, and so on: n batches are stored as fewer than ``fan`` times log n
+        folders, and a row is written again once a level."""
+        current = [*self._current(name), self._write(df, name, 0)]
+        self._point(name, current)
+        level = 0
+        while len(full := [v for v in current if v.startswith(f"level-{level}-")]) >= fan:
+            current = [v for v in current if v not in full] + [self._folded(full, name, fold, level + 1)]
+            self._point(name, current)
+            level += 1
+
+    def fold_all(self, name: str, fold: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold everything that ``add`` stored into one folder of the highest level."""
+        if len(current := self._current(name)) > 1:
+            top = max(int(v.split("-")[1]) for v in current)
+            self._point(name, [self._folded(current, name, fold, top)])
+
+    def _folded(self, versions: list[str], name: str, fold: Callable[[DataFrame], DataFrame], level: int) -> str:
+        rows = self.spark.read.parquet(*[f"{self.root}/{name}/{v}" for v in versions])
+        return self._write(fold(rows), name, level)
+
+    def _write(self, df: DataFrame, name: str, level: int) -> str:
+        version = f"level-{level}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{version}")
+        return version
+
+    def _current(self, name: str) -> list[str]:
+        return [v for v in (read_pointer(self.spark, f"{self.root}/{name}") or "").split("\n") if v]
+
+    def _point(self, name: str, versions: list[str]) -> None:
+        before = set(self._current(name))
+        set_pointer(self.spark, f"{self.root}/{name}", "\n".join(versions))
+        for version in self._replaced.get(name, ()):
+            discard(self.spark, f"{self.root}/{name}/{version}")
+        now = set(versions)
         self._replaced[name] = (before - now) & self._own
         self._own |= now - before
 

@@ -4,28 +4,28 @@ Patterns used:
 
 * **Append with exactly-once file sink** (frames and requests → log): the
   file sink's commit log makes a replayed batch write nothing twice.
-* **Per-batch winners** (throttle, hub relay, latest status): each
-  micro-batch keeps the last row per key of its own rows and writes them
-  under its batch id, replacing any earlier attempt of the same batch. The
-  answer is the last row per key over all batches — ``max_by`` is
-  idempotent and order-free, so late rows still win their window and the
-  last open windows are present when the stream ends, with no state kept.
-* **Small current tables** (latest status, live tail): each batch is merged
-  with the published table, which holds a bounded number of rows per machine,
-  and the result is published as its next version.
-* **Land, then rebuild what was touched** (hourly partials, rollups, scores):
-  each batch lands its rows under its batch id, then recomputes the hourly
-  partials of the hours it touched from all landed rows (copies of a
-  reading counted once). Rollups are merged again only for the periods that
-  hold a touched date, and published beside the others, which stay in place.
+* **Folded winners** (throttle, hub relay): each micro-batch adds the last row per
+  machine and window of its own rows. Batches are folded, tier by tier, so that files
+  stay few. The answer is the last row over all of them: ``max_by`` is idempotent and
+  order-free, so late and replayed rows count as they should and the last open
+  windows are present when the stream ends, with no state kept.
+* **Current tables** (latest status, live tail): a bounded number of rows per machine,
+  split by a hash of the machine. Each batch is merged with the splits of its machines,
+  and only these are published again.
+* **Land, then rebuild what was touched** (hourly partials, rollups, scores): each
+  batch lands its rows under its stream's identity and its number, then recomputes the
+  partials of the hours it touched from all landed rows (copies of a reading counted
+  once), and above them their days and months. Only rollup periods that hold a touched
+  date are merged again, and published beside the others, which stay in place.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from machwatch.functions.calendar import bucket
@@ -33,26 +33,28 @@ from machwatch.functions.numeric import finite_or_null, round_half_away
 from machwatch.functions.rules import health_rule, metric_bands
 from machwatch.ml.forest import Bundle, with_label
 from machwatch.operators.export import upload_query
-from machwatch.operators.live import last_per_group, recent_tail, throttle
-from machwatch.operators.rollup import fill_gaps, hourly_partials, merge_partials, rollup_columns
+from machwatch.operators.live import epoch_window_start, last_per_group, recent_tail, throttle
+from machwatch.operators.rollup import coarser_partials, fill_gaps, hourly_partials, merge_partials, rollup_columns
 from machwatch.schema import METRICS, STAT_COLUMNS, TIMEFRAMES
 from machwatch.sources.frames import decode_frames
 from machwatch.sources.requests import ingest_requests
-from machwatch.sources.store import Publisher, read_published, read_rollup, rollup_table_name, write_partials
+from machwatch.sources.store import (Publisher, read_published, read_rollup, read_text_file, rollup_table_name,
+                                     write_text_file)
 from machwatch.session import discard, stage
 from machwatch.streaming.sources import run
 
 _READING = ["reading_id", "ts", "temperature", "humidity", "sound", "health"]
+_FRAME = ["frame_id", "received_at", "temperature", "humidity", "sound"]
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, order: str) -> None:
-    """Write one batch's rows under their ``date`` and ``batch=<id>``, in the
-    order of ``order``; a replay replaces them. A busy date is split over
-    several tasks."""
-    (df.withColumn("batch", F.lit(batch_id).cast("long")).hint("rebalance", "date")
-     .sortWithinPartitions("date", "batch", order)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", "batch").parquet(path))
+def _writer_id(spark: SparkSession, checkpoint: str) -> str:
+    """The identity of the stream that a checkpoint belongs to, kept beside it.
+    Batch numbers begin again with every new checkpoint, identities do not repeat."""
+    path = f"{checkpoint}/writer-id"
+    if not (known := read_text_file(spark, path)):
+        known = uuid.uuid4().hex[:12]
+        write_text_file(spark, path, known)
+    return known
 
 
 # ---------------------------------------------------------------- append jobs
@@ -88,70 +90,104 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.parquet(log_path).drop("date")
 
 
-# ---------------------------------------------------------------- per-batch winners
+# ---------------------------------------------------------------- folded winners
+
+def _last_readings(rows: DataFrame) -> DataFrame:
+    return last_per_group(rows, ["machine_id", "window_start"], _READING)
+
 
 def stream_throttle(log: DataFrame, out: str, checkpoint: str, seconds: int = 5,
                     processing_time: str | None = None):
     """Continuously thin readings to the last per machine and window."""
+    tables = Publisher(log.sparkSession, out)
+
     def batch(df: DataFrame, batch_id: int) -> None:
-        winners = throttle(df, seconds=seconds).withColumn("date", F.to_date("window_start"))
-        _write_batch(winners, out, batch_id, "window_start")
+        tables.add(throttle(df, seconds=seconds), "throttle", _last_readings)
     return run(log.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
 def read_throttle(spark: SparkSession, out: str) -> DataFrame:
     """The throttled readings: the last per (machine, window) over batches."""
-    w = spark.read.parquet(out)
-    best = last_per_group(w, ["machine_id", "window_start"], _READING)
-    return best.select("machine_id", "window_start", "reading_id", "ts",
-                       *[finite_or_null(F.col(m)).alias(m) for m in METRICS], "health")
+    return _last_readings(read_published(spark, out, "throttle")).select(
+        "machine_id", "window_start", "reading_id", "ts", *[finite_or_null(F.col(m)).alias(m) for m in METRICS], "health")
+
+
+def _last_frames(rows: DataFrame) -> DataFrame:
+    return last_per_group(rows, ["machine_id", "window_start"], _FRAME, ts="received_at", tie="frame_id")
 
 
 def stream_hub_relay(frames: DataFrame, out: str, checkpoint: str, seconds: int = 5,
                      processing_time: str | None = None):
     """Continuously relay the last valid frame per machine and window."""
-    cols = ["frame_id", "received_at", "temperature", "humidity", "sound"]
+    tables = Publisher(frames.sparkSession, out)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        d = decode_frames(df).withColumn("window_start", F.timestamp_micros(
-            F.unix_micros("received_at") - F.pmod(F.unix_micros("received_at"), F.lit(seconds * 1_000_000))))
-        winners = last_per_group(d, ["machine_id", "window_start"], cols, ts="received_at", tie="frame_id")
-        _write_batch(winners.withColumn("date", F.to_date("window_start")), out, batch_id, "window_start")
+        windowed = decode_frames(df).withColumn("window_start", epoch_window_start("received_at", seconds))
+        tables.add(_last_frames(windowed), "relay", _last_frames)
     return run(frames.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
+def _requests(spark: SparkSession, out: str) -> DataFrame:
+    """The relayed frames with their label and upload request."""
+    query = upload_query(F.col("temperature"), F.col("humidity"), F.col("sound").cast("string"), F.col("health"))
+    return _last_frames(read_published(spark, out, "relay")).withColumn("health", health_rule()).withColumn("query", query)
+
+
 def read_hub_relay(spark: SparkSession, out: str, requests_path: str | None = None) -> DataFrame:
     """The relayed requests; optionally also written one per line."""
-    w = spark.read.parquet(out)
-    cols = ["frame_id", "received_at", "temperature", "humidity", "sound"]
-    best = last_per_group(w, ["machine_id", "window_start"], cols, ts="received_at", tie="frame_id")
-    labelled = best.withColumn("health", health_rule())
-    result = labelled.select(
-        "machine_id", "window_start", "frame_id", "temperature", "humidity", "sound", "health",
-        upload_query(F.col("temperature"), F.col("humidity"), F.col("sound").cast("string"),
-                     F.col("health")).alias("query"))
+    result = _requests(spark, out).select("machine_id", "window_start", "frame_id", *METRICS, "health", "query")
     if requests_path:
         result.select("query").write.mode("overwrite").text(requests_path)
     return result
 
 
-def _with_published(fresh: DataFrame, root: str, name: str) -> DataFrame:
-    """The rows of the published table, if there is one, and ``fresh``."""
-    try:
-        return read_published(fresh.sparkSession, root, name).select(*fresh.columns).unionByName(fresh)
-    except FileNotFoundError:
-        return fresh
-
-
-def stream_latest_status(log: DataFrame, table_root: str, checkpoint: str, processing_time: str | None = None):
-    """Continuously maintain each machine's current reading and bands in a
-    small updatable table (one row per machine, republished per batch)."""
+def compact_winners(spark: SparkSession, out: str) -> DataFrame:
+    """Fold all that the throttle and the relay stored under ``out`` into one row per
+    source, machine and window. Rows that land later still compete with these."""
+    tables = Publisher(spark, out)
+    tables.fold_all("throttle", _last_readings)
+    tables.fold_all("relay", _last_frames)
+    kept = read_throttle(spark, out).select(
+        F.lit("throttle").alias("source"), "machine_id", "window_start", F.col("reading_id").alias("id"), "ts",
+        *METRICS, "health", F.lit(None).cast("string").alias("query"))
+    return kept.unionByName(_requests(spark, out).select(
+        F.lit("relay").alias("source"), "machine_id", "window_start", F.col("frame_id").alias("id"),
+        F.col("received_at").alias("ts"), "temperature", "humidity", F.col("sound").cast("double").alias("sound"), "health", "query"))
+
+
+# ---------------------------------------------------------------- current tables
+
+#: Files that a current table's machines are dealt over, by a hash of their id. A table keeps its number.
+SPLITS = 16
+
+
+def _merge_current(tables: Publisher, fresh: DataFrame, name: str, latest: Callable[[DataFrame], DataFrame], splits: int) -> None:
+    """Merge a batch's rows, few per machine, with those of the table's splits that
+    hold the same machines, and publish only these splits again."""
+    spark = tables.spark
+    split = F.pmod(F.xxhash64("machine_id"), F.lit(splits)).cast("string")
+    fresh, path = stage(fresh, name)
+    touched = {r[0] for r in fresh.select(split).distinct().collect()}
+    if touched:
+        try:
+            rows = read_published(spark, tables.root, name, touched).select(*fresh.columns).unionByName(fresh)
+        except FileNotFoundError:
+            rows = fresh
+        tables.publish(latest(rows), name, split, touched)
+    discard(spark, path)
+
+
+def stream_latest_status(log: DataFrame, table_root: str, checkpoint: str, processing_time: str | None = None,
+                         splits: int = SPLITS):
+    """Continuously maintain each machine's current reading and bands in an updatable
+    table of one row per machine; a batch rewrites only the splits of its machines."""
     tables = Publisher(log.sparkSession, table_root)
 
+    def latest(rows: DataFrame) -> DataFrame:
+        return last_per_group(rows, ["machine_id"], _READING)
+
     def batch(df: DataFrame, batch_id: int) -> None:
-        fresh = last_per_group(df, ["machine_id"], _READING)
-        rows = _with_published(fresh, table_root, "latest_status")
-        tables.publish(last_per_group(rows, ["machine_id"], _READING), "latest_status")
+        _merge_current(tables, latest(df), "latest_status", latest, splits)
     return run(log.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
@@ -162,15 +198,17 @@ def read_latest_status(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def stream_live_tail(log: DataFrame, table_root: str, checkpoint: str, n: int = 31,
-                     processing_time: str | None = None):
+                     processing_time: str | None = None, splits: int = SPLITS):
     """Continuously maintain each machine's last ``n`` readings, the only state.
     A batch's rows are cut to ``n`` per machine in every task before they are
     shuffled, so a busy machine's history never meets in one place."""
     tables = Publisher(log.sparkSession, table_root)
 
+    def latest(rows: DataFrame) -> DataFrame:
+        return recent_tail(rows, n=n)
+
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = _with_published(df.select("machine_id", *_READING), table_root, "live_tail")
-        tables.publish(recent_tail(rows, n=n), "live_tail")
+        _merge_current(tables, latest(df), "live_tail", latest, splits)
     return run(log.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
@@ -182,60 +220,99 @@ def read_live_tail(spark: SparkSession, table_root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- partials and rollups
 
-def _land_and_rebuild(df: DataFrame, batch_id: int, root: str, keys=("machine_id",)) -> list[dt.date]:
-    """Land a batch, then rebuild the hourly partials of the hours it touched.
-
-    The batch's rows are written under their batch id (sorted by time, so
-    time-range filters skip row groups). For every touched date, only the
-    landed rows inside the span of touched hours are read back (copies of a
-    reading counted once) and their partials replace the stored rows of those
-    hours; the date partitions are then rewritten from a staged copy. Returns
-    the touched dates.
-    """
-    spark = df.sparkSession
-    landed = f"{root}/landed"
-    rows = df.select("reading_id", *keys, "ts", *METRICS, "health").withColumn("date", F.to_date("ts"))
-    _write_batch(rows, landed, batch_id, "ts")
-    # One small row per touched date: its first and last touched hour.
-    spans, spans_path = stage(rows.where("ts IS NOT NULL").groupBy("date").agg(
-        F.min(F.date_trunc("hour", "ts")).alias("_lo"), F.max(F.date_trunc("hour", "ts")).alias("_hi")), "touched")
-    dates = [r["date"] for r in spans.select("date").collect()]
-    if not dates:
-        return []
-    # The span table has one row per touched date: a bounded broadcast.
-    span_b = F.broadcast(spans)
-    touched = (spark.read.parquet(landed).where(F.col("date").isin(dates)).join(span_b, "date")
-               .where((F.col("ts") >= F.col("_lo")) & (F.col("ts") < F.col("_hi") + F.expr("INTERVAL 1 HOUR"))))
-    readings = (touched.where(F.col("health").isNotNull())
-                .select("reading_id", *keys, "ts", *METRICS, "health").distinct()
-                .withColumns({m: finite_or_null(F.col(m)) for m in METRICS}))
-    fresh = hourly_partials(readings, keys)
-    partials_path = f"{root}/partials"
-    try:
-        stored = spark.read.parquet(partials_path).where(F.col("date").isin(dates)).join(span_b, "date")
-        kept = stored.where((F.col("hour") < F.col("_lo")) | (F.col("hour") > F.col("_hi"))) \
-                     .drop("date", "_lo", "_hi")
-        merged = kept.unionByName(fresh)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        merged = fresh
-    update, update_path = stage(merged, "partials_update")
-    write_partials(update, partials_path)
-    discard(spark, spans_path)
-    discard(spark, update_path)
-    return dates
+def _land(df: DataFrame, root: str, writer: str, batch_id: int) -> None:
+    """Write a batch's rows, sorted by time, under their date, the stream's identity
+    and the batch's number: a replay replaces them, and no other stream does."""
+    (df.withColumns({"writer": F.lit(writer), "batch": F.lit(batch_id).cast("long")}).hint("rebalance", "date")
+     .sortWithinPartitions("date", "ts")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date", "writer", "batch").parquet(f"{root}/landed"))
+
+
+def _date(period: str = "hour") -> Column:
+    return F.date_format(period, "yyyy-MM-dd")
+
+
+class Partials:
+    """Mergeable partials of the landed log as a tree: hours, days and months. A batch
+    rebuilds the hours that it touched, and above them only their days and months."""
+
+    def __init__(self, spark: SparkSession, root: str, checkpoint: str, keys: Sequence[str] = ("machine_id",)):
+        self.root, self.keys = root, list(keys)
+        self.writer = _writer_id(spark, checkpoint)
+        self.tables = Publisher(spark, f"{root}/partials")
+
+    def add(self, df: DataFrame, batch_id: int) -> list[dt.date]:
+        """Land a batch and rebuild the hours between the first and the last that it
+        touched on each date, from all rows landed there; copies of a reading count
+        once. Returns the touched dates."""
+        spark = df.sparkSession
+        columns = ["reading_id", *self.keys, "ts", *METRICS, "health"]
+        rows = df.select(*columns, F.to_date("ts").alias("date"))
+        _land(rows, self.root, self.writer, batch_id)
+        hour = F.date_trunc("hour", "ts")
+        spans, path = stage(rows.where("ts IS NOT NULL").groupBy("date")
+                            .agg(F.min(hour).alias("_lo"), F.max(hour).alias("_hi")), "touched")
+        dates = sorted(r["date"] for r in spans.select("date").collect())
+        if dates:
+            # One row per touched date: a bounded broadcast.
+            touched = F.broadcast(spans)
+            landed = (spark.read.option("basePath", f"{self.root}/landed")
+                      .parquet(*[f"{self.root}/landed/date={d}" for d in dates]).join(touched, "date")
+                      .where((F.col("ts") >= F.col("_lo")) & (F.col("ts") < F.col("_hi") + F.expr("INTERVAL 1 HOUR"))))
+            readings = (landed.where(F.col("health").isNotNull()).select(*columns).distinct()
+                        .withColumns({m: finite_or_null(F.col(m)) for m in METRICS}))
+            fresh = hourly_partials(readings, self.keys)
+            names = [d.isoformat() for d in dates]
+            try:
+                stored = read_published(spark, self.tables.root, "hour", names)
+            except FileNotFoundError:
+                pass
+            else:
+                within = F.col("hour").between(F.col("_lo"), F.col("_hi"))
+                fresh = fresh.unionByName(stored.join(touched, F.to_date("hour") == F.col("date"))
+                                          .where(~within).select(*fresh.columns))
+            self.tables.publish(fresh, "hour", _date(), names)
+        discard(spark, path)
+        return dates
+
+    def add_above(self, dates: list[dt.date]) -> None:
+        """Merge the touched dates' hours into days, and their days into months."""
+        spark, names = self.tables.spark, [d.isoformat() for d in dates]
+        months, years = sorted({n[:7] for n in names}), sorted({n[:4] for n in names})
+        days = coarser_partials(read_published(spark, self.tables.root, "hour", names), "day", self.keys)
+        self.tables.update(days, "day", F.date_format("hour", "yyyy-MM"), months, _date().isin(names))
+        whole = coarser_partials(read_published(spark, self.tables.root, "day", months), "month", self.keys)
+        self.tables.update(whole, "month", F.date_format("hour", "yyyy"), years, F.date_format("hour", "yyyy-MM").isin(months))
+
+    def periods(self, timeframe: str, dates: list[dt.date]) -> tuple[DataFrame, set[str]]:
+        """Statistics of the periods that hold one of ``dates``, and their label dates,
+        merged from the coarsest partials that nest in them."""
+        labels = {_period_label(d, timeframe) for d in dates}
+        if timeframe == "hourly":
+            level, parts = "hour", labels
+        elif timeframe == "weekly":  # a week may begin in the month before its label's
+            ends = [dt.date.fromisoformat(d) for d in labels]
+            level, parts = "day", {d.isoformat()[:7] for e in ends for d in (e, e - dt.timedelta(days=6))}
+        else:
+            level, parts = "month", {d[:4] for d in labels}
+        stored = read_published(self.tables.spark, self.tables.root, level, parts)
+        touched = stored.where(_date(bucket("hour", timeframe)).isin(sorted(labels)))
+        return merge_partials(touched, timeframe, self.keys, fill=False), labels
 
 
 def read_partials_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/partials").drop("date")
+    """The hourly partials that ``stream_hourly_partials`` keeps."""
+    return read_published(spark, f"{root}/partials", "hour")
 
 
 def stream_hourly_partials(log: DataFrame, root: str, checkpoint: str, processing_time: str | None = None):
     """Maintain per-machine hourly partials as rows land; late and replayed
     rows included, only touched dates rewritten."""
+    partials = Partials(log.sparkSession, root, checkpoint)
+
     def batch(df: DataFrame, batch_id: int) -> None:
-        _land_and_rebuild(df, batch_id, root)
+        partials.add(df, batch_id)
     return run(log.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
@@ -250,29 +327,29 @@ def _period_label(date: dt.date, timeframe: str) -> str:
     return date.isoformat()
 
 
-def _touched_periods(spark: SparkSession, root: str, timeframe: str, dates: list[dt.date]) -> tuple[DataFrame, set[str]]:
-    """Statistics of the periods that hold one of ``dates``, merged from the
-    stored partials of those periods alone, and the periods' label dates."""
-    labels = {_period_label(d, timeframe) for d in dates}
-    # Every hour of a date has the same label date, so whole dates are pruned.
-    label = F.to_date(bucket(F.col("date").cast("timestamp"), timeframe))
-    partials = spark.read.parquet(f"{root}/partials").where(label.cast("string").isin(sorted(labels))).drop("date")
-    return merge_partials(partials, timeframe, ["machine_id"], fill=False), labels
+def _publish_periods(tables: Publisher, rows: DataFrame, name: str, timeframe: str, labels: set[str]) -> None:
+    """Publish the periods labelled ``labels`` again. Hours lie in a part per date,
+    coarser periods in a part per year."""
+    if timeframe == "hourly":
+        tables.publish(rows, name, _date("bucket"), labels)
+    else:
+        tables.update(rows, name, F.date_format("bucket", "yyyy"), {d[:4] for d in labels}, _date("bucket").isin(sorted(labels)))
 
 
 def stream_refresh_rollups(log: DataFrame, root: str, checkpoint: str, processing_time: str | None = "10 minutes"):
-    """Keep the four per-machine rollups current: every trigger lands the
-    new rows, rebuilds the touched hours' partials, and merges and publishes
-    again only the periods that hold a touched date. Stored rollups have the
-    periods with readings; ``read_rollups`` adds the empty ones. A failure fails
-    the query."""
+    """Keep the four per-machine rollups current: every trigger lands the new rows,
+    rebuilds the touched path of the tree of partials, and publishes again only the
+    periods that hold a touched date. Stored rollups have the periods with readings;
+    ``read_rollups`` adds the empty ones. A failure fails the query."""
+    partials = Partials(log.sparkSession, root, checkpoint)
     tables = Publisher(log.sparkSession, f"{root}/rollups")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        if dates := _land_and_rebuild(df, batch_id, root):
+        if dates := partials.add(df, batch_id):
+            partials.add_above(dates)
             for tf in TIMEFRAMES:
-                stats, labels = _touched_periods(df.sparkSession, root, tf, dates)
-                tables.publish(stats, rollup_table_name(tf), "bucket", labels)
+                stats, labels = partials.periods(tf, dates)
+                _publish_periods(tables, stats, rollup_table_name(tf), tf, labels)
     return run(log.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
@@ -295,22 +372,24 @@ def stream_scored_rollups(log: DataFrame, root: str, checkpoint: str, bundles: M
     touched periods whose statistics changed; all others keep their stored label.
     Each timeframe is a published table of its own. A timeframe without a forest
     has null labels. A failure fails the query."""
-    tables = Publisher(log.sparkSession, root)
+    partials, tables = Partials(log.sparkSession, root, checkpoint), Publisher(log.sparkSession, root)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        if dates := _land_and_rebuild(df, batch_id, root):
+        if dates := partials.add(df, batch_id):
+            if set(bundles) != {"hourly"}:
+                partials.add_above(dates)
             for timeframe, bundle in bundles.items():
-                _publish_scored(tables, timeframe, bundle, dates)
+                _publish_scored(tables, timeframe, bundle, *partials.periods(timeframe, dates))
     return run(log.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
-def _publish_scored(tables: Publisher, timeframe: str, bundle: Bundle | None, dates: list[dt.date]) -> None:
+def _publish_scored(tables: Publisher, timeframe: str, bundle: Bundle | None, periods: DataFrame, labels: set[str]) -> None:
     spark, root, name = tables.spark, tables.root, f"scored_{timeframe}"
     columns = rollup_columns(["machine_id"])
-    periods, labels = _touched_periods(spark, root, timeframe, dates)
+    parts = labels if timeframe == "hourly" else {d[:4] for d in labels}
     staged: list[str] = []
     try:
-        stored = read_published(spark, root, name).where(F.to_date("bucket").cast("string").isin(sorted(labels)))
+        stored = read_published(spark, root, name, parts).where(_date("bucket").isin(sorted(labels)))
     except FileNotFoundError:
         scored = with_label(bundle, periods)
     else:
@@ -318,7 +397,7 @@ def _publish_scored(tables: Publisher, timeframe: str, bundle: Bundle | None, da
         staged.append(changed_path)
         kept = stored.join(changed.select("machine_id", "bucket"), ["machine_id", "bucket"], "left_anti")
         scored = kept.unionByName(with_label(bundle, changed).select(*columns, "predicted_health"))
-    tables.publish(scored.select(*columns, "predicted_health"), name, "bucket", labels)
+    _publish_periods(tables, scored.select(*columns, "predicted_health"), name, timeframe, labels)
     for path in staged:
         discard(spark, path)
 

@@ -10,10 +10,10 @@ from machwatch.ml import forest as FO
 from machwatch.operators.coverage import complete_rows
 from machwatch.operators.live import latest_reading, recent_tail, throttle
 from machwatch.operators.rollup import hourly_partials, rollup, rollup_all
-from machwatch.plans.rollups import FLEET_HOURLY_ROLLUP_SQL, ROLLUP_MONTHLY_SQL, labelled_readings
+from machwatch.plans.rollups import FLEET_HOURLY_ROLLUP_SQL, ROLLUP_ALL_SQL, ROLLUP_MONTHLY_SQL, labelled_readings
 from machwatch.schema import SENSOR_LOG_SCHEMA
 from machwatch.session import new_run_dir
-from machwatch.sources.store import Publisher, read_published
+from machwatch.sources.store import Publisher, published_paths, read_published
 from machwatch.streaming import jobs as J
 from machwatch.streaming.sources import read_stream
 from tests.compare import assert_same, duck
@@ -97,6 +97,15 @@ def test_current_tables_resume_and_equal_batch(spark, small):
     for table in ("latest_status", "live_tail"):
         assert len([v for v in os.listdir(f"{local}/t/{table}") if v.startswith("v-")]) <= 4
 
+    # A batch of one machine leaves the files of all other splits in place.
+    before = set(published_paths(spark, f"{local}/t", "latest_status"))
+    one = log.orderBy("machine_id").limit(1).withColumn("ts", F.expr("timestamp'2030-01-01 00:00:00'"))
+    one.write.parquet(f"{local}/one")
+    J.stream_latest_status(read_stream(spark, f"{local}/one", SENSOR_LOG_SCHEMA), f"{local}/t", f"{local}/cp_one")
+    after = set(published_paths(spark, f"{local}/t", "latest_status"))
+    assert len(before - after) == len(after - before) == 1 and len(before) > 1
+    assert J.read_latest_status(spark, f"{local}/t").where("ts > '2029-01-01'").count() == 1
+
 
 def test_scored_rollups_equal_the_batch(spark, small):
     """Periods scored as rows land, late ones included and across a restart, have
@@ -122,13 +131,68 @@ def test_scored_rollups_equal_the_batch(spark, small):
 def test_published_dates_stay_or_give_way(spark):
     """Only replaced dates change; a version without rows still has columns."""
     root = new_run_dir(spark, "dates")
-    tables = Publisher(spark, root)
+    tables, part = Publisher(spark, root), F.date_format("bucket", "yyyy-MM-dd")
 
     def row(date: int, value: int):
         return spark.range(1).selectExpr(f"timestamp'2024-03-0{date} 10:00:00' AS bucket", f"{value} AS v")
 
-    tables.publish(row(1, 1).limit(0), "t", "bucket", ["2024-03-01"])
+    tables.publish(row(1, 1).limit(0), "t", part, ["2024-03-01"])
     assert read_published(spark, root, "t").columns == ["bucket", "v"] and read_published(spark, root, "t").count() == 0
     for date, value in ((1, 1), (2, 2), (1, 3)):
-        tables.publish(row(date, value), "t", "bucket", [f"2024-03-0{date}"])
+        tables.publish(row(date, value), "t", part, [f"2024-03-0{date}"])
     assert sorted(r["v"] for r in read_published(spark, root, "t").collect()) == [2, 3]
+
+
+def test_rows_stay_when_a_stream_begins_anew(spark, small):
+    """Files that a new checkpoint brings join those landed under the old one, even
+    after the old source files are gone; landing a file twice counts it once."""
+    local = new_run_dir(spark, "test_new_checkpoint").removeprefix("file:")
+    paths = _split_log(spark, small, f"{local}/parts", parts=2)
+    for turn, path in enumerate([*paths, paths[0]]):
+        J.stream_refresh_rollups(read_stream(spark, path, SENSOR_LOG_SCHEMA), f"{local}/roll", f"{local}/cp-{turn}", processing_time=None)
+    got = J.read_rollups(spark, f"{local}/roll")
+    assert_same(got, duck(small, ROLLUP_ALL_SQL), ["timeframe", "machine_id", "bucket"])
+
+
+def test_a_late_hour_merges_one_path_of_the_tree(spark, small):
+    """A batch of one hour leaves the partials of all other dates, months and years in
+    place, and every period of the rollups that does not hold it."""
+    local = new_run_dir(spark, "test_tree").removeprefix("file:")
+    log = spark.read.parquet(f"{small}/sensor_log.parquet")
+    late = log.where("health IS NOT NULL").orderBy("ts").limit(1)
+    late.write.parquet(f"{local}/late")
+    log.join(late.select("reading_id"), "reading_id", "left_anti").select(log.columns).write.parquet(f"{local}/most")
+    tables = [("partials", t) for t in ("hour", "day", "month")] + [("rollups", f"rollup_{t}") for t in ("hourly", "weekly", "monthly", "yearly")]
+
+    def files():
+        return {t: set(published_paths(spark, f"{local}/r/{folder}", t)) for folder, t in tables}
+
+    J.stream_refresh_rollups(read_stream(spark, f"{local}/most", SENSOR_LOG_SCHEMA), f"{local}/r", f"{local}/cp", processing_time=None)
+    before = files()
+    J.stream_refresh_rollups(read_stream(spark, f"{local}/late", SENSOR_LOG_SCHEMA), f"{local}/r", f"{local}/cp2", processing_time=None)
+    after = files()
+    assert all(len(after[t] - before[t]) == 1 and len(before[t] - after[t]) <= 1 for _, t in tables)
+    assert_same(J.read_rollups(spark, f"{local}/r"), duck(small, ROLLUP_ALL_SQL), ["timeframe", "machine_id", "bucket"])
+
+
+def test_batches_are_folded_as_they_add_up(spark):
+    """Forty batches, each landed twice, leave few folders. At every moment a reader sees
+    each key once with its best value, and a late better value still wins."""
+    root = new_run_dir(spark, "test_folds").removeprefix("file:")
+
+    def best(rows):
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    tables = Publisher(spark, root)
+    for i in range(40):
+        if i == 20:
+            tables = Publisher(spark, root)  # the stream was stopped and started again
+        batch = spark.range(1).selectExpr(f"{i % 3} AS k", f"{100 - i if i < 39 else 500} AS v")
+        for _ in range(2):
+            tables.add(batch, "t", best, fan=4)
+        if i in (5, 39):
+            want = {0: 500 if i == 39 else 100, 1: 99, 2: 98}
+            assert {r["k"]: r["v"] for r in best(read_published(spark, root, "t")).collect()} == want
+    assert len(published_paths(spark, root, "t")) <= 3 * 4  # 80 batches: levels 0 to 3
+    tables.fold_all("t", best)
+    assert len(published_paths(spark, root, "t")) == 1 and read_published(spark, root, "t").count() == 3
