@@ -103,6 +103,12 @@ def put_file(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not write {target}")
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it doesn't exist."""
+    fs, p, _ = _fs(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def part_files(spark: SparkSession, folder: str) -> list[str]:
     """The data files that Spark wrote to ``folder``, in the order of their parts."""
     fs, p, _ = _fs(spark, folder)

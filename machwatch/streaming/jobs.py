@@ -13,17 +13,17 @@ Patterns used:
   split by a hash of the machine. Each batch is merged with the splits of its machines,
   and only these are published again.
 * **Land, then rebuild what was touched** (hourly partials, rollups, scores): each
-  batch lands its rows under its stream's identity and its number, then recomputes the
-  partials of the hours it touched from all landed rows (copies of a reading counted
-  once), and above them their days and months. Only rollup periods that hold a touched
+  batch lands its rows beside those of earlier ones, then recomputes the partials of
+  the hours it touched from all landed rows (copies of a reading counted once), and
+  above them their days and months. Only rollup periods that hold a touched
   date are merged again, and published beside the others, which stay in place.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +38,7 @@ from machwatch.operators.rollup import coarser_partials, fill_gaps, hourly_parti
 from machwatch.schema import METRICS, STAT_COLUMNS, TIMEFRAMES
 from machwatch.sources.frames import decode_frames
 from machwatch.sources.requests import ingest_requests
-from machwatch.sources.store import (Publisher, read_published, read_rollup, read_text_file, rollup_table_name,
-                                     write_text_file)
+from machwatch.sources.store import Publisher, read_published, read_rollup, rollup_table_name
 from machwatch.session import discard, stage
 from machwatch.streaming.sources import run
 
@@ -47,16 +46,6 @@ _READING = ["reading_id", "ts", "temperature", "humidity", "sound", "health"]
 _FRAME = ["frame_id", "received_at", "temperature", "humidity", "sound"]
 
 
-def _writer_id(spark: SparkSession, checkpoint: str) -> str:
-    """The identity of the stream that a checkpoint belongs to, kept beside it.
-    Batch numbers begin again with every new checkpoint, identities do not repeat."""
-    path = f"{checkpoint}/writer-id"
-    if not (known := read_text_file(spark, path)):
-        known = uuid.uuid4().hex[:12]
-        write_text_file(spark, path, known)
-    return known
-
-
 # ---------------------------------------------------------------- append jobs
 
 def frames_to_log(frames: DataFrame) -> DataFrame:
@@ -220,13 +209,14 @@ def read_live_tail(spark: SparkSession, table_root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- partials and rollups
 
-def _land(df: DataFrame, root: str, writer: str, batch_id: int) -> None:
-    """Write a batch's rows, sorted by time, under their date, the stream's identity
-    and the batch's number: a replay replaces them, and no other stream does."""
-    (df.withColumns({"writer": F.lit(writer), "batch": F.lit(batch_id).cast("long")}).hint("rebalance", "date")
-     .sortWithinPartitions("date", "ts")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", "writer", "batch").parquet(f"{root}/landed"))
+def _land(df: DataFrame, root: str) -> None:
+    """Add a batch's rows, sorted by time, to the landed rows of their dates. Nothing
+    landed is ever replaced, whichever stream or checkpoint it came from; rows that a
+    replay lands again are copies, and readers count copies once. So tasks may move
+    their own files into place, which spares the Spark driver moving them in turn."""
+    (df.hint("rebalance", "date").sortWithinPartitions("date", "ts")
+     .write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+     .partitionBy("date").parquet(f"{root}/landed"))
 
 
 def _date(period: str = "hour") -> Column:
@@ -237,19 +227,18 @@ class Partials:
     """Mergeable partials of the landed log as a tree: hours, days and months. A batch
     rebuilds the hours that it touched, and above them only their days and months."""
 
-    def __init__(self, spark: SparkSession, root: str, checkpoint: str, keys: Sequence[str] = ("machine_id",)):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = ("machine_id",)):
         self.root, self.keys = root, list(keys)
-        self.writer = _writer_id(spark, checkpoint)
         self.tables = Publisher(spark, f"{root}/partials")
 
-    def add(self, df: DataFrame, batch_id: int) -> list[dt.date]:
+    def add(self, df: DataFrame) -> list[dt.date]:
         """Land a batch and rebuild the hours between the first and the last that it
         touched on each date, from all rows landed there; copies of a reading count
         once. Returns the touched dates."""
         spark = df.sparkSession
         columns = ["reading_id", *self.keys, "ts", *METRICS, "health"]
         rows = df.select(*columns, F.to_date("ts").alias("date"))
-        _land(rows, self.root, self.writer, batch_id)
+        _land(rows, self.root)
         hour = F.date_trunc("hour", "ts")
         spans, path = stage(rows.where("ts IS NOT NULL").groupBy("date")
                             .agg(F.min(hour).alias("_lo"), F.max(hour).alias("_hi")), "touched")
@@ -309,10 +298,10 @@ def read_partials_table(spark: SparkSession, root: str) -> DataFrame:
 def stream_hourly_partials(log: DataFrame, root: str, checkpoint: str, processing_time: str | None = None):
     """Maintain per-machine hourly partials as rows land; late and replayed
     rows included, only touched dates rewritten."""
-    partials = Partials(log.sparkSession, root, checkpoint)
+    partials = Partials(log.sparkSession, root)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        partials.add(df, batch_id)
+        partials.add(df)
     return run(log.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
@@ -341,15 +330,22 @@ def stream_refresh_rollups(log: DataFrame, root: str, checkpoint: str, processin
     rebuilds the touched path of the tree of partials, and publishes again only the
     periods that hold a touched date. Stored rollups have the periods with readings;
     ``read_rollups`` adds the empty ones. A failure fails the query."""
-    partials = Partials(log.sparkSession, root, checkpoint)
+    partials = Partials(log.sparkSession, root)
     tables = Publisher(log.sparkSession, f"{root}/rollups")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        if dates := partials.add(df, batch_id):
-            partials.add_above(dates)
-            for tf in TIMEFRAMES:
-                stats, labels = partials.periods(tf, dates)
-                _publish_periods(tables, stats, rollup_table_name(tf), tf, labels)
+        if dates := partials.add(df):
+            def publish(*timeframes: str) -> None:
+                for tf in timeframes:
+                    stats, labels = partials.periods(tf, dates)
+                    _publish_periods(tables, stats, rollup_table_name(tf), tf, labels)
+
+            # The hours are complete; their rollup is published while days and months are merged.
+            with ThreadPoolExecutor(1) as beside:
+                hourly = beside.submit(publish, "hourly")
+                partials.add_above(dates)
+                publish(*[tf for tf in TIMEFRAMES if tf != "hourly"])
+                hourly.result()
     return run(log.writeStream.foreachBatch(batch), checkpoint, processing_time)
 
 
@@ -372,10 +368,10 @@ def stream_scored_rollups(log: DataFrame, root: str, checkpoint: str, bundles: M
     touched periods whose statistics changed; all others keep their stored label.
     Each timeframe is a published table of its own. A timeframe without a forest
     has null labels. A failure fails the query."""
-    partials, tables = Partials(log.sparkSession, root, checkpoint), Publisher(log.sparkSession, root)
+    partials, tables = Partials(log.sparkSession, root), Publisher(log.sparkSession, root)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        if dates := partials.add(df, batch_id):
+        if dates := partials.add(df):
             if set(bundles) != {"hourly"}:
                 partials.add_above(dates)
             for timeframe, bundle in bundles.items():
