@@ -23,21 +23,22 @@ from pyspark.sql.functions import pandas_udf
 #: One attribute: its name and its value, in double, single or no quotes. A quote that
 #: is never closed counts as part of a name, so reading goes on and never turns back.
 ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(?!["'])([^\s>]*+)))?+""")
-#: Comments, declarations and tags. A quoted value may hold ">".
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|"
+#: Comments, declarations and tags. A quoted value may hold ">". A comment may end at once.
+MARKUP = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|"
                     + re.sub(r"\((?!\?)", "(?:", ATTRIBUTE.pattern) + ")*+)>", re.S)
-HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
+#: The declarations of a style that hide text or show it again.
+STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)", re.I)
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text up to their own end tag.
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
-NEVER_SHOWN = set("audio canvas datalist dialog head iframe noembed noframes noscript object script style "
+NEVER_SHOWN = set("audio canvas datalist head iframe noembed noframes noscript object script style "
                   "template title video".split())
 IN_HEAD = set("base link meta noscript script style template title".split())
 #: Blocks with a blank line around them, and blocks on lines of their own.
 SPACED = set("article blockquote dl fieldset figure h1 h2 h3 h4 h5 h6 hr ol p pre section table ul".split())
-BLOCKS = SPACED | set("address aside body caption center dd details dir div dt figcaption footer form header html "
+BLOCKS = SPACED | set("address aside body caption center dd details dialog dir div dt figcaption footer form header html "
                       "legend li main menu nav option summary tbody td tfoot th thead tr".split())
 #: An opening tag ends these open elements, up to the nearest one of the second set.
 IMPLIED_ENDS = {
@@ -81,22 +82,29 @@ class Flow:
 @dataclass
 class Element:
     tag: str
-    shown: bool
+    shown: bool  # has a place in the layout
+    visible: bool = True  # its own text shows there
     keeps_spaces: bool = False
     items: int = 0
     rows: list[list[str]] = field(default_factory=list)
     outer: Flow | None = None
 
 
-def hides(attributes: str) -> bool:
-    """Whether a tag's attributes hide its element: one named hidden, or the style."""
+def visibility(tag: str, attributes: str, inherited: bool) -> tuple[bool, bool]:
+    """Whether an element has a place in the layout, and whether its text is visible
+    there. Without a place nothing inside it shows; hidden text only passes its state
+    on, so that elements inside can be visible again."""
     low = attributes.lower()
-    if "hidden" not in low and "style" not in low:
-        return False
+    if tag in NEVER_SHOWN:
+        return False, inherited
+    if tag != "dialog" and "hidden" not in low and "style" not in low:
+        return True, inherited
     values: dict[str, str] = {}
     for name, *value in ATTRIBUTE.findall(attributes):
         values.setdefault(name.lower(), "".join(value))  # of repeated attributes, the first counts
-    return "hidden" in values or HIDDEN_STYLE.search(unescape(values.get("style", ""))) is not None
+    style = {k.lower(): v.lower() for k, v in STYLE.findall(unescape(values.get("style", "")))}  # the last counts
+    placed = style.get("display") != "none" and "hidden" not in values and (tag != "dialog" or "open" in values)
+    return placed, {"hidden": False, "collapse": False, "visible": True}.get(style.get("visibility"), inherited)
 
 
 def aligned(rows: list[list[str]]) -> str:
@@ -142,7 +150,7 @@ class Page:
         while m := MARKUP.search(html, at, last):
             if m.start() > at:
                 self.show(html[at:m.start()])
-            at = len(html) if m[0].startswith("<!--") and not m[0].endswith("-->") else m.end()
+            at = len(html) if m[0].startswith("<!--") and not m[0].endswith(("-->", "--!>")) else m.end()
             tag = (m[2] or "").lower()
             if not tag:
                 continue
@@ -163,7 +171,7 @@ class Page:
     def show(self, text: str) -> None:
         if self.open[-1].tag == "head" and text.strip():
             self.close()
-        if self.open[-1].shown:
+        if self.open[-1].shown and self.open[-1].visible:
             self.flow.add(unescape(text) if "&" in text else text, self.open[-1].keeps_spaces)
 
     def start(self, tag: str, attributes: str) -> None:
@@ -175,15 +183,16 @@ class Page:
             ends, within = IMPLIED_ENDS[tag]
             while self.end_through(ends, within):
                 pass
-        shown = self.open[-1].shown and tag not in NEVER_SHOWN and not hides(attributes)
+        placed, visible = visibility(tag, attributes, self.open[-1].visible)
+        shown = self.open[-1].shown and placed
         if shown and tag in BLOCKS or tag == "br" and shown:
             nested = tag in ("ul", "ol") and self.places["li"]
             self.flow.line(self.flow.breaks + 1 if tag == "br" else 2 if tag in SPACED and not nested else 1)
         if tag in VOID:
             return
-        element = Element(tag, shown, self.open[-1].keeps_spaces or tag in ("pre", "textarea"))
+        element = Element(tag, shown, visible, self.open[-1].keeps_spaces or tag in ("pre", "textarea"))
         if shown and tag == "li":
-            self.mark_item()
+            self.mark_item(visible)
         elif shown and tag == "tr" and (table := self.table()):
             table.rows.append([])
         elif shown and tag in ("td", "th", "table", "caption") and self.flows < DEEPEST:
@@ -192,7 +201,7 @@ class Page:
         self.places[tag].append(len(self.open))
         self.open.append(element)
 
-    def mark_item(self) -> None:
+    def mark_item(self, visible: bool) -> None:
         lists = ("ul", "ol", "menu", "dir")
         number = ""
         if nearest := self.nearest(lists):
@@ -200,7 +209,8 @@ class Page:
             around.items += 1
             number = f"{around.items}." if around.tag == "ol" else ""
         depth = min(sum(len(self.places[t]) for t in lists), DEEPEST)
-        self.flow.add("  " * max(0, depth - 1) + (number or "-") + " ", keep_spaces=True)
+        if visible:
+            self.flow.add("  " * max(0, depth - 1) + (number or "-") + " ", keep_spaces=True)
 
     def table(self) -> Element | None:
         """The innermost open table, if it is laid out as one."""

@@ -220,3 +220,40 @@ def test_deep_and_broken_pages_end():
     for html in ("<div>" * 50_000 + "x", "<p><button>" + "<div>" * 50_000, "<ul><li>" * 10_000 + "x", "<a href=\"" * 20_000, "<table><td>" * 2000 + "x", "<!--" * 10_000,
                  "<a x=\"><a y='\" " * 50_000 + ">", "<a x=\"" * 50_001 + ">", "<a x='>" * 50_001):
         html_text.visible_text(html)
+
+
+@pytest.mark.parametrize("html, text", [
+    ("a<!--><p>rest of the page</p>", "a\n\nrest of the page"), ("a<!---><b>b</b>", "ab"),
+    ("a<!-- c --!>b", "ab"), ("a<!-- c -- > --!>b<!-- d -->c", "abc"), ("a<!-- never closed <b>b</b>", "a"),
+    ("<dialog open>shown</dialog>z", "shown\nz"), ("<dialog>no</dialog>z", "z"),
+    ("<div style='visibility:hidden'>a<span style='visibility:visible'>b</span></div>c", "b\nc"),
+    ("<div style='display:none'>a<span style='visibility:visible;display:block'>b</span></div>c", "c"),
+    ("<i style='display:none;display:inline'>a</i>", "a"),
+])
+def test_visibility_rules(html, text):
+    assert html_text.visible_text(html) == text
+
+
+def test_generated_pages_show_exactly_their_visible_words():
+    """Random trees whose visible words are known while they are written."""
+    rng = random.Random(8)
+    hiding = {"": None, " hidden": "gone", " style='display: none'": "gone", " style=\"visibility:hidden\"": False,
+              " style='visibility:visible'": True, " title='a > b hidden'": None, " data-x=\"<p style='display:none'>\"": None}
+
+    def write(depth, placed, visible):
+        page, words = [], []
+        for _ in range(rng.randint(1, 4)):
+            word = f"w{rng.randint(0, 9999)}"
+            page.append(rng.choice(["", "<!-- no -->", "<!-->", "<!-- no --!>", "<script>if (a < b) no</script>", "<br>"]) + f" {word} ")
+            words += [word] if placed and visible else []
+            if depth:
+                tag, attributes = rng.choice(["div", "span", "ul", "b", "section", "blockquote", "pre"]), rng.choice(list(hiding))
+                effect = hiding[attributes]
+                inner, found = write(depth - 1, placed and effect != "gone", effect if isinstance(effect, bool) else visible)
+                page.append(f"<{tag}{attributes}>{inner}</{tag}>")
+                words += found
+        return "".join(page), words
+
+    for _ in range(300):
+        html, words = write(4, True, True)
+        assert html_text.visible_text(html).split() == words, html
