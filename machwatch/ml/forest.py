@@ -113,20 +113,20 @@ def save(bundle: Bundle, path: str) -> str:
 
 
 def _write_meta(bundle: Bundle, path: str) -> str:
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.builder.getOrCreate()
     write_text_file(spark, f"{path}/labels.json", json.dumps({"labels": bundle.labels, "features": bundle.features}))
     bundle.path = path
     return path
 
 
 def exists(path: str) -> bool:
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.builder.getOrCreate()
     return path_exists(spark, f"{path}/forest") and path_exists(spark, f"{path}/labels.json")
 
 
 def load(path: str) -> Bundle:
     """Load a stored bundle; both parts must exist."""
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.builder.getOrCreate()
     if not exists(path):
         raise FileNotFoundError(f"no stored model at {path}")
     meta = json.loads(read_text_file(spark, f"{path}/labels.json"))

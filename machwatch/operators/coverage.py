@@ -115,3 +115,15 @@ def mean_series(rollup: DataFrame, keys: list[str] | None = None) -> DataFrame:
     keys = keys or []
     return rollup.unpivot([*keys, "bucket"], [f"{m}_mean" for m in METRICS], "metric", "value") \
         .withColumn("metric", F.regexp_replace("metric", "_mean$", ""))
+
+
+def delivery_audit(due: DataFrame, logged: DataFrame) -> DataFrame:
+    """Per machine and day: uploads due from the hub's frames, uploads in the log, and
+    how many of each have the other. Both inputs have one row per machine and window."""
+    key = ["machine_id", "window_start"]
+    pairs = (due.select(*key, F.lit(1).alias("_due")).join(logged.select(*key, F.lit(1).alias("_logged")), key, "full")
+             .withColumn("date", F.to_date("window_start")))
+    due_, logged_ = F.col("_due").isNotNull(), F.col("_logged").isNotNull()
+    return pairs.groupBy("machine_id", "date").agg(
+        F.count("_due").alias("due"), F.count("_logged").alias("logged"), F.count_if(due_ & logged_).alias("delivered"),
+        F.count_if(due_ & ~logged_).alias("lost"), F.count_if(logged_ & ~due_).alias("unexplained"))

@@ -23,7 +23,7 @@ from machwatch.operators.rollup import rollup, rollup_all
 from machwatch.plans.ingest import history_rows_for_rollup, store_history_rollups
 from machwatch.plans.rollups import FLEET_HOURLY_ROLLUP_SQL, ROLLUP_WEEKLY_SQL, labelled_readings
 from machwatch.schema import METRICS, STAT_COLUMNS, TIMEFRAMES
-from machwatch.session import materialize, new_run_dir
+from machwatch.session import at_once, materialize, new_run_dir
 from machwatch.sources import sheets as SH
 from machwatch.sources.frames import decode_frames
 from machwatch.sources.log import dedupe_log, labelled, null_non_finite, scan_log
@@ -90,22 +90,23 @@ def training_matrix(spark: SparkSession, root: str) -> DataFrame:
                        F.col("health_mode").alias("label"))
 
 
-def fit_hourly_forest(spark: SparkSession, root: str, store: str) -> tuple[FO.Bundle, DataFrame]:
+def fit_hourly_forest(spark: SparkSession, root: str, store: str,
+                      params: FO.ForestParams = FO.ForestParams()) -> tuple[FO.Bundle, DataFrame]:
     """Fit the hourly forest on the train part of the complete hourly rows and
     store it under ``store``/hourly; returns the bundle and the split rows."""
     rows = training_rows(spark, root)
     split = materialize(split_column(rows, KEYS), "hourly_split")
     train = split.where(F.col("split") == "train")
-    bundle = FO.fit(train, "health_mode", FO.ROLLUP_FEATURES)
+    bundle = FO.fit(train, "health_mode", FO.ROLLUP_FEATURES, params=params)
     FO.save(bundle, f"{store}/hourly")
     return bundle, split
 
 
-def train_forest_hourly(spark: SparkSession, root: str) -> DataFrame:
+def train_forest_hourly(spark: SparkSession, root: str, params: FO.ForestParams = FO.ForestParams()) -> DataFrame:
     """Fit the hourly forest on the train rows, store it, and return its
     predictions for the held-out hours."""
     store = new_run_dir(spark, "train_forest_hourly")
-    bundle, split = fit_hourly_forest(spark, root, store)
+    bundle, split = fit_hourly_forest(spark, root, store, params)
     test = split.where(F.col("split") == "test")
     scored = FO.predict(bundle, test, "predicted")
     return scored.select(*KEYS, F.col("health_mode").alias("actual"), "predicted")
@@ -228,31 +229,33 @@ def train_timeframe(rollup_df: DataFrame, timeframe: str, model_root: str, id_co
     return (tf, "trained", n, k, n_test, acc)
 
 
-def train_condition_models(spark: SparkSession, root: str) -> DataFrame:
+def train_condition_models(spark: SparkSession, root: str, params: FO.ForestParams = FO.ForestParams()) -> DataFrame:
     """Offline training from the history files: rows with malformed stamps
     set aside and counted, four unkeyed rollups stored, then one forest per
     timeframe trained, evaluated (per-class report stored) and saved. One
     timeframe failing does not stop the others."""
     run = new_run_dir(spark, "train_condition_models")
-    return run_training(spark, root, run)
+    return run_training(spark, root, run, params=params)
 
 
-def run_training(spark: SparkSession, root: str, run: str, timeframes: Sequence[str] = TIMEFRAMES) -> DataFrame:
+def run_training(spark: SparkSession, root: str, run: str, timeframes: Sequence[str] = TIMEFRAMES,
+                 params: FO.ForestParams = FO.ForestParams()) -> DataFrame:
     sheet = read_table(spark, root, "sheet_rows")
     set_aside = SH.invalid_history_times(sheet)
     set_aside.write.mode("overwrite").parquet(f"{run}/set_aside")
     n_aside = spark.read.parquet(f"{run}/set_aside").count()
     write_text_file(spark, f"{run}/set_aside_count.txt", str(n_aside))
     rollups = store_history_rollups(history_rows_for_rollup(spark, root), f"{run}/rollups")
-    outcomes = []
-    for tf in timeframes:
+
+    def train(tf: str) -> tuple:
         try:
-            outcomes.append(train_timeframe(rollups.where(F.col("timeframe") == tf), tf, f"{run}/models",
-                                            ["bucket"], report_root=f"{run}/reports"))
+            return train_timeframe(rollups.where(F.col("timeframe") == tf), tf, f"{run}/models", ["bucket"], params,
+                                   report_root=f"{run}/reports")
         except Exception as err:  # one timeframe's failure is reported, not raised
             write_text_file(spark, f"{run}/failures/{tf}.txt", str(err))
-            outcomes.append((tf, f"failed: {type(err).__name__}", None, None, None, None))
-    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+            return (tf, f"failed: {type(err).__name__}", None, None, None, None)
+
+    return spark.createDataFrame(at_once(train, timeframes), OUTCOME_SCHEMA)
 
 
 def live_log_scoring(spark: SparkSession, root: str) -> DataFrame:
@@ -364,19 +367,19 @@ def save_models(spark: SparkSession, root: str) -> DataFrame:
     labels, rows scored and rows whose prediction equals their label."""
     run = new_run_dir(spark, "save_models")
     rollups = _fleet_rollups(spark, root)
-    out = []
-    for tf in TIMEFRAMES:
+
+    def stored(tf: str) -> tuple:
         part = rollups.where(F.col("timeframe") == tf).drop("timeframe")
         outcome = train_timeframe(part, tf, f"{run}/models", KEYS)
         if outcome[1] != "trained":
-            out.append((tf, None, [], 0, 0))
-            continue
+            return (tf, None, [], 0, 0)
         bundle = FO.load(f"{run}/models/{tf}")
         s = score(bundle, part).agg(F.count(F.lit(1)).alias("n"),
                                     F.sum((F.col("predicted_health") == F.col("health_mode")).cast("int")).alias("m")
                                     ).first()
-        out.append((tf, bundle.path, bundle.labels, int(s["n"]), int(s["m"] or 0)))
-    return spark.createDataFrame(out, "timeframe string, model_path string, labels array<string>, "
+        return (tf, bundle.path, bundle.labels, int(s["n"]), int(s["m"] or 0))
+
+    return spark.createDataFrame(at_once(stored, TIMEFRAMES), "timeframe string, model_path string, labels array<string>, "
                                       "n_scored bigint, n_matching bigint")
 
 
@@ -385,8 +388,8 @@ def model_status(spark: SparkSession, root: str) -> DataFrame:
     route), for bundles trained from the log's per-machine rollups."""
     run = new_run_dir(spark, "model_status")
     rollups = _fleet_rollups(spark, root)
-    for tf in TIMEFRAMES:
-        train_timeframe(rollups.where(F.col("timeframe") == tf).drop("timeframe"), tf, f"{run}/models", KEYS)
+    at_once(lambda tf: train_timeframe(rollups.where(F.col("timeframe") == tf).drop("timeframe"), tf, f"{run}/models", KEYS),
+            TIMEFRAMES)
     return status_of(spark, f"{run}/models")
 
 
@@ -426,16 +429,17 @@ def publish_models(spark: SparkSession, log: DataFrame, model_root: str, label:
     readings = null_non_finite(dedupe_log(labelled(log.select(
         "reading_id", "machine_id", "ts", *METRICS, "health"))))
     rollups = materialize(rollup_all(readings, keys=("machine_id",)), "refresh_rollups")
-    out = []
-    for tf in TIMEFRAMES:
+
+    def publish(tf: str) -> tuple:
         version = f"v-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
         tf_root = f"{model_root}/{tf}"
         res = train_timeframe(rollups.where(F.col("timeframe") == tf).drop("timeframe"), tf,
                               f"{tf_root}/{version}", KEYS)
         if res[1] == "trained":
             set_pointer(spark, tf_root, f"{version}/{tf}")
-        out.append((label, tf, version, res[1], res[2], res[5]))
-    return out
+        return (label, tf, version, res[1], res[2], res[5])
+
+    return at_once(publish, TIMEFRAMES)
 
 
 def current_model(spark: SparkSession, model_root: str, timeframe: str) -> FO.Bundle:

@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 
 from machwatch.functions.calendar import label_format, normalize_timeframe
 from machwatch.operators import coverage as C
+from machwatch.operators import drift as D
 from machwatch.operators import export as E
+from machwatch.operators.live import epoch_window_start
 from machwatch.operators.rollup import rollup, rollup_all as _rollup_all
+from machwatch.plans.ingest import HUB_FRAME_RELAY_SQL
+from machwatch.plans.live import THROTTLE_READINGS_SQL
 from machwatch.plans.oracle_sql import LOG_CTE, RAW_LOG_CTE, READINGS_CTE
 from machwatch.plans.rollups import FLEET_ROLLUPS_SQL, ROLLUP_ALL_SQL, ROLLUP_HOURLY_SQL, labelled_readings
 from machwatch.schema import METRICS, STAT_COLUMNS, TIMEFRAMES
 from machwatch.session import materialize, new_run_dir, work_root
-from machwatch.sources.log import dedupe_log, null_non_finite, scan_log
+from machwatch.sources.frames import decode_frames
+from machwatch.sources.log import dedupe_log, null_non_finite, readings, scan_log
 from machwatch.sources.store import (part_files, path_exists, put_file, read_in_order, read_rollup, write_in_order,
                                      write_rollup)
 from machwatch.sources.tables import read_table
@@ -42,6 +47,20 @@ def site_coverage(spark: SparkSession, root: str) -> DataFrame:
     return C.site_coverage(labelled_readings(spark, root), read_table(spark, root, "machines"))
 
 
+def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per machine and day, how many of the uploads due from the hub's frames
+    reached the reading log."""
+    frames = decode_frames(read_table(spark, root, "sensor_frames")).select(
+        "machine_id", epoch_window_start("received_at", 5).alias("window_start")).distinct()
+    logged = scan_log(spark, root, ["machine_id", "ts"]).select("machine_id", epoch_window_start("ts", 5).alias("window_start")).distinct()
+    return C.delivery_audit(frames, logged)
+
+
+def metric_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per machine, metric and month, how far the values moved from the month before."""
+    return D.metric_drift(readings(spark, root, ["reading_id", "machine_id", "ts", *METRICS]))
+
+
 def class_count(spark: SparkSession, root: str) -> DataFrame:
     """Per timeframe of the fleet rollups: labels present and complete rows."""
     return C.class_count(_rollup_all(labelled_readings(spark, root), keys=("machine_id",)))
@@ -200,3 +219,26 @@ FROM raw WHERE isfinite(temperature) AND isfinite(humidity) AND isfinite(sound)"
 ORDERED_LOG_EXPORT_SQL = f"""WITH {LOG_CTE}
 SELECT row_number() OVER (ORDER BY ts, reading_id) AS seq, reading_id, machine_id, ts, temperature, humidity, sound, health
 FROM log"""
+
+DELIVERY_AUDIT_SQL = f"""WITH due AS ({HUB_FRAME_RELAY_SQL}), logged AS ({THROTTLE_READINGS_SQL}),
+pairs AS (SELECT machine_id, CAST(timezone('UTC', window_start) AS DATE) AS date, d.frame_id, l.reading_id
+          FROM due d FULL JOIN logged l USING (machine_id, window_start))
+SELECT machine_id, date, count(frame_id) AS due, count(reading_id) AS logged,
+       count(*) FILTER (frame_id IS NOT NULL AND reading_id IS NOT NULL) AS delivered,
+       count(*) FILTER (reading_id IS NULL) AS lost, count(*) FILTER (frame_id IS NULL) AS unexplained
+FROM pairs GROUP BY ALL"""
+
+# The distance by its definition: at every value of either month, both shares counted anew.
+METRIC_DRIFT_SQL = f"""WITH {READINGS_CTE},
+v AS (SELECT machine_id, metric, CAST(last_day(ts) AS TIMESTAMP) AS month, value
+      FROM (SELECT machine_id, ts, temperature, humidity, sound FROM readings) UNPIVOT (value FOR metric IN (temperature, humidity, sound))),
+m AS (SELECT machine_id, metric, month, count(*) AS n, list(value) AS vals FROM v GROUP BY ALL),
+p AS (SELECT *, lag(month) OVER w AS previous_month, lag(n) OVER w AS n_previous, lag(vals) OVER w AS old
+      FROM m WINDOW w AS (PARTITION BY machine_id, metric ORDER BY month)),
+x AS (SELECT machine_id, metric, month, n, n_previous, vals, old, unnest(list_distinct(list_concat(vals, old))) AS edge
+      FROM p WHERE old IS NOT NULL),
+d AS (SELECT machine_id, metric, month,
+             max(abs(len(list_filter(vals, lambda e: e <= edge)) / n - len(list_filter(old, lambda e: e <= edge)) / n_previous)) AS distance
+      FROM x GROUP BY ALL)
+SELECT machine_id, metric, timezone('UTC', month) AS month, n, timezone('UTC', previous_month) AS previous_month, n_previous, distance
+FROM p LEFT JOIN d USING (machine_id, metric, month)"""

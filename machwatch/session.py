@@ -9,10 +9,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # Settings every job relies on: UTC calendar arithmetic, adaptive execution
 # (coalesces small shuffles, splits skewed join partitions at run time).
 SESSION_SETTINGS = {
@@ -112,3 +118,10 @@ def discard(spark: SparkSession, path: str) -> None:
     """Remove a folder that ``stage`` wrote in this run."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def at_once(work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """The results of ``work`` on a few items, in their order. Small jobs leave most of
+    a cluster idle, so their Spark jobs run side by side."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        return list(pool.map(work, items))

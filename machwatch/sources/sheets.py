@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from machwatch.functions.numeric import leading_number
-from machwatch.functions.timeparse import HISTORY_FORMATS, SHEET_FORMATS, parse_time
+from machwatch.functions.timeparse import HISTORY_FORMATS, LENIENT_FORMATS, SHEET_FORMATS, parse_time
 from machwatch.schema import EXPORT_HEADERS, METRICS
 
 HISTORY_PREFIX = "history/"
 LIVE_SHEET = "sheet/Sheet1"
+# Rows that are equal in these may be one reading, exported to several files.
+ALIKE = ["ts", *METRICS, "health"]
 
 
 def history_rows(sheet_rows: DataFrame) -> DataFrame:
@@ -57,6 +59,26 @@ def scan_live_sheet(sheet_rows: DataFrame) -> DataFrame:
     return typed_readings(live_rows(sheet_rows), SHEET_FORMATS, blank_is_null=False)
 
 
+def readings_of_all_files(sheet_rows: DataFrame) -> DataFrame:
+    """Typed readings of history files, exports and the live sheet, none counted twice.
+
+    Alike rows (equal time, metrics and label) of one file are readings of their own;
+    alike rows of several files are the same ones again. So of each set of alike rows
+    those of the file with the most stay, the first file by name where that ties. Rows
+    without a valid time are left out.
+    """
+    blank = (F.col("machine_health") == "") & F.col("source_file").startswith(HISTORY_PREFIX)
+    rows = typed_readings(sheet_rows.withColumn("machine_health", F.when(~F.coalesce(blank, F.lit(False)), F.col("machine_health"))),
+                          LENIENT_FORMATS, blank_is_null=False).where("ts IS NOT NULL")
+    files = rows.groupBy(*ALIKE, "source_file").agg(F.count(F.lit(1)).alias("n"))
+    best = files.groupBy(*ALIKE).agg(F.min(F.struct((-F.col("n")).alias("n"), "source_file")).alias("b")).select(
+        *[F.col(c).alias(f"_{c}") for c in ALIKE], F.col("b.source_file").alias("_file"))
+    same = F.col("source_file") == F.col("_file")
+    for c in ALIKE:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return rows.join(best, same, "left_semi")
+
+
 def invalid_history_times(sheet_rows: DataFrame) -> DataFrame:
     """History rows whose stamp is not a valid time in a history format."""
     rows = history_rows(sheet_rows)

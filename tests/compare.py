@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -34,6 +35,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if type(v) is dt.date:  # DuckDB's frames hold dates as midnights
+        return dt.datetime.combine(v, dt.time())
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not hasattr(v, "item")) or \
             (hasattr(v, "ndim") and getattr(v, "ndim", 0) > 0):
         return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))

@@ -5,6 +5,7 @@ import pytest
 
 from machwatch.plans import ingest, models
 from machwatch.session import new_run_dir
+from machwatch.sources.sheets import readings_of_all_files
 from machwatch.sources.store import publish_table, read_published, read_rollup
 
 
@@ -51,3 +52,16 @@ def test_stop_before_publishing_keeps_the_table(spark):
     assert read_published(spark, root, "t").count() == 23
     publish_table(spark.range(7), root, "t")
     assert read_published(spark, root, "t").count() == 7
+
+
+def test_backfilling_again_adds_nothing(spark, small):
+    """Neither the same files again nor a copy of one under another name."""
+    sheet = spark.read.parquet(f"{small}/sheet_rows.parquet")
+    log = new_run_dir(spark, "test_backfill") + "/log"
+    ingest.add_to_log(readings_of_all_files(sheet), log)
+    before = sorted(r["row_id"] for r in spark.read.parquet(log).collect())
+    copied = sheet.where("source_file LIKE 'history/2%'").selectExpr(
+        "row_id + 10000000 AS row_id", "'history/a-copy.csv' AS source_file", "stamp", "temperature", "humidity", "sound", "machine_health")
+    for again in (sheet, copied, sheet.unionByName(copied)):
+        ingest.add_to_log(readings_of_all_files(again), log)
+        assert sorted(r["row_id"] for r in spark.read.parquet(log).collect()) == before
