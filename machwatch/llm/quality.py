@@ -85,7 +85,8 @@ def shrunk_rates(scored: DataFrame, levels: list[str]) -> DataFrame:
 
     Returns the levels, ``rate`` and the overall ``prior``. Each level's share is
     shrunk towards its parent's as if ``m`` more documents had that one. m comes
-    from the spread between hosts beyond that of chance (method of moments).
+    from the spread between hosts beyond that of chance (method of moments). ``sums``
+    has each level's sum of ``p`` and its number of documents, for ``rate_without``.
     """
     finest = materialize(scored.groupBy(*levels).agg(F.sum("p").alias("good"), F.count("p").alias("n")), "site-counts")
     hosts = finest.groupBy(levels[0]).agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
@@ -95,13 +96,22 @@ def shrunk_rates(scored: DataFrame, levels: list[str]) -> DataFrame:
     chance = prior * (1 - prior)
     between = max((squares - good * good / n - chance * (groups - 1)) / n if n else 0, 1e-9)
     m = min(max(chance / between - 1, 1), 10_000)
-    rates, parent = finest, F.lit(prior)
+    rates, parent, sums = finest, F.lit(prior), []
     for depth in range(1, len(levels) + 1):
         keys = levels[:depth]
         own = finest.groupBy(*keys).agg(F.sum("good").alias("_good"), F.sum("n").alias("_n"))
-        rates = null_safe_join(rates, own, keys).withColumn("rate", (F.col("_good") + m * parent) / (F.col("_n") + m)).drop("_good", "_n")
+        rates = null_safe_join(rates, own, keys).withColumn("rate", (F.col("_good") + m * parent) / (F.col("_n") + m))
+        rates = rates.withColumnsRenamed({"_good": f"_good_{depth}", "_n": f"_n_{depth}"})
+        sums.append(F.struct(F.col(f"_good_{depth}").alias("good"), F.col(f"_n_{depth}").alias("n")))
         parent = F.col("rate")
-    return broadcast_if_small(rates.select(*levels, "rate", F.lit(prior).alias("prior")), "site-rates")
+    return broadcast_if_small(rates.select(*levels, "rate", F.lit(prior).alias("prior"), F.lit(m).alias("m"),
+                                           F.array(*sums).alias("sums")), "site-rates")
+
+
+def rate_without(p: Column, prior: Column, m: Column, sums: Column) -> Column:
+    """A site's rate as its other documents make it: one document's own ``p`` is taken
+    out of every level, so that it is no witness for itself."""
+    return F.aggregate(sums, prior, lambda parent, level: (level["good"] - p + m * parent) / (level["n"] - 1 + m))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -112,12 +122,13 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
 
 
 def assess(documents: DataFrame, labels: DataFrame, levels: list[str]) -> DataFrame:
-    """Add ``evidence`` (the document alone), ``site_rate`` (its host and path)
-    and ``quality``, the two combined: the posterior probability that the
-    document is good.
+    """Add ``evidence`` (the document alone), ``site_rate`` (the other documents of its
+    host and path) and ``quality``, the two combined: the posterior probability that
+    the document is good.
 
-    ``labels`` has ``doc_id`` and ``quality`` (0 or 1). All rows and columns are
-    kept; null texts count as empty, and null hosts or paths are groups too.
+    ``labels`` has ``doc_id`` and ``quality`` (0 or 1). All rows are kept, and all columns
+    but those named like a result, which give way; null texts count as empty, and null
+    hosts or paths are groups too.
     """
     weights = fit_classifier(documents, labels)
     scored = documents.withColumn("evidence", evidence("text", weights))
@@ -126,7 +137,10 @@ def assess(documents: DataFrame, labels: DataFrame, levels: list[str]) -> DataFr
     def odds(p: Column) -> Column:
         return F.log(p / (1 - p))
 
-    joined = null_safe_join(scored, rates.withColumnRenamed("rate", "site_rate"), levels)
-    inside = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), F.col("evidence")))
-    total = odds(inside) - odds(F.col("prior")) + odds(F.col("site_rate"))
-    return joined.withColumn("quality", 1 / (1 + F.exp(-total))).drop("prior")
+    site = F.struct("prior", "m", "sums").alias("_site")
+    joined = null_safe_join(scored, rates.select(*levels, site), levels)
+    own, prior = F.col("evidence"), F.col("_site.prior")
+    joined = joined.withColumn("site_rate", rate_without(own, prior, F.col("_site.m"), F.col("_site.sums")))
+    inside = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), own))
+    total = odds(inside) - odds(prior) + odds(F.col("site_rate"))
+    return joined.withColumn("quality", 1 / (1 + F.exp(-total))).drop("_site")

@@ -257,3 +257,23 @@ def test_generated_pages_show_exactly_their_visible_words():
     for _ in range(300):
         html, words = write(4, True, True)
         assert html_text.visible_text(html).split() == words, html
+
+
+def test_no_document_is_a_witness_for_itself(spark):
+    """Site rates against their definition: leave the document out, then sum up and shrink
+    level by level. Columns named like a step of the work do no harm."""
+    rng = random.Random(4)
+    rows = [(i, rng.choice(["junk!!! $$$", "Plain words, in a short text.", "Other words stand here."]) * rng.randint(1, 5),
+             rng.choice(["a", "b", None]), f"p{rng.randint(0, 20)}", 7, 8) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, host string, path string, prior int, site_rate int")
+    labels = spark.createDataFrame([(i, int("junk" not in t)) for i, t, *_ in rows[:100]], "doc_id bigint, quality int")
+    got = quality.assess(docs, labels, ["host", "path"]).collect()
+    assert len(got) == len(rows) and all(r["prior"] == 7 for r in got)
+    info = quality.shrunk_rates(quality.assess(docs, labels, ["host", "path"]).select("host", "path", F.col("evidence").alias("p")),
+                                ["host", "path"]).first()
+    for r in got:
+        rate = info["prior"]
+        for level in (["host"], ["host", "path"]):
+            others = [o["evidence"] for o in got if o["doc_id"] != r["doc_id"] and all(o[k] == r[k] for k in level)]
+            rate = (sum(others) + info["m"] * rate) / (len(others) + info["m"])
+        assert r["site_rate"] == pytest.approx(rate, rel=1e-9)
