@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from machwatch.ml import evaluate as EV
 from machwatch.ml import forest as FO
 from machwatch.ml import split
-from machwatch.ml.split import holdout_size, split_column
+from machwatch.ml.split import holdout_size, sample_of, split_column
 from machwatch.operators.coverage import complete_rows
 from machwatch.operators.rollup import rollup
 from machwatch.plans.rollups import labelled_readings
@@ -36,6 +36,25 @@ def test_split_is_refined_inside_a_full_bucket(spark, monkeypatch):
     assert {r["k"] for r in split_column(df, ["k"]).where("split = 'test'").collect()} == want
 
 
+def test_a_sample_is_bounded_and_partition_free(spark):
+    df = spark.range(20_000).withColumnRenamed("id", "k")
+    assert sample_of(df, ["k"], 20_000).count() == 20_000
+    few = sample_of(df, ["k"], 2_000)
+    assert few.count() == pytest.approx(2_000, rel=0.1)
+    assert few.exceptAll(sample_of(df.repartition(7), ["k"], 2_000)).count() == 0
+    # Of the rows that a split left for training, as large a share.
+    train = split_column(df, ["k"]).where("split = 'train'")
+    assert sample_of(train, ["k"], 1_600).count() == pytest.approx(1_600, rel=0.1)
+
+
+def test_reading_model_fitted_on_a_sample_labels_every_held_out_reading(spark, small):
+    from machwatch.plans import models
+    scored = models.train_reading_model(spark, small, fitted_readings=5_000).cache()
+    usual = scored.groupBy("actual").count().agg(F.max("count")).first()[0]
+    assert scored.count() == holdout_size(models._reading_rows(spark, small).count())
+    assert scored.where("actual = predicted").count() > usual
+
+
 def test_label_codes_follow_code_points(spark):
     df = spark.createDataFrame([("Warning",), ("Bad",), ("Good",), ("Critical",)], "l string")
     coded = FO.encode(df, FO.sorted_labels(df, "l"), "l", "c").collect()
