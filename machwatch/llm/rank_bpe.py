@@ -253,6 +253,10 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
+def _as_bytes(ids: np.ndarray) -> bytes:
+    return ids.astype("<u4", copy=False).tobytes()
+
+
 def encode(text: Column | str, ranks_path: str) -> Column:
     """Token ids of a text column as BINARY, little-endian unsigned 32-bit
     integers. Null and empty texts have none."""
@@ -261,7 +265,7 @@ def encode(text: Column | str, ranks_path: str) -> Column:
     @pandas_udf("binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([i.astype("<u4", copy=False).tobytes() for i in _codec(definition).encode(texts)], dtype=object)
+            yield pd.Series([_as_bytes(i) for i in _codec(definition).encode(texts)], dtype=object)
 
     return encoded(F.col(text) if isinstance(text, str) else text)
 
@@ -281,6 +285,19 @@ def decode(ids: Column | str, ranks_path: str) -> Column:
 
 def round_trip(documents: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``ids`` and ``decoded`` (bytes) of every document, one row each,
-    repeated documents included."""
-    ids = documents.select(F.col(id_col).alias("doc_id"), encode(text_col, ranks_path).alias("ids"))
-    return ids.withColumn("decoded", decode("ids", ranks_path))
+    repeated documents included.
+
+    Ids are decoded where they were made: ``encode`` and ``decode`` one after the other
+    would hold two Python processes and their tables for every task.
+    """
+    definition = read_ranks(ranks_path)
+
+    @pandas_udf("struct<ids:binary,decoded:binary>")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(definition)
+        for texts in batches:
+            ids = codec.encode(texts)
+            yield pd.DataFrame({"ids": [_as_bytes(i) for i in ids], "decoded": [codec.decode(i) for i in ids]}, dtype=object)
+
+    return (documents.select(F.col(id_col).alias("doc_id"), both(text_col).alias("both"))
+            .select("doc_id", "both.ids", "both.decoded"))

@@ -41,6 +41,8 @@ def test_rank_encoding_equals_the_library_and_decodes(spark, library):
         assert np.frombuffer(r["ids"], "<u4").tolist() == library.encode_ordinary(text or "")
         assert bytes(r["decoded"]) == (text or "").encode()
     assert rank_bpe.round_trip(docs.limit(0), RANKS).count() == 0
+    apart = docs.withColumn("ids", rank_bpe.encode("text", RANKS)).withColumn("decoded", rank_bpe.decode("ids", RANKS))
+    assert [tuple(r) for r in apart.select("doc_id", "ids", "decoded").orderBy("doc_id").collect()] == [tuple(r) for r in got]
 
 
 def test_small_blocks_and_single_words_merge_alike(monkeypatch, library):
