@@ -4,6 +4,7 @@ the live sheet, either as the ``sheet_rows`` table or as CSV files."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,23 +112,31 @@ def clean_headers(df: DataFrame) -> DataFrame:
 _HEADER_TO_COLUMN = {v: k for k, v in EXPORT_HEADERS.items()}
 
 
+# Files whose first lines are fetched at the same time.
+_OPEN_FILES = 32
+
+
 def _first_lines(spark: SparkSession, patterns: Sequence[str]) -> dict[str, str]:
-    """The header line of every file matching the glob patterns, read
-    through the Hadoop file system (one short line per file)."""
+    """The first line of every file matching the glob patterns, by path; empty files have
+    none. Lines are read through the Hadoop file system, many files at a time: a Spark
+    task can't stop after a file's first line, so tasks would read all files twice."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = {}
-    for pattern in patterns:
-        path = jvm.org.apache.hadoop.fs.Path(pattern)
-        fs = path.getFileSystem(conf)
-        for status in fs.globStatus(path) or []:
-            if status.isDirectory():
-                continue
-            stream = fs.open(status.getPath())
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            out[status.getPath().toString()] = reader.readLine() or ""
+
+    def first_line(path) -> str | None:
+        stream = path.getFileSystem(conf).open(path)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        try:
+            return reader.readLine()
+        finally:
             reader.close()
-    return out
+
+    globs = [jvm.org.apache.hadoop.fs.Path(pattern) for pattern in patterns]
+    paths = [status.getPath() for glob in globs for status in glob.getFileSystem(conf).globStatus(glob) or []
+             if not status.isDirectory()]
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        lines = list(pool.map(first_line, paths))
+    return {path.toString(): line for path, line in zip(paths, lines) if line is not None}
 
 
 def read_history_csv(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
