@@ -25,6 +25,8 @@ DOCUMENTS_PER_LANGUAGE = 3000
 #: Characters whose n-grams are counted at once, about.
 COUNTED_CHARS = 200_000
 
+_EDGE = 1  # a word edge's code: no letter has it, and no n-gram that starts with it equals a shorter one
+
 
 @functools.cache
 def _letters() -> np.ndarray:
@@ -43,9 +45,10 @@ def letter_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
     c = np.concatenate([[0], _letters()[codes], [0]])
     c = c[np.concatenate([[True], (c[1:] != 0) | (c[:-1] != 0)])]
+    c[c == 0] = _EDGE
     pairs = c[:-1] << 21 | c[1:]
-    triples = (pairs[:-1] << 21 | c[2:])[c[1:-1] > 0]
-    return np.unique(np.concatenate([c[c > 0], pairs[pairs > 0], triples]), return_counts=True)
+    triples = (pairs[:-1] << 21 | c[2:])[c[1:-1] != _EDGE]
+    return np.unique(np.concatenate([c[c != _EDGE], pairs, triples]), return_counts=True)
 
 
 @dataclass(frozen=True)

@@ -121,6 +121,20 @@ def test_secret_spans_equal_a_plain_scan(spark):
         assert [tuple(s) for s in r["spans"]] == want, text
 
 
+def test_passwords_access_keys_and_hex_strings_by_their_definition(spark):
+    """The first three kinds against patterns written out here."""
+    # Made-up credentials.
+    parts = ["password = hunter22", "API_KEY:'abc'", "apikey=abcdef", "token=secret:abcdefgh", "AKIA" + "A1" * 8, "AKIAshort",
+             "0123456789abcdef" * 2, "é ", " ", "Secret==", "passwd\": \"x/y+z_-.=", "0123456789ABCDEF" * 2, "AKIA" * 5, "x"]
+    kinds = [("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+             ("access", r"AKIA[A-Z0-9]+", 0, 20), ("hex", r"[0-9a-f]+", 0, 24)]
+    texts = ODD_TEXTS + ["".join(random.Random(i).choices(parts, k=8)) for i in range(200)]
+    for r in secret_scan.scan(documents(spark, texts).drop("spans")).collect():
+        want = sorted((m.start(), i, m.end(), kind) for i, (kind, pattern, group, least) in enumerate(kinds)
+                      for m in re.finditer(pattern, r["text"] or "", re.ASCII) if len(m[group]) >= least)
+        assert [tuple(s) for s in r["spans"] if s["order"] < 3] == want, r["text"]
+
+
 def test_trigram_queries():
     assert secret_scan.trigram_query("[0-9a-f]{24,}") == []
     assert secret_scan.trigram_query("AKIA[A-Z]+") == [frozenset({"aki", "kia"})]
@@ -177,6 +191,39 @@ def test_languages_held_out(spark):
     assert language_id.learn_profiles(docs.limit(0)).nearest("the") == ("und", 0.0)
 
 
+def _plain_ranks(text):
+    """A text's n-grams of one to three letters, ``_`` for a word edge, most frequent first;
+    equal counts by length, then by letters (``_`` before all of them)."""
+    counts = {}
+    for word in "".join(c.lower() if c.isalpha() else " " for c in text).split():
+        marked = f"_{word}_"
+        for size in (1, 2, 3):
+            for i in range(len(marked) - size + 1):
+                gram = marked[i:i + size]
+                if gram != "_":
+                    counts[gram] = counts.get(gram, 0) + 1
+    order = sorted(counts, key=lambda g: (-counts[g], len(g), [0 if c == "_" else ord(c) for c in g]))
+    return {g: rank for rank, g in enumerate(order[:language_id.PROFILE_GRAMS])}
+
+
+def test_languages_equal_a_plain_comparison_of_ranks(spark):
+    """Profiles and out-of-place distances worked out n-gram by n-gram."""
+    words = {"en": ["the", "which", "a", "thing", "of"], "de": ["der", "nicht", "schön", "auf", "Übung"], "ru": ["это", "не", "я"]}
+    rows = [(i, t, lang) for lang, w in words.items() for i, t in enumerate(random_texts(30, w))]
+    rows += [(90, "a thing, der 12 nicht!", None), (91, "x", None), (92, " 7 ", None), (93, None, "en"), (94, "日本語", None)]
+    profiles = language_id.learn_profiles(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    plain = {lang: _plain_ranks("\n".join(t for _, t, own in rows if own == lang and t)) for lang in sorted(words)}
+    most = language_id.PROFILE_GRAMS
+    for _, text, _ in rows:
+        own = _plain_ranks(text or "")
+        want = ("und", 0.0)
+        if own:
+            away = {lang: sum(abs(rank - ranks[g]) if g in ranks else most for g, rank in own.items()) for lang, ranks in plain.items()}
+            best = min(away, key=away.get)
+            want = (best, pytest.approx(1 - away[best] / (most * len(own))))
+        assert profiles.nearest(text) == want, text
+
+
 def test_quality_and_shrinkage(spark):
     good = random_texts(200, ["plain", "words", "here,", "and", "there."])
     texts = [t if i % 4 else t.upper().replace(" ", "!! ") for i, t in enumerate(good)] + [None]

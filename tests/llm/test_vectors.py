@@ -32,6 +32,23 @@ def test_links_and_groups(vectors, monkeypatch):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(900, 905))
 
 
+def test_links_are_found_across_many_small_buckets(spark, monkeypatch):
+    """Keys of several bits: pairs just above the threshold meet in one of many tables."""
+    monkeypatch.setattr(embedding_dedup, "BUCKET_ROWS", 16)
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((400, 24))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    away = rng.standard_normal(x.shape)
+    away -= (away * x).sum(axis=1, keepdims=True) * x
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    both = np.concatenate([x, 0.901 * x + np.sqrt(1 - 0.901 ** 2) * away])
+    assert embedding_dedup.table_sizes(len(both), 0.9)[0] >= 5
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(both)], "vec_id bigint, embedding array<double>")
+    got = embedding_dedup.near_duplicates(df, 0.9).toPandas().set_index("vec_id").sort_index()
+    want = (both @ both.T >= 0.9).sum(axis=1) - 1
+    assert (got.n_links <= want).all() and got.n_links.sum() >= 0.99 * want.sum() >= 0.99 * 800
+
+
 def test_nearest_neighbours_are_exact(vectors, monkeypatch):
     monkeypatch.setattr(curve_search, "BLOCK_ROWS", 64)
     x, df = vectors
