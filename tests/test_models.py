@@ -97,6 +97,16 @@ def test_forest_trains_stores_and_scores(spark, medium):
     assert all(r[0] is None for r in empty)
 
 
+def test_forests_take_no_more_tasks_than_their_rows_fill(spark, monkeypatch):
+    """Few rows are one task, however many partitions shuffles have; many are spread for memory."""
+    assert [FO.training_tasks(n, 12) for n in (0, 8_000, 20_000, 1_000_000, 6_000_000)] == [1, 1, 3, 12, 24]
+    used, real = [], FO.Pipeline.fit
+    monkeypatch.setattr(FO.Pipeline, "fit", lambda self, df: used.append(df.rdd.getNumPartitions()) or real(self, df))
+    rows = spark.range(100).selectExpr("double(id) AS x", "if(id < 50, 'Good', 'Bad') AS health")
+    bundle = FO.fit(rows, "health", ["x"], params=FO.ForestParams(num_trees=3, max_depth=2))
+    assert used == [1] and FO.predict(bundle, rows, "p").where("p = health").count() > 90
+
+
 def test_missing_model_is_reported(spark):
     with pytest.raises(FileNotFoundError):
         FO.load(new_run_dir(spark, "no_model") + "/hourly")
