@@ -1,5 +1,8 @@
 """The training jobs as a whole, with small forests."""
 
+import itertools
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +37,20 @@ def test_forests_trained_side_by_side_equal_those_trained_alone(spark, small, mo
     assert [a for a in alone if a[0] != "weekly"] == [t for t in together if t[0] != "weekly"]
 
 
+def test_months_of_the_backtest_are_fitted_side_by_side(spark, small, monkeypatch):
+    """The first two fits wait for each other: one after the other, they would never end."""
+    both, turn, real = threading.Barrier(2, timeout=60), itertools.count(), FO.fit
+
+    def fit(*args, **kwargs):
+        if next(turn) < 2:
+            both.wait()
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(FO, "fit", fit)
+    months = [r["month"] for r in models.retrain_backtest(spark, small, FO.ForestParams(num_trees=1, max_depth=1)).collect()]
+    assert len(months) > 2 and months == sorted(months)
+
+
 @pytest.fixture()
 def quick(monkeypatch):
     """Forests of a few trees wherever a job trains one."""
