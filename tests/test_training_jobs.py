@@ -51,6 +51,21 @@ def test_months_of_the_backtest_are_fitted_side_by_side(spark, small, monkeypatc
     assert len(months) > 2 and months == sorted(months)
 
 
+def test_forests_of_scored_rollups_are_fitted_side_by_side(spark, small, monkeypatch):
+    """All four timeframes wait for each other. Without forests, every label is null."""
+    from machwatch.plans import streams
+    all_four = threading.Barrier(4, timeout=60)
+
+    def fit(rows, path):
+        all_four.wait()
+
+    monkeypatch.setattr(models, "fit_complete_rows", fit)
+    monkeypatch.setattr(streams.J, "stream_scored_rollups", lambda log, root, checkpoint, bundles, processing_time: None)
+    monkeypatch.setattr(streams.J, "read_scored", lambda spark, root, tf, bundle: spark.createDataFrame([(bundle,)], "label string"))
+    rows = streams.stream_scored_rollups(spark, small).collect()
+    assert [tuple(r) for r in rows] == [(tf, None) for tf in TIMEFRAMES]
+
+
 @pytest.fixture()
 def quick(monkeypatch):
     """Forests of a few trees wherever a job trains one."""
