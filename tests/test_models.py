@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from machwatch.ml import evaluate as EV
 from machwatch.ml import forest as FO
 from machwatch.ml import split
+from machwatch.ml.cells import fit_by_cell, label_by_cell
 from machwatch.ml.split import holdout_size, sample_of, split_column
 from machwatch.operators.coverage import complete_rows
 from machwatch.operators.rollup import rollup
@@ -55,6 +56,25 @@ def test_reading_model_fitted_on_a_sample_labels_every_held_out_reading(spark, s
     assert scored.where("actual = predicted").count() > usual
 
 
+def test_cells_stand_for_all_their_readings(spark, monkeypatch):
+    """Rows put together weigh as much as all rows, and a cell's label is the one that the
+    forest gives each of its rows, missing values read as 0."""
+    rows = spark.range(30_000).selectExpr("id", "double(id % 997) AS x", "double(id % 2) AS y", "if(id % 997 > 400, 'Bad', 'Good') AS health")
+    fitted, real = [], FO.fit
+
+    def fit(train, *args, **kwargs):
+        fitted.append(train.agg(F.count(F.lit(1)), F.sum("_weight")).first())
+        return real(train, *args, **kwargs)
+
+    monkeypatch.setattr(FO, "fit", fit)
+    bundle = fit_by_cell(rows, "health", ["x", "y"], 1_000, FO.ForestParams(num_trees=5, max_depth=5))
+    assert fitted[0][0] < 1_200 and fitted[0][1] == pytest.approx(30_000)
+    odd = rows.unionByName(spark.sql("SELECT -1L AS id, double('NaN') AS x, double(NULL) AS y, 'Good' AS health"))
+    by_cell, by_row = label_by_cell(bundle, odd, "p"), FO.predict(bundle, odd, "p")
+    assert by_cell.count() == 30_001 and by_cell.exceptAll(by_row).count() == 0
+    assert by_cell.where("p = health").count() > 28_500
+
+
 def test_label_codes_follow_code_points(spark):
     df = spark.createDataFrame([("Warning",), ("Bad",), ("Good",), ("Critical",)], "l string")
     coded = FO.encode(df, FO.sorted_labels(df, "l"), "l", "c").collect()
