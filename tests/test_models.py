@@ -145,6 +145,13 @@ def test_final_status_covers_every_reading(spark, small):
     assert got.where("isnan(temperature)").count() > 0
 
 
+def test_final_status_labels_cells_not_readings(spark, small, monkeypatch):
+    """The forest labels each cell once, however many readings there are."""
+    from machwatch.plans import models
+    monkeypatch.setattr(FO, "predict", lambda *args: pytest.fail("every reading passed the forest"))
+    assert models.final_status(spark, small).where("model_health IS NOT NULL").count() > 0
+
+
 def test_model_status_reports_all_timeframes(spark, small):
     from machwatch.plans import models
     from machwatch.schema import TIMEFRAMES
