@@ -83,6 +83,14 @@ def test_stored_models_score_as_they_say(spark, small, quick):
     assert stored["hourly"]["n_matching"] == again.where("predicted_health = health_mode").count()
 
 
+def test_a_scored_rollup_is_built_once(spark, small, quick, monkeypatch):
+    """The forest learns from the rollup that it then scores."""
+    built, real = [], models.fleet_hourly
+    monkeypatch.setattr(models, "fleet_hourly", lambda *args: built.append(args) or real(*args))
+    scored = models.score_rollup(spark, small)
+    assert len(built) == 1 and scored.count() == real(spark, small).count()
+
+
 def test_refreshed_models_are_new_versions(spark, small, quick):
     rows = models.refresh_models(spark, small).collect()
     assert [(r["round"], r["timeframe"]) for r in rows] == [(r, tf) for r in ("early", "all") for tf in TIMEFRAMES]
