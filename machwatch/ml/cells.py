@@ -35,17 +35,19 @@ def _cuts(df: DataFrame, features: Sequence[str], bins: int) -> list[list[float]
 
 def fit_by_cell(train: DataFrame, label_col: str, features: Sequence[str], rows: int,
                 params: FO.ForestParams = FO.ForestParams()) -> FO.Bundle:
-    """A forest fitted on all of ``train``. Up to ``rows`` rows are taken one by one. Of
+    """A forest fitted on all of ``train``. Up to ``rows`` rows are taken as they are. Of
     more, those with equal cell and label are put together in weighted rows, small enough
     that bootstrap samples differ little from those of single rows: about ``rows`` in
     all, besides one per cell and label. The bundle takes the features as they are."""
+    total = train.count()
+    if total <= rows:
+        return FO.fit(train, label_col, features, params=params)
     cells = [f"_f_cell_{i}" for i in range(len(features))]
     inputs = [f"_f_raw_{i}" for i in range(len(features))]
     to_cell = [FO.zero_fill(features, "_f_raw_"),
                Bucketizer(splitsArray=_cuts(train, features, params.max_bins), inputCols=inputs, outputCols=cells)]
     counts = PipelineModel(to_cell).transform(train).groupBy(*cells, label_col).agg(F.count(F.lit(1)).alias("_n")).cache()
-    most = max(1, math.ceil(counts.agg(F.sum("_n")).first()[0] / rows))
-    pieces = F.ceil(F.col("_n") / most).cast("int")
+    pieces = F.ceil(F.col("_n") / math.ceil(total / rows)).cast("int")
     weighted = counts.select(*cells, label_col, (F.col("_n") / pieces).alias("_weight"),
                              F.explode(F.array_repeat(F.lit(0), pieces)).alias("_piece"))
     forest = FO.fit(weighted, label_col, cells, params=params, weight_col="_weight")
@@ -55,9 +57,10 @@ def fit_by_cell(train: DataFrame, label_col: str, features: Sequence[str], rows:
 
 def label_by_cell(bundle: FO.Bundle | None, df: DataFrame, out_col: str) -> DataFrame:
     """As ``forest.with_label``, for a forest of ``fit_by_cell``: every cell is labelled
-    once, and the rows take the label of their cell."""
-    if bundle is None:
-        return FO.with_label(None, df, out_col)
+    once, and the rows take the label of their cell. A forest fitted without cells labels
+    the rows themselves."""
+    if bundle is None or not isinstance(bundle.model.stages[1], Bucketizer):
+        return FO.with_label(bundle, df, out_col)
     zero_fill, bucketizer, *forest = bundle.model.stages
     cells, sizes = bucketizer.getOutputCols(), [len(s) - 1 for s in bucketizer.getSplitsArray()]
     numbers = [F.expr(f"double(id div {math.prod(sizes[:i])} % {n})").alias(c) for i, (c, n) in enumerate(zip(cells, sizes))]

@@ -146,10 +146,10 @@ def test_final_status_covers_every_reading(spark, small):
 
 
 def test_final_status_labels_cells_not_readings(spark, small, monkeypatch):
-    """The forest labels each cell once, however many readings there are."""
+    """Of a log with more readings than are fitted singly, each cell is labelled once."""
     from machwatch.plans import models
     monkeypatch.setattr(FO, "predict", lambda *args: pytest.fail("every reading passed the forest"))
-    assert models.final_status(spark, small).where("model_health IS NOT NULL").count() > 0
+    assert models.final_status(spark, small, fitted_readings=500).where("model_health IS NOT NULL").count() > 0
 
 
 def test_model_status_reports_all_timeframes(spark, small):
