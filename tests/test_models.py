@@ -127,6 +127,19 @@ def test_forests_take_no_more_tasks_than_their_rows_fill(spark, monkeypatch):
     assert used == [1] and FO.predict(bundle, rows, "p").where("p = health").count() > 90
 
 
+def test_many_rows_are_fitted_beside_like_ones(spark, monkeypatch):
+    """All rows take part, odd ones too, and each stands next to one of its label with near values."""
+    monkeypatch.setattr(FO, "_FILLS_A_TASK", 500)
+    tasks, real = [], FO.Pipeline.fit
+    monkeypatch.setattr(FO.Pipeline, "fit", lambda self, df: tasks.extend(df.rdd.glom().collect()) or real(self, df))
+    rows = spark.range(2_000).selectExpr("if(id = 5, NULL, double(id * 7919 % 2000)) AS x", "1D AS same", "if(id % 2 = 0, 'Good', 'Bad') AS health")
+    FO.fit(rows, "health", ["x", "same"], params=FO.ForestParams(num_trees=3, max_depth=2))
+    assert len(tasks) == 4 and sum(map(len, tasks)) == 2_000
+    pairs = [(a, b) for task in tasks for a, b in zip(task, task[1:])]
+    assert sum(a["_label_code"] != b["_label_code"] for a, b in pairs) == 4
+    assert sum(abs((a["x"] or 0) - (b["x"] or 0)) for a, b in pairs) / len(pairs) < 200  # 667 in any order
+
+
 def test_missing_model_is_reported(spark):
     with pytest.raises(FileNotFoundError):
         FO.load(new_run_dir(spark, "no_model") + "/hourly")
