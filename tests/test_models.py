@@ -120,6 +120,7 @@ def test_forest_trains_stores_and_scores(spark, medium):
 def test_forests_take_no_more_tasks_than_their_rows_fill(spark, monkeypatch):
     """Few rows are one task, however many partitions shuffles have; many are spread for memory."""
     assert [FO.training_tasks(n, 12) for n in (0, 8_000, 20_000, 1_000_000, 6_000_000)] == [1, 1, 3, 12, 24]
+    assert FO.training_tasks(4_500_000, 12) == 24  # 18 would leave half of the cores idle every second time
     used, real = [], FO.Pipeline.fit
     monkeypatch.setattr(FO.Pipeline, "fit", lambda self, df: used.append(df.rdd.getNumPartitions()) or real(self, df))
     rows = spark.range(100).selectExpr("double(id) AS x", "if(id < 50, 'Good', 'Bad') AS health")
