@@ -141,6 +141,27 @@ def test_many_rows_are_fitted_beside_like_ones(spark, monkeypatch):
     assert sum(abs((a["x"] or 0) - (b["x"] or 0)) for a, b in pairs) / len(pairs) < 200  # 667 in any order
 
 
+def _hour_apart(spark):
+    """Two readings in each of 20 hours, then the same a thousand hours later."""
+    return spark.range(80).selectExpr(
+        "id AS reading_id", "1L AS machine_id",
+        "timestamp_seconds(1700000000 + 1800 * (id % 40) + 3600000 * (id div 40)) AS ts", "double(id % 40) AS temperature",
+        "double(id % 7) AS humidity", "double(id % 5) AS sound", "if(id % 40 < 20, 'Good', 'Bad') AS health")
+
+
+def test_empty_periods_share_a_label(spark, monkeypatch):
+    """Only periods with statistics pass the forest, and all get the label that it gives them."""
+    from machwatch.plans import models
+    hourly = rollup(_hour_apart(spark), "hourly").cache()
+    bundle = FO.fit(complete_rows(hourly), "health_mode", params=FO.ForestParams(num_trees=5, max_depth=3))
+    want, passed, real = FO.predict(bundle, hourly), [], FO.with_label
+    monkeypatch.setattr(FO, "with_label", lambda b, df, *args: passed.append(df.count()) or real(b, df, *args))
+    got = models.score(bundle, hourly)
+    assert hourly.count() > 1_000 and passed == [hourly.where("n_readings > 0").count()]
+    assert got.count() == hourly.count() and got.exceptAll(want).count() == 0
+    assert models.score(None, hourly).where("predicted_health IS NULL").count() == hourly.count()
+
+
 def test_missing_model_is_reported(spark):
     with pytest.raises(FileNotFoundError):
         FO.load(new_run_dir(spark, "no_model") + "/hourly")
