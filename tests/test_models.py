@@ -162,6 +162,15 @@ def test_empty_periods_share_a_label(spark, monkeypatch):
     assert models.score(None, hourly).where("predicted_health IS NULL").count() == hourly.count()
 
 
+def test_only_complete_periods_are_staged_to_learn_from(spark):
+    from machwatch.operators.rollup import rollup_all
+    from machwatch.plans import models
+    readings = _hour_apart(spark)
+    rows, every = models.rollups_to_learn(readings), rollup_all(readings)
+    assert rows.count() == complete_rows(every).count() < every.count() / 10
+    assert rows.exceptAll(every).count() == 0
+
+
 def test_missing_model_is_reported(spark):
     with pytest.raises(FileNotFoundError):
         FO.load(new_run_dir(spark, "no_model") + "/hourly")
