@@ -171,6 +171,14 @@ def test_only_complete_periods_are_staged_to_learn_from(spark):
     assert rows.exceptAll(every).count() == 0
 
 
+def test_empty_hours_are_not_staged_for_training(spark, small, monkeypatch):
+    from machwatch.plans import models
+    staged, real = [], models.materialize
+    monkeypatch.setattr(models, "materialize", lambda df, name: staged.append(df.count()) or real(df, name))
+    rows = models.training_rows(spark, small)
+    assert staged == [rows.count()]
+
+
 def test_missing_model_is_reported(spark):
     with pytest.raises(FileNotFoundError):
         FO.load(new_run_dir(spark, "no_model") + "/hourly")
